@@ -216,11 +216,9 @@ class MinuteStream:
     ) -> None:
         """Start the job on this checkpoint, replay minutes in [since, until), stop.
 
-        Batches without new data only evict state; they change when a closed
-        window is emitted, not which windows are. They are switched off while
-        replaying all but the last minute, which halves the number of
-        micro-batches, and left on for the last one, so that every window the
-        final watermark closes is emitted before the run ends.
+        Batches without new data stay on: besides emitting the windows a new
+        watermark closes, they carry that watermark into the late-record check
+        of the next minute, which uses the previous batch's watermark.
 
         State partitions are sized to the replayed volume; with
         ``python_state`` (state updated by Python functions, which is CPU
@@ -237,17 +235,13 @@ class MinuteStream:
             if python_state
             else state_partitions(self.spark, per_batch)
         )
-        phases = [(minutes[:-1], "false"), (minutes[-1:], "true")]
-        for chunk, no_data in phases:
-            if not chunk:
-                continue
-            settings = {NO_DATA_BATCHES: no_data, SHUFFLE_PARTITIONS: partitions}
-            with _session_conf(self.spark, settings):
-                query = start(transform(self.stream()), self.paths, echo=echo)
-            try:
-                MinuteReplay(self.paths.source, chunk).run(query)
-            finally:
-                query.stop()
+        settings = {NO_DATA_BATCHES: "true", SHUFFLE_PARTITIONS: partitions}
+        with _session_conf(self.spark, settings):
+            query = start(transform(self.stream()), self.paths, echo=echo)
+        try:
+            MinuteReplay(self.paths.source, minutes).run(query)
+        finally:
+            query.stop()
 
 
 def topic_minute_stream(spark: SparkSession, tables_dir: str, label: str) -> MinuteStream:
