@@ -203,17 +203,19 @@ def keep_first_name_last_time_add(a: Column, b: Column) -> Column:
 WindowFunction = Callable[[tuple, Iterator[pd.DataFrame]], Iterator]
 
 
-def _key_changes(batch: pd.DataFrame, keys: list[str]) -> list[int]:
+def _key_changes(batch: pd.DataFrame, keys: list[str]):
     """Row positions where a new run of equal keys starts (NULLs equal each other)."""
-    starts = pd.Series(False, index=batch.index)
+    import numpy as np
+
+    starts = np.zeros(len(batch), dtype=bool)
+    starts[0] = True
     for k in keys:
-        col = batch[k]
-        prev = col.shift()
-        null, prev_null = col.isna(), prev.isna()
-        differs = (null != prev_null) | (~null & ~prev_null & (col != prev))
-        starts |= differs
-    starts.iloc[0] = True
-    return list(starts.to_numpy().nonzero()[0])
+        col = batch[k].to_numpy()
+        null = pd.isna(col)
+        same_null = null[1:] == null[:-1]
+        same_value = null[1:] | (col[1:] == col[:-1])
+        starts[1:] |= ~(same_null & same_value)
+    return np.flatnonzero(starts)
 
 
 def _segments(batches: Iterator[pd.DataFrame], keys: list[str]):
@@ -221,11 +223,11 @@ def _segments(batches: Iterator[pd.DataFrame], keys: list[str]):
     for batch in batches:
         if batch.empty:
             continue
-        batch = batch.reset_index(drop=True)
-        bounds = _key_changes(batch, keys) + [len(batch)]
+        bounds = list(_key_changes(batch, keys)) + [len(batch)]
+        columns = [batch[k].to_numpy() for k in keys]
         for lo, hi in zip(bounds[:-1], bounds[1:]):
-            chunk = batch.iloc[lo:hi]
-            yield tuple(None if pd.isna(v) else v for v in chunk.iloc[0][keys]), chunk
+            key = tuple(None if pd.isna(c[lo]) else c[lo] for c in columns)
+            yield key, batch.iloc[lo:hi]
 
 
 def process_windows(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.payload import decode_utf8, fail_on_invalid, parse_payloads
-from tidemark.sources.topic_log import RECORD_ID, one_copy
+from tidemark.sources.topic_log import RECORD_ID, one_copy, spread_for_parsing
 
 METRIC_FIELDS = ["name", "timestamp", "value"]
 PARSED_COLUMNS = RECORD_ID + ["arrived"] + METRIC_FIELDS
@@ -26,7 +26,7 @@ def parsed_records(topic_df: DataFrame, *, keep_raw: bool = False) -> DataFrame:
     (when ``keep_raw``), ``name``, ``timestamp``, ``value`` and ``valid``.
     Copies in an archive are not removed here.
     """
-    rows = topic_df.select(
+    rows = spread_for_parsing(topic_df.select(*RECORD_ID, "timestamp", "value")).select(
         *RECORD_ID,
         F.col("timestamp").alias("arrived"),
         decode_utf8(F.col("value")).alias("raw"),

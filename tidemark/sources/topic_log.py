@@ -78,6 +78,22 @@ def kafka_sink_options(bootstrap_servers: str, topic: str) -> dict:
     return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over all cores before CPU-heavy per-row work.
+
+    Parsing JSON costs far more per byte than reading it. A large archive
+    scans as thousands of splits and is left alone; a small one can scan as
+    a few splits (one per Parquet row group), and is then spread round-robin
+    over the cluster's default parallelism, at the cost of one small shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def one_copy(df: DataFrame) -> DataFrame:
     """Keep one copy of each record of an archived log.
 
