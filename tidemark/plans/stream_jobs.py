@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import records, windows
 from tidemark.operators.custom import SumCount, aggregate_windows
-from tidemark.operators.records import PARSED_COLUMNS
 from tidemark.operators.windows import TOPIC_ARRIVAL
 from tidemark.plans.tables import read_table
 from tidemark.schema import METRICS_TOPIC, RESULTS_TOPIC, SUM_COUNT_COLUMNS
@@ -29,6 +28,7 @@ from tidemark.streaming.jobs import (
     watermarked_points,
     watermarked_topic_metrics,
     midpoint_broker_time,
+    run_topic_ingest,
 )
 
 REDUCE_COLUMNS = ["name", "window_start", "window_end", "timestamp", "value"]
@@ -40,15 +40,13 @@ CONCAT_COLUMNS = ["name", "window_start", "window_end", "names", "timestamp", "v
 
 def stream_parse_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the topic as a stream: parse every payload and append valid records."""
-    return run_topic_stream(spark, tables_dir, records.parse_metrics, PARSED_COLUMNS, "stream-parse")
+    return run_topic_ingest(spark, tables_dir, "stream-parse")
 
 
 def stream_parse_metrics_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ingest stream stopped halfway through the topic and restarted on its checkpoint."""
     split = midpoint_broker_time(spark, tables_dir)
-    return run_topic_stream(
-        spark, tables_dir, records.parse_metrics, PARSED_COLUMNS, "stream-parse-restart", split_at=split
-    )
+    return run_topic_ingest(spark, tables_dir, "stream-parse-restart", split_at=split)
 
 
 def stream_project_names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,6 +84,10 @@ class StreamPaths:
     def sink(self) -> str:
         return f"{self.root}/sink"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
+
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "StreamPaths":
         return cls(fresh_dir(spark, label))
@@ -108,10 +112,40 @@ def batch_writer(sink: str, echo: list[str] | None = None):
     return _write
 
 
-def start(df: DataFrame, paths: StreamPaths, *, echo: list[str] | None = None, available_now: bool = False, name: str | None = None):
+def ingest_writer(sink: str, quarantine: str):
+    """``foreachBatch`` function of the topic ingest: valid records and quarantine.
+
+    Each micro-batch of topic records is parsed once; valid records go to
+    ``sink`` and malformed ones, with partition, offset, arrival time and
+    payload text, to ``quarantine``. Both are written per batch id with
+    overwrite, so a re-run batch replaces its own output.
+    """
+
+    def _write(batch: DataFrame, batch_id: int) -> None:
+        parsed = records.parsed_records(batch, keep_raw=True).persist()
+        try:
+            valid = parsed.where("valid").select(*records.PARSED_COLUMNS)
+            valid.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+            bad = parsed.where(~F.col("valid")).select("partition", "offset", "arrived", "raw")
+            bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        finally:
+            parsed.unpersist()
+
+    return _write
+
+
+def start(
+    df: DataFrame,
+    paths: StreamPaths,
+    *,
+    echo: list[str] | None = None,
+    available_now: bool = False,
+    name: str | None = None,
+    writer_fn=None,
+):
     """Start a streaming query writing to ``paths.sink`` with ``paths.checkpoint``."""
     writer = (
-        df.writeStream.foreachBatch(batch_writer(paths.sink, echo))
+        df.writeStream.foreachBatch(writer_fn or batch_writer(paths.sink, echo))
         .option("checkpointLocation", paths.checkpoint)
         .outputMode("append")
     )
@@ -165,6 +199,23 @@ def run_topic_stream(
     return read_sink(spark, paths, columns)
 
 
+def run_topic_ingest(spark: SparkSession, tables_dir: str, label: str, *, split_at=None) -> DataFrame:
+    """Ingest the topic as a stream into a records table and a quarantine table.
+
+    Returns the records table; the quarantine sits beside it under the same
+    run folder. With ``split_at`` the stream is stopped after the records
+    before it and restarted on its checkpoint for the rest.
+    """
+    paths = StreamPaths.fresh(spark, label)
+    arrivals = [None] if split_at is None else [F.col("timestamp") < split_at, F.col("timestamp") >= split_at]
+    for condition in arrivals:
+        stage_topic_files(spark, tables_dir, paths.source, condition)
+        stream = read_topic_stream(spark, path=paths.source, topic=METRICS_TOPIC)
+        query = start(stream, paths, available_now=True, writer_fn=ingest_writer(paths.sink, paths.quarantine))
+        query.awaitTermination()
+    return read_sink(spark, paths, records.PARSED_COLUMNS)
+
+
 def midpoint_broker_time(spark: SparkSession, tables_dir: str):
     """The instant halfway between the earliest and latest broker time of the topic."""
     log = read_table(spark, tables_dir, "topic_records").where(F.col("topic") == METRICS_TOPIC)
