@@ -275,7 +275,8 @@ class MinuteStream:
 
         State partitions are sized to the replayed volume; with
         ``python_state`` (state updated by Python functions, which is CPU
-        bound per group) the session's full parallelism is used instead.
+        bound per group) one partition per core is used instead, up to the
+        session's shuffle partitions.
         """
         minutes = [
             m for m in self.minutes if (since is None or m >= since) and (until is None or m < until)
@@ -283,11 +284,11 @@ class MinuteStream:
         if not minutes:
             return
         per_batch = staged_bytes(self.paths.source) / max(1, len(self.minutes))
-        partitions = str(
-            self.spark.conf.get(SHUFFLE_PARTITIONS, "200")
-            if python_state
-            else state_partitions(self.spark, per_batch)
-        )
+        if python_state:
+            ceiling = int(self.spark.conf.get(SHUFFLE_PARTITIONS, "200"))
+            partitions = str(min(ceiling, self.spark.sparkContext.defaultParallelism))
+        else:
+            partitions = str(state_partitions(self.spark, per_batch))
         settings = {NO_DATA_BATCHES: "true", SHUFFLE_PARTITIONS: partitions}
         with _session_conf(self.spark, settings):
             query = start(transform(self.stream()), self.paths, echo=echo)
