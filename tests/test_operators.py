@@ -153,13 +153,24 @@ def test_python_callbacks_match_column_callbacks(spark, sf_small):
     assert py_flat == col_flat
 
 
-def test_batch_accumulator_matches_builtin(spark, sf_small):
+def test_batch_accumulators_match_builtin(spark, sf_small):
     from tidemark.plans.point_jobs import metric_points
 
     pts = metric_points(spark, sf_small)
-    a = {tuple(r) for r in custom.aggregate_windows(pts, custom.SumCount()).collect()}
     b = {tuple(r) for r in windows.window_sum_count(pts).collect()}
-    assert a == b
+    assert {tuple(r) for r in custom.aggregate_windows(pts, custom.SumCount()).collect()} == b
+    assert {tuple(r) for r in custom.aggregate_windows(pts, custom.sum_count_columns()).collect()} == b
+
+
+def test_column_accumulator_result_and_merges(spark):
+    df = points(spark, [(0, 0, "a", 10, 4), (1, 1, "a", 20, -2), (2, 2, "a", 30, 9)])
+    acc = custom.ColumnAccumulator(
+        lift={"lo": lambda r: r["value"], "hi": lambda r: r["value"], "n": lambda r: F.lit(1)},
+        merge={"lo": "min", "hi": "max", "n": "sum"},
+        result=lambda f: {"spread": f["hi"] - f["lo"], "n": f["n"]},
+    )
+    row = custom.aggregate_windows(df, acc).first()
+    assert (row["spread"], row["n"]) == (11, 3)
 
 
 def test_upsert_is_idempotent_and_order_free(spark, sf_small):

@@ -12,7 +12,7 @@ from compare import diff, duckdb_rows, spark_rows
 from lenient_json import read_metric
 from stream_model import closed_windows
 from tidemark.operators import windows
-from tidemark.operators.custom import SumCount, aggregate_windows
+from tidemark.operators.custom import SumCount, aggregate_windows, sum_count_columns
 from tidemark.plans import ops_jobs, stream_jobs, topic_jobs
 from tidemark.schema import METRIC_POINT
 from tidemark.streaming.jobs import MinuteStream, run_windowed, watermarked_points
@@ -72,13 +72,20 @@ def test_reduce_and_concat_keep_the_last_arrival(spark):
     }
 
 
-def test_user_accumulator_matches_builtin_on_stream(spark):
-    def job(stream):
+def test_user_accumulators_match_builtin_on_stream(spark):
+    want = {("a", 0): (11, 3), ("b", 0): (10, 1), ("a", 5000): (340, 4), ("a", 10000): (128, 1)}
+
+    def python_job(stream):
         return aggregate_windows(watermarked_points(stream), SumCount())
 
-    out = _run(spark, STEPS, job, ["name", "window_start", "value_sum", "n"], "steps-acc", python_state=True)
-    got = {(r[0], r[1]): (r[2], r[3]) for r in out.collect()}
-    assert got == {("a", 0): (11, 3), ("b", 0): (10, 1), ("a", 5000): (340, 4), ("a", 10000): (128, 1)}
+    def column_job(stream):
+        return aggregate_windows(watermarked_points(stream), sum_count_columns())
+
+    cols = ["name", "window_start", "value_sum", "n"]
+    out = _run(spark, STEPS, python_job, cols, "steps-acc", python_state=True)
+    assert {(r[0], r[1]): (r[2], r[3]) for r in out.collect()} == want
+    out = _run(spark, STEPS, column_job, cols, "steps-acc-columns")
+    assert {(r[0], r[1]): (r[2], r[3]) for r in out.collect()} == want
 
 
 def test_restart_carries_watermark_and_open_windows(spark):

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tidemark.operators.windows import POINT_ARRIVAL, window_start_ms
+from tidemark.operators.windows import POINT_ARRIVAL, group_by_window, window_result, window_start_ms
 from tidemark.schema import WINDOW_MS
 from tidemark.workspace import ship_package
 
@@ -339,12 +339,49 @@ class SumCount(Accumulator):
         return (a[0] + b[0], a[1] + b[1])
 
 
+class ColumnAccumulator:
+    """An accumulator declared with Spark columns, run entirely in the JVM.
+
+    Each accumulator field is ``lift``-ed from one record (the accumulator a
+    single record would produce, ``add(create(), record)``) and merged with a
+    built-in aggregate (``merge``: ``"sum"``, ``"min"``, ``"max"``, ...), which
+    is how accumulators with a field-wise merge work: ``create`` is the
+    merge's identity and ``add(acc, r)`` is ``merge(acc, lift(r))``. ``result``
+    maps the merged fields to output columns. Spark then aggregates map-side
+    before the shuffle and keeps one buffer per window in its state store.
+    """
+
+    def __init__(
+        self,
+        lift: dict[str, Callable[[Column], Column]],
+        merge: dict[str, str],
+        result: Callable[[dict[str, Column]], dict[str, Column]] | None = None,
+    ):
+        self.lift = lift
+        self.merge = merge
+        self.result = result or (lambda fields: fields)
+
+    def aggregates(self, rec: Column) -> list[Column]:
+        merges = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count, "any": F.bool_or, "every": F.bool_and}
+        return [merges[self.merge[name]](fn(rec)).alias(name) for name, fn in self.lift.items()]
+
+
+def sum_count_columns() -> ColumnAccumulator:
+    """The (value_sum, n) accumulator in column form: lift (value, 1), merge by adding."""
+    return ColumnAccumulator(
+        lift={"value_sum": lambda r: r["value"].cast("bigint"), "n": lambda r: F.lit(1).cast("bigint")},
+        merge={"value_sum": "sum", "n": "sum"},
+    )
+
+
 def _field_names(ddl: str) -> list[str]:
     """Field names of a flat DDL schema such as ``"value_sum long, n long"``."""
     return [part.split()[0] for part in ddl.split(",") if part.strip()]
 
 
-def aggregate_windows(df: DataFrame, acc: Accumulator, *, size_ms: int = WINDOW_MS, ts: str = "timestamp") -> DataFrame:
+def aggregate_windows(
+    df: DataFrame, acc: Accumulator | ColumnAccumulator, *, size_ms: int = WINDOW_MS, ts: str = "timestamp"
+) -> DataFrame:
     """Aggregate each series and window with a user accumulator.
 
     On a stream (with ``event_time`` and a watermark), one accumulator per
@@ -352,7 +389,17 @@ def aggregate_windows(df: DataFrame, acc: Accumulator, *, size_ms: int = WINDOW_
     has closed is dropped, and each window is emitted once, when the
     watermark passes its end. In batch, accumulators are built per input
     partition and merged per window.
+
+    A :class:`ColumnAccumulator` runs as a built-in aggregation; a Python
+    :class:`Accumulator` runs in pandas, through ``applyInPandasWithState``
+    on a stream.
     """
+    if isinstance(acc, ColumnAccumulator):
+        grouped, streamed = group_by_window(df, size_ms, ts)
+        merged = grouped.agg(*acc.aggregates(F.struct(*[F.col(c) for c in df.columns])))
+        fields = {name: F.col(name) for name in acc.lift}
+        outputs = [col.alias(name) for name, col in acc.result(fields).items()]
+        return window_result(merged, streamed, size_ms, outputs)
     ship_package(df.sparkSession)
     out_fields = _field_names(acc.result_schema)
     out_schema = f"name string, window_start long, window_end long, {acc.result_schema}"

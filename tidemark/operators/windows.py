@@ -59,8 +59,12 @@ def with_watermark(df: DataFrame, ts: str = "timestamp", delay_ms: int = DELAY_M
     return event_time(df, ts).withWatermark("event_time", f"{delay_ms} milliseconds")
 
 
-def _grouped(df: DataFrame, size_ms: int, ts: str):
-    """Group by exact name and tumbling window, in batch or on a watermarked stream."""
+def group_by_window(df: DataFrame, size_ms: int, ts: str):
+    """Group by exact name and tumbling window, in batch or on a watermarked stream.
+
+    Returns the grouped data and whether it is a stream; pass both to
+    :func:`window_result` after aggregating.
+    """
     if df.isStreaming:
         if "event_time" not in df.columns:
             raise ValueError("a streaming input needs with_watermark() before windowing")
@@ -70,7 +74,8 @@ def _grouped(df: DataFrame, size_ms: int, ts: str):
     return df.groupBy(F.col("name"), start), False
 
 
-def _finish(agg: DataFrame, streamed: bool, size_ms: int, columns: list[Column]) -> DataFrame:
+def window_result(agg: DataFrame, streamed: bool, size_ms: int, columns: list[Column]) -> DataFrame:
+    """``name``, ``window_start``, ``window_end`` (epoch ms) and ``columns`` of a window aggregate."""
     if streamed:
         start = F.unix_millis(F.col("window.start"))
         end = F.unix_millis(F.col("window.end"))
@@ -84,11 +89,11 @@ def _finish(agg: DataFrame, streamed: bool, size_ms: int, columns: list[Column])
 
 def window_sum_count(df: DataFrame, *, size_ms: int = WINDOW_MS, ts: str = "timestamp") -> DataFrame:
     """Per series and window: the 64-bit sum of values and the record count."""
-    grouped, streamed = _grouped(df, size_ms, ts)
+    grouped, streamed = group_by_window(df, size_ms, ts)
     agg = grouped.agg(
         F.sum(F.col("value").cast("bigint")).alias("value_sum"), F.count(F.lit(1)).alias("n")
     )
-    return _finish(agg, streamed, size_ms, [F.col("value_sum"), F.col("n")])
+    return window_result(agg, streamed, size_ms, [F.col("value_sum"), F.col("n")])
 
 
 def last_arrived(value: Column, order: list[str]) -> Column:
@@ -116,20 +121,20 @@ def window_reduce(
     ``order``), not the largest one. The sum is 64-bit, or wraps at 32 bits
     with ``wrap32``, as a pairwise reduce over ``int`` values does.
     """
-    grouped, streamed = _grouped(df, size_ms, ts)
+    grouped, streamed = group_by_window(df, size_ms, ts)
     agg = grouped.agg(
         last_arrived(F.col(ts), order).alias("timestamp"),
         F.sum(F.col("value").cast("bigint")).alias("value"),
     )
     value = wrap_int32(F.col("value")).alias("value") if wrap32 else F.col("value")
-    return _finish(agg, streamed, size_ms, [F.col("timestamp"), value])
+    return window_result(agg, streamed, size_ms, [F.col("timestamp"), value])
 
 
 def window_process_sum(df: DataFrame, *, size_ms: int = WINDOW_MS, ts: str = "timestamp") -> DataFrame:
     """Per window, a record with timestamp 0 and the window's 64-bit value sum."""
-    grouped, streamed = _grouped(df, size_ms, ts)
+    grouped, streamed = group_by_window(df, size_ms, ts)
     agg = grouped.agg(F.sum(F.col("value").cast("bigint")).alias("value"))
-    return _finish(
+    return window_result(
         agg, streamed, size_ms, [F.lit(0).cast("bigint").alias("timestamp"), F.col("value")]
     )
 
@@ -147,14 +152,14 @@ def window_concat(
     text is the name repeated once per record; it is built from the count,
     never by collecting the window's names.
     """
-    grouped, streamed = _grouped(df, size_ms, ts)
+    grouped, streamed = group_by_window(df, size_ms, ts)
     agg = grouped.agg(
         F.count(F.lit(1)).alias("n"),
         last_arrived(F.col(ts), order).alias("timestamp"),
         F.sum(F.col("value").cast("bigint")).alias("value"),
     )
     names = F.repeat(F.col("name"), F.col("n").cast("int")).alias("names")
-    return _finish(agg, streamed, size_ms, [names, F.col("timestamp"), F.col("value")])
+    return window_result(agg, streamed, size_ms, [names, F.col("timestamp"), F.col("value")])
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import records, windows
-from tidemark.operators.custom import SumCount, aggregate_windows
+from tidemark.operators.custom import aggregate_windows, sum_count_columns
 from tidemark.operators.windows import TOPIC_ARRIVAL
 from tidemark.plans.tables import read_table
 from tidemark.schema import METRICS_TOPIC, RESULTS_TOPIC, SUM_COUNT_COLUMNS
@@ -175,9 +175,9 @@ def udaf_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The windowed sum and count through a user accumulator kept in streaming state."""
     replay = points_minute_stream(spark, tables_dir, "udaf-aggregate")
     def job(stream: DataFrame) -> DataFrame:
-        return aggregate_windows(watermarked_points(stream), SumCount())
+        return aggregate_windows(watermarked_points(stream), sum_count_columns())
 
-    return run_windowed(replay, job, SUM_COUNT_COLUMNS, python_state=True)
+    return run_windowed(replay, job, SUM_COUNT_COLUMNS)
 
 
 # DuckDB SQL stating what the resume job returns: every record at or after

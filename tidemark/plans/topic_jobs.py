@@ -8,6 +8,7 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tidemark.operators.windows import window_sum_count
 from tidemark.plans.tables import table_path
 from tidemark.schema import METRICS_TOPIC, SUM_COUNT_COLUMNS
 from tidemark.sources import topic_log
+from tidemark.sources.topic_log import one_copy
 from tidemark.sources.sinks import overwrite_window_totals, write_table
 from tidemark.workspace import fresh_dir
 
@@ -92,9 +94,19 @@ def backfill_window_sum_count(
     """
     out_dir = out_dir or fresh_dir(spark, "backfill")
     topic = metrics_topic(spark, tables_dir)
-    write_table(records.quarantine(topic), f"{out_dir}/quarantine", mode="append")
-    totals = window_sum_count(records.parse_metrics(topic))
-    overwrite_window_totals(totals, f"{out_dir}/window_totals")
+    # Parse once; both outputs come from this narrow form, in which the
+    # payload text is kept only for malformed records.
+    parsed = records.parsed_records(topic, keep_raw=True)
+    narrow = parsed.select(
+        *records.PARSED_COLUMNS, "valid", F.when(~F.col("valid"), F.col("raw")).alias("raw")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = one_copy(narrow.where(~F.col("valid")).select("partition", "offset", "arrived", "raw"))
+        write_table(bad, f"{out_dir}/quarantine", mode="append")
+        good = one_copy(narrow.where(F.col("valid")).select(*records.PARSED_COLUMNS))
+        overwrite_window_totals(window_sum_count(good), f"{out_dir}/window_totals")
+    finally:
+        narrow.unpersist()
     written = spark.read.parquet(f"{out_dir}/window_totals")
     return written.select(*[F.col(c) for c in SUM_COUNT_COLUMNS])
 
