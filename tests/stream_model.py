@@ -42,3 +42,22 @@ def closed_windows(records):
         watermark = max(watermark, largest - 2000)
     final = largest - 2000 if largest is not None else 0
     return {k: (s, n, last[1]) for k, (s, n, last) in acc.items() if k[1] + 5000 <= final}
+
+
+def late_keys(records):
+    """The arrival keys of the records the stream drops as late (same input as above)."""
+    by_minute = defaultdict(list)
+    for rec in records:
+        by_minute[rec[0]].append(rec)
+    watermark = 0
+    largest = None
+    late = set()
+    for minute in sorted(by_minute):
+        batch = by_minute[minute]
+        for _, arrival, _name, ts, _value in batch:
+            if window_start(ts) + 5000 <= watermark:
+                late.add(arrival)
+        top = max(r[3] for r in batch)
+        largest = top if largest is None else max(largest, top)
+        watermark = max(watermark, largest - 2000)
+    return late

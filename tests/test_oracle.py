@@ -12,6 +12,7 @@ from tidemark.plans import callback_jobs, ops_jobs, partial_jobs, point_jobs, to
 BATCH_CASES = [
     ("topic_source", topic_jobs.topic_source, topic_jobs.RECORDS_ONCE_SQL),
     ("consumer_group_lag", ops_jobs.consumer_group_lag, ops_jobs.CONSUMER_LAG_SQL),
+    ("consumer_group_resume_offsets", ops_jobs.consumer_group_resume_offsets, ops_jobs.STARTING_OFFSETS_SQL),
     ("encode_metrics", point_jobs.encode_metrics, point_jobs.WIRE_JSON_SQL),
     ("event_time", point_jobs.event_time, point_jobs.EVENT_TIME_SQL),
     ("tumbling_window", point_jobs.tumbling_window, point_jobs.TUMBLING_WINDOW_SQL),

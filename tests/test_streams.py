@@ -10,7 +10,7 @@ import pytest
 
 from compare import diff, duckdb_rows, spark_rows
 from lenient_json import read_metric
-from stream_model import closed_windows
+from stream_model import closed_windows, late_keys
 from tidemark.operators import windows
 from tidemark.operators.custom import SumCount, aggregate_windows, sum_count_columns
 from tidemark.plans import ops_jobs, stream_jobs, topic_jobs
@@ -118,7 +118,7 @@ def test_batch_and_law_for_points(spark, sf_small):
         assert got == want, diff(got, want)
 
 
-def _topic_model(tables):
+def _topic_records(tables):
     table = pq.read_table(os.path.join(tables, "topic_records.parquet")).to_pylist()
     seen = {}
     for r in table:
@@ -132,7 +132,11 @@ def _topic_model(tables):
         arrived = r["timestamp"]
         minute = int(arrived.timestamp()) // 60
         recs.append((minute, (arrived, part, off), metric[0], metric[1], metric[2]))
-    return closed_windows(recs)
+    return recs
+
+
+def _topic_model(tables):
+    return closed_windows(_topic_records(tables))
 
 
 def _as_model(rows, value_cols):
@@ -183,3 +187,15 @@ def test_published_results_are_the_closed_windows(spark, odd):
         text = bytes(r["value"]).decode()
         assert text.endswith(f'"value_sum":{value_sum},"n":{n}}}')
         assert ('"name"' in text) == (r["name"] is not None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_topic_late_records_match_model(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    want = {(k[1], k[2]) for k in late_keys(_topic_records(tables))}
+    late = ops_jobs.topic_drop_late(spark, tables)
+    got = [(r["partition"], r["offset"]) for r in late.collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == want
+    impact = ops_jobs.topic_late_data_impact(spark, tables)
+    assert impact.agg({"n_late": "sum"}).first()[0] == len(want)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import lateness
+from tidemark.operators import lateness, records
 from tidemark.plans.point_jobs import metric_points
 from tidemark.plans.tables import read_table
 from tidemark.plans.topic_jobs import metrics_topic
@@ -37,6 +37,31 @@ def late_data_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.late_impact(metric_points(spark, tables_dir))
 
 
+def topic_drop_late(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic records the windowed topic streams drop because their window had closed.
+
+    The topic streams take one broker-time minute per micro-batch; this is
+    the same lateness rule applied in batch to the parsed topic, so the
+    dropped records can be listed, counted and replayed.
+    """
+    parsed = records.parse_metrics(metrics_topic(spark, tables_dir))
+    late = lateness.late_records(parsed, arrival="arrived")
+    return late.select("partition", "offset", "name", "timestamp", "window_start", "arrived", "watermark_ms")
+
+
+def topic_late_data_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series and window of the topic with late records: what the topic streams lost."""
+    parsed = records.parse_metrics(metrics_topic(spark, tables_dir))
+    return lateness.late_impact(parsed, arrival="arrived")
+
+
+def consumer_group_resume_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per consumer group: the starting offsets that resume it on the metrics topic."""
+    commits = read_table(spark, tables_dir, "consumer_offsets")
+    topic = metrics_topic(spark, tables_dir).select("topic", "partition")
+    return offsets.starting_offsets_by_group(commits, topic)
+
+
 def consumer_group_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group and partition: current commit, log end offset and lag."""
     commits = read_table(spark, tables_dir, "consumer_offsets")
@@ -114,3 +139,26 @@ SELECT c.group_id, c.partition, c.committed_offset, c.committed_at, e.end_offset
        e.end_offset - c.committed_offset AS lag
 FROM current c LEFT JOIN ends e USING (partition) WHERE c.rn = 1
 """
+
+STARTING_OFFSETS_SQL = """
+WITH current AS (
+  SELECT group_id, partition, committed_offset,
+         row_number() OVER (PARTITION BY group_id, partition
+                            ORDER BY committed_at DESC, committed_offset DESC) AS rn
+  FROM consumer_offsets WHERE topic = 'metrics'
+), parts AS (
+  SELECT DISTINCT topic, partition FROM topic_records WHERE topic = 'metrics'
+), groups AS (
+  SELECT DISTINCT 'metrics' AS topic, group_id FROM current
+), grid AS (
+  SELECT g.group_id, p.partition, c.committed_offset
+  FROM groups g JOIN parts p ON p.topic = g.topic
+  LEFT JOIN current c ON c.group_id = g.group_id AND c.partition = p.partition AND c.rn = 1
+)
+SELECT group_id, 'metrics' AS topic,
+       '{"metrics":{' || string_agg('"' || partition || '":' || coalesce(committed_offset, -1), ','
+                                    ORDER BY partition) || '}}' AS starting_offsets,
+       count(committed_offset) AS committed_partitions,
+       count(*) - count(committed_offset) AS latest_partitions
+FROM grid GROUP BY group_id
+"""

@@ -23,10 +23,11 @@ def current_commits(commits: DataFrame, topic: str = METRICS_TOPIC) -> DataFrame
     latest = F.max(F.struct("committed_at", "committed_offset")).alias("c")
     return (
         commits.where(F.col("topic") == topic)
-        .groupBy("group_id", "partition")
+        .groupBy("group_id", "topic", "partition")
         .agg(latest)
         .select(
             "group_id",
+            "topic",
             "partition",
             F.col("c.committed_offset").alias("committed_offset"),
             F.col("c.committed_at").alias("committed_at"),
@@ -76,3 +77,45 @@ def kafka_starting_offsets(current: list[tuple[int, int]], topic: str = METRICS_
     them at the latest offset.
     """
     return json.dumps({topic: {str(p): int(o) for p, o in sorted(current)}})
+
+
+def starting_offsets_by_group(commits: DataFrame, topic_df: DataFrame, topic: str = METRICS_TOPIC) -> DataFrame:
+    """Per consumer group, the ``startingOffsets`` JSON that resumes it on ``topic``.
+
+    Every partition of the topic log appears in each group's map: with the
+    group's current committed offset, or -1 (start at the latest offset, as
+    a consumer with no commit does) where the group never committed. Columns:
+    ``group_id``, ``topic``, ``starting_offsets``, ``committed_partitions``
+    and ``latest_partitions``.
+
+    Both sides are reduced before they meet: the log to one sorted list of
+    partition numbers per topic, the commits to one row per group and
+    partition. The join is on the topic, so no pairs are formed beyond one
+    row per group, and each group's map holds one entry per partition.
+    """
+    partitions = (
+        topic_df.where(F.col("topic") == topic)
+        .groupBy("topic")
+        .agg(F.sort_array(F.collect_set("partition")).alias("partitions"))
+    )
+    current = current_commits(commits, topic)
+    per_group = current.groupBy("group_id", "topic").agg(
+        F.map_from_entries(F.collect_list(F.struct("partition", "committed_offset"))).alias("committed")
+    )
+    joined = per_group.join(partitions, "topic")
+    offsets = F.transform(
+        F.col("partitions"),
+        lambda p: F.struct(
+            p.cast("string").alias("key"),
+            F.coalesce(F.element_at(F.col("committed"), p), F.lit(-1).cast("bigint")).alias("value"),
+        ),
+    )
+    by_partition = F.map_from_entries(offsets)
+    resumed = F.size(F.filter(F.col("partitions"), lambda p: F.element_at(F.col("committed"), p).isNotNull()))
+    return joined.select(
+        "group_id",
+        "topic",
+        F.to_json(F.create_map(F.col("topic"), by_partition)).alias("starting_offsets"),
+        resumed.alias("committed_partitions"),
+        (F.size("partitions") - resumed).alias("latest_partitions"),
+    )
