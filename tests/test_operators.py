@@ -162,6 +162,19 @@ def test_batch_accumulators_match_builtin(spark, sf_small):
     assert {tuple(r) for r in custom.aggregate_windows(pts, custom.sum_count_columns()).collect()} == b
 
 
+def test_python_accumulator_partials_flush_and_keep_null_names(spark, odd, monkeypatch):
+    from tidemark.plans.point_jobs import metric_points
+
+    # Hand partials on after every two open windows, over several input tasks.
+    monkeypatch.setattr(custom, "PARTIALS_PER_FLUSH", 2)
+    pts = metric_points(spark, odd).repartition(3)
+    want = {tuple(r) for r in windows.window_sum_count(pts).collect()}
+    got = [tuple(r) for r in custom.aggregate_windows(pts, custom.SumCount()).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == want
+    assert any(r[0] is None for r in got)
+
+
 def test_column_accumulator_result_and_merges(spark):
     df = points(spark, [(0, 0, "a", 10, 4), (1, 1, "a", 20, -2), (2, 2, "a", 30, 9)])
     acc = custom.ColumnAccumulator(

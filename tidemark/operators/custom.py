@@ -433,21 +433,37 @@ def aggregate_windows(
     )
 
 
+# Open accumulators one input task keeps before it hands its partials on.
+PARTIALS_PER_FLUSH = 100_000
+
+
 def _aggregate_batch(df, acc, size_ms, ts, out_schema, out_fields) -> DataFrame:
+    """Python accumulators in batch: fold map-side per input task, merge per window.
+
+    Each input task folds its own records into one accumulator per series and
+    window (handing them on whenever ``PARTIALS_PER_FLUSH`` are open), so only
+    partial accumulators are shuffled; a hot window arrives at its merge as one
+    partial per task, not as its records.
+    """
     state_fields = _field_names(acc.state_schema)
-    partial_schema = f"name string, window_start long, _part int, {acc.state_schema}"
-    rows = df.select(
-        "name",
-        window_start_ms(F.col(ts), size_ms).alias("window_start"),
-        F.spark_partition_id().alias("_part"),
-        "value",
-    )
+    partial_schema = f"name string, window_start long, {acc.state_schema}"
+    rows = df.select("name", window_start_ms(F.col(ts), size_ms).alias("window_start"), "value")
+    partial_columns = ["name", "window_start", *state_fields]
 
-    def partial(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = acc.create()
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        open_accs: dict[tuple, tuple] = {}
         for batch in batches:
-            current = acc.merge(current, acc.add(acc.create(), batch))
-        yield pd.DataFrame([(key[0], int(key[1]), int(key[2]), *current)], columns=["name", "window_start", "_part", *state_fields])
+            for (name, start), group in batch.groupby(["name", "window_start"], dropna=False, sort=False):
+                key = (None if pd.isna(name) else name, int(start))
+                current = open_accs.get(key)
+                if current is None:
+                    current = acc.create()
+                open_accs[key] = acc.merge(current, acc.add(acc.create(), group))
+            if len(open_accs) >= PARTIALS_PER_FLUSH:
+                yield pd.DataFrame([(*k, *v) for k, v in open_accs.items()], columns=partial_columns)
+                open_accs = {}
+        if open_accs:
+            yield pd.DataFrame([(*k, *v) for k, v in open_accs.items()], columns=partial_columns)
 
     def merged(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = acc.create()
@@ -457,5 +473,5 @@ def _aggregate_batch(df, acc, size_ms, ts, out_schema, out_fields) -> DataFrame:
         name, start = key
         yield pd.DataFrame([(name, int(start), int(start) + size_ms, *acc.result(current))], columns=["name", "window_start", "window_end", *out_fields])
 
-    partials = rows.groupBy("name", "window_start", "_part").applyInPandas(partial, partial_schema)
+    partials = rows.mapInPandas(partial, partial_schema)
     return partials.groupBy("name", "window_start").applyInPandas(merged, out_schema)
