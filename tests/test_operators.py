@@ -254,3 +254,31 @@ def test_encoding_round_trips_through_the_parser(spark, rows):
     back = parse_payloads(df.select("raw"), "raw").collect()
     assert all(r["valid"] for r in back)
     assert sorted(((r["name"], r["timestamp"], r["value"]) for r in back), key=repr) == sorted(rows, key=repr)
+
+
+def test_packed_arrival_key_orders_like_the_struct(spark):
+    # Made-up arrivals: extreme instants, equal instants, NULL times and NULL ids.
+    instants = [
+        dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc),
+        dt.datetime(1969, 12, 31, 23, 59, 59, 999999, tzinfo=dt.timezone.utc),
+        T0,
+        T0 + dt.timedelta(microseconds=1),
+        dt.datetime(9999, 12, 31, 23, 59, 59, 999999, tzinfo=dt.timezone.utc),
+        None,
+    ]
+    ids = [-(2**63), -1, 0, 1, 2**63 - 1, None]
+    rows = [(i * len(ids) + j, a, "a", 0, 1) for i, a in enumerate(instants) for j, s in enumerate(ids)]
+    df = spark.createDataFrame(
+        [(s, a, n, ts, v) for s, a, n, ts, v in rows], METRIC_POINT
+    ).withColumn("tie", F.element_at(F.array(*[F.lit(x) for x in ids]), (F.col("seq") % len(ids) + 1).cast("int")))
+    packed = windows.arrival_key(df, ["arrived", "tie"])
+    struct = F.struct("arrived", "tie")
+    by_key = [r[0] for r in df.orderBy(packed.asc(), "seq").select("seq").collect()]
+    by_struct = [r[0] for r in df.orderBy(struct.asc(), "seq").select("seq").collect()]
+    assert by_key == by_struct
+    # Within any subset, the last arrival by the packed key is the struct's.
+    for drop in range(len(instants)):
+        part = df.where(F.col("seq") % len(instants) != drop)
+        got = part.agg(F.max_by("seq", windows.arrival_key(part, ["arrived", "tie"]))).first()[0]
+        want = part.agg(F.max_by("seq", F.struct("arrived", "tie"))).first()[0]
+        assert got == want

@@ -21,8 +21,11 @@ state stays one small buffer per series and window.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.schema import DELAY_MS, INT32_MIN, INT32_SPAN, WINDOW_KEY, WINDOW_MS
 
@@ -96,9 +99,37 @@ def window_sum_count(df: DataFrame, *, size_ms: int = WINDOW_MS, ts: str = "time
     return window_result(agg, streamed, size_ms, [F.col("value_sum"), F.col("n")])
 
 
-def last_arrived(value: Column, order: list[str]) -> Column:
-    """The ``value`` of the record that arrived last, by the ``order`` columns."""
-    return F.max_by(value, F.struct(*[F.col(c) for c in order]))
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+_KEY = "decimal(38,0)"
+
+
+def _dec(value: int) -> Column:
+    return F.lit(Decimal(value)).cast(_KEY)
+
+
+def arrival_key(df: DataFrame, order: list[str]) -> Column:
+    """A column that sorts the records of ``df`` in arrival order (``order``).
+
+    For the usual order, an arrival TIMESTAMP then one integral tie-breaker,
+    the key is one DECIMAL(38,0): ``micros * 10^20 + (tie + 2^63)``. It is
+    exact for every Spark timestamp (``|micros| < 10^18``) and every 64-bit
+    tie-breaker, and NULLs sort first, as in a struct comparison. A decimal
+    is a fixed-width aggregation buffer, so ``max_by`` over it plans as a
+    hash aggregate with map-side partial aggregation. Any other order is a
+    struct of the columns, compared field by field, which Spark aggregates
+    by sorting.
+    """
+    types = [df.schema[c].dataType for c in order]
+    if len(order) != 2 or not isinstance(types[0], T.TimestampType) or not isinstance(types[1], _INTEGRAL):
+        return F.struct(*[F.col(c) for c in order])
+    micros = F.coalesce(F.unix_micros(F.col(order[0])).cast(_KEY), _dec(1 - 10**18))
+    tie = F.coalesce(F.col(order[1]).cast(_KEY) + _dec(2**63), _dec(-1))
+    return (micros * _dec(10**20) + tie).cast(_KEY)
+
+
+def last_arrived(df: DataFrame, value: Column, order: list[str]) -> Column:
+    """The ``value`` of the record of ``df`` that arrived last, by the ``order`` columns."""
+    return F.max_by(value, arrival_key(df, order))
 
 
 def wrap_int32(total: Column) -> Column:
@@ -123,7 +154,7 @@ def window_reduce(
     """
     grouped, streamed = group_by_window(df, size_ms, ts)
     agg = grouped.agg(
-        last_arrived(F.col(ts), order).alias("timestamp"),
+        last_arrived(df, F.col(ts), order).alias("timestamp"),
         F.sum(F.col("value").cast("bigint")).alias("value"),
     )
     value = wrap_int32(F.col("value")).alias("value") if wrap32 else F.col("value")
@@ -155,7 +186,7 @@ def window_concat(
     grouped, streamed = group_by_window(df, size_ms, ts)
     agg = grouped.agg(
         F.count(F.lit(1)).alias("n"),
-        last_arrived(F.col(ts), order).alias("timestamp"),
+        last_arrived(df, F.col(ts), order).alias("timestamp"),
         F.sum(F.col("value").cast("bigint")).alias("value"),
     )
     names = F.repeat(F.col("name"), F.col("n").cast("int")).alias("names")
