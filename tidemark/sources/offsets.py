@@ -15,22 +15,19 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.windows import arrival_key
 from tidemark.schema import METRICS_TOPIC
 
 
 def current_commits(commits: DataFrame, topic: str = METRICS_TOPIC) -> DataFrame:
     """The current commit per (group_id, partition) of ``topic``."""
-    latest = F.max(F.struct("committed_at", "committed_offset")).alias("c")
+    order = arrival_key(commits, ["committed_at", "committed_offset"])
     return (
         commits.where(F.col("topic") == topic)
         .groupBy("group_id", "topic", "partition")
-        .agg(latest)
-        .select(
-            "group_id",
-            "topic",
-            "partition",
-            F.col("c.committed_offset").alias("committed_offset"),
-            F.col("c.committed_at").alias("committed_at"),
+        .agg(
+            F.max_by("committed_offset", order).alias("committed_offset"),
+            F.max_by("committed_at", order).alias("committed_at"),
         )
     )
 
