@@ -249,10 +249,10 @@ class MinuteStream:
 
     @classmethod
     def stage(
-        cls, spark: SparkSession, table: DataFrame, arrival: str, label: str, *, dedupe: bool, spread: list[str] = ()
+        cls, spark: SparkSession, table: DataFrame, arrival: str, label: str, *, dedupe: bool
     ) -> "MinuteStream":
         paths = StreamPaths.fresh(spark, label)
-        minutes = stage_by_minute(table, arrival, paths.source, dedupe=dedupe, spread=spread)
+        minutes = stage_by_minute(table, arrival, paths.source, dedupe=dedupe)
         return cls(spark, paths, minutes, table.schema)
 
     def stream(self) -> DataFrame:
@@ -301,7 +301,7 @@ class MinuteStream:
 def topic_minute_stream(spark: SparkSession, tables_dir: str, label: str) -> MinuteStream:
     """The archived metrics topic staged by broker minute, copies removed."""
     log = read_table(spark, tables_dir, "topic_records").where(F.col("topic") == METRICS_TOPIC)
-    return MinuteStream.stage(spark, log, "timestamp", label, dedupe=True, spread=["partition"])
+    return MinuteStream.stage(spark, log, "timestamp", label, dedupe=True)
 
 
 def points_minute_stream(spark: SparkSession, tables_dir: str, label: str) -> MinuteStream:

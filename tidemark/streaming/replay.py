@@ -181,25 +181,18 @@ def minute_of(col: str) -> F.Column:
     return F.floor(F.unix_millis(F.col(col)) / F.lit(60_000)).cast("bigint")
 
 
-def stage_by_minute(
-    df: DataFrame, arrival_col: str, staged_dir: str, *, dedupe: bool = False, spread: list[str] = ()
-) -> list[int]:
+def stage_by_minute(df: DataFrame, arrival_col: str, staged_dir: str, *, dedupe: bool = False) -> list[int]:
     """Write ``df`` partitioned by arrival minute; return the minutes in order.
 
-    With ``dedupe`` exact copies of rows are removed (an archive can hold
-    copies of replayed log segments; copies arrive in the same minute). Rows
-    are hash-partitioned by minute and the ``spread`` columns (for a topic,
-    its partition), which removing copies can reuse without a second shuffle
-    and which splits a busy minute over several tasks. Without ``dedupe``,
-    a rebalance by minute lets adaptive execution split busy minutes and
-    merge quiet ones. The returned list has one entry per minute of
-    arrivals, which is small.
+    With ``dedupe`` exact copies of rows are removed first (an archive can
+    hold copies of replayed log segments). Rows are then rebalanced by
+    minute: adaptive execution splits a busy minute into several files and
+    merges quiet ones, so a minute dominated by one hot key or topic
+    partition is still read by many tasks during the replay. The returned
+    list has one entry per minute of arrivals, which is small.
     """
-    rows = df.withColumn(MINUTE_COLUMN, minute_of(arrival_col))
-    if dedupe:
-        staged = rows.repartition(MINUTE_COLUMN, *spread).distinct()
-    else:
-        staged = rows.hint("rebalance", MINUTE_COLUMN)
+    rows = df.distinct() if dedupe else df
+    staged = rows.withColumn(MINUTE_COLUMN, minute_of(arrival_col)).hint("rebalance", MINUTE_COLUMN)
     staged.write.mode("overwrite").partitionBy(MINUTE_COLUMN).parquet(staged_dir)
     return _staged_minutes(staged_dir)
 
