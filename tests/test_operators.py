@@ -202,6 +202,30 @@ def test_upsert_is_idempotent_and_order_free(spark, sf_small):
     assert {tuple(r) for r in again.totals().collect()} == expected
 
 
+def test_upsert_rewrites_only_the_hours_it_touches(spark):
+    import os
+
+    path = fresh_dir(spark, "upsert-hours")
+    table = PartialTotalsTable(spark, path)
+    schema = "run_id long, shard string, name string, window_start long, window_end long, value_sum long, n long, emitted_at timestamp"
+    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    first = [
+        (1, "s00", "a", 0, 5000, 5, 1, t),
+        (1, "s01", "a", 0, 5000, 7, 2, t),
+        (1, "s00", None, 3_600_000, 3_605_000, 1, 1, t),
+    ]
+    assert table.upsert(spark.createDataFrame(first, schema)) == [0, 1]
+    hour0 = os.path.join(path, "totals", "window_hour=0")
+    before = sorted(os.listdir(hour0))
+    # A later correction of one partial in hour 1 only.
+    fix = [(1, "s00", None, 3_600_000, 3_605_000, 4, 2, t + dt.timedelta(seconds=1))]
+    assert table.upsert(spark.createDataFrame(fix, schema)) == [1]
+    assert sorted(os.listdir(hour0)) == before
+    got = {(r["name"], r["window_start"], r["value_sum"], r["n"]) for r in table.totals().collect()}
+    assert got == {("a", 0, 12, 3), (None, 3_600_000, 4, 2)}
+    assert os.listdir(os.path.join(path, "_staging")) == []
+
+
 def test_window_totals_overwrite_only_the_hours_written(spark):
     path = fresh_dir(spark, "totals-hours")
     schema = "name string, window_start long, window_end long, value_sum long, n long"

@@ -35,12 +35,13 @@ def window_hour(window_start: str = "window_start"):
 def overwrite_window_totals(totals: DataFrame, path: str) -> None:
     """Replace the window totals of the hours present in ``totals``, keep the rest.
 
-    Rows are clustered by hour before the write so that each hour is written
-    by few tasks and the table does not fill with small files.
+    Rows are rebalanced by hour before the write: each hour is written by few
+    tasks, so the table does not fill with small files, and adaptive
+    execution splits an hour that holds much of the data over several tasks.
     """
     (
         totals.withColumn("window_hour", window_hour())
-        .repartition("window_hour")
+        .hint("rebalance", "window_hour")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("window_hour")

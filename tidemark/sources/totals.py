@@ -1,17 +1,20 @@
 """A window totals table maintained by upserting partial accumulators.
 
-The table keeps two Parquet folders, each partitioned by ``version``:
+The table keeps two Parquet folders, both partitioned by ``window_hour`` (the
+epoch hour of ``window_start``):
 
 * ``partials``: the latest emission of every partial (run, shard, name,
-  window), compacted;
+  window);
 * ``totals``: the merged (sum, count) per series and window derived from it.
 
-An upsert reads the newest version, adds the incoming partials, keeps the
-latest emission per partial key and writes both folders as the next version.
-Readers always use the newest version, so a failed upsert leaves the previous
-version readable and a retried upsert starts again from it. Because "latest
+An upsert touches only the hours its incoming partials fall in. It reads the
+stored partials of those hours (partition pruning skips the rest), keeps the
+latest emission per partial key, stages the result, and then replaces those
+hours of both folders (dynamic partition overwrite). The work of an upsert
+grows with the hours it touches, not with the table. Because "latest
 emission" is a maximum, applying the same rows again, in any order or split
-into several batches, yields the same state.
+into several batches, yields the same table; an upsert that failed part way
+is repaired by running it again.
 """
 
 from __future__ import annotations
@@ -22,8 +25,22 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.windows import latest_partials, merge_partials
 from tidemark.schema import SUM_COUNT_COLUMNS
+from tidemark.sources.sinks import window_hour
+from tidemark.workspace import remove_own_dir, unique_name
 
 PARTIAL_COLUMNS = ["run_id", "shard", "name", "window_start", "value_sum", "n", "emitted_at"]
+HOUR = "window_hour"
+
+
+def _overwrite_hours(df: DataFrame, path: str) -> None:
+    """Replace the ``window_hour`` partitions present in ``df`` under ``path``."""
+    (
+        df.hint("rebalance", HOUR)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(HOUR)
+        .parquet(path)
+    )
 
 
 class PartialTotalsTable:
@@ -36,44 +53,35 @@ class PartialTotalsTable:
     def _folder(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def current_version(self) -> int | None:
-        """Newest version written, or None for an empty table."""
+    def _stored(self, name: str) -> DataFrame | None:
         try:
-            row = self.spark.read.parquet(self._folder("totals")).agg(F.max("version")).first()
+            return self.spark.read.parquet(self._folder(name))
         except AnalysisException:
             return None
-        return None if row is None or row[0] is None else int(row[0])
-
-    def _read(self, name: str, version: int) -> DataFrame:
-        return self.spark.read.parquet(self._folder(name)).where(F.col("version") == version)
-
-    def upsert(self, partials: DataFrame) -> int:
-        """Apply a batch of partial emissions; returns the version written."""
-        version = self.current_version()
-        incoming = partials.select(*PARTIAL_COLUMNS)
-        if version is not None:
-            incoming = incoming.unionByName(self._read("partials", version).select(*PARTIAL_COLUMNS))
-        latest = latest_partials(incoming)
-        nxt = 0 if version is None else version + 1
-        (
-            latest.withColumn("version", F.lit(nxt))
-            .write.mode("append")
-            .partitionBy("version")
-            .parquet(self._folder("partials"))
-        )
-        stored = self._read("partials", nxt)
-        (
-            merge_partials(stored)
-            .withColumn("version", F.lit(nxt))
-            .write.mode("append")
-            .partitionBy("version")
-            .parquet(self._folder("totals"))
-        )
-        return nxt
+
+    def upsert(self, partials: DataFrame) -> list[int]:
+        """Apply a batch of partial emissions; returns the window hours rewritten."""
+        incoming = partials.select(*PARTIAL_COLUMNS).withColumn(HOUR, window_hour())
+        # One row per hour of window time in the batch: a short list.
+        hours = sorted(r[0] for r in incoming.select(HOUR).distinct().collect())
+        if not hours:
+            return []
+        candidates = incoming.drop(HOUR)
+        stored = self._stored("partials")
+        if stored is not None:
+            kept = stored.where(F.col(HOUR).isin(hours)).select(*PARTIAL_COLUMNS)
+            candidates = candidates.unionByName(kept)
+        staging = self._folder(f"_staging/{unique_name('upsert')}")
+        latest_partials(candidates).withColumn(HOUR, window_hour()).write.partitionBy(HOUR).parquet(staging)
+        staged = self.spark.read.parquet(staging)
+        _overwrite_hours(staged.select(*PARTIAL_COLUMNS, HOUR), self._folder("partials"))
+        _overwrite_hours(merge_partials(staged).withColumn(HOUR, window_hour()), self._folder("totals"))
+        remove_own_dir(staging)
+        return hours
 
     def totals(self) -> DataFrame:
         """The current totals: ``name, window_start, window_end, value_sum, n``."""
-        version = self.current_version()
-        if version is None:
+        stored = self._stored("totals")
+        if stored is None:
             raise ValueError(f"no totals written yet under {self.path}")
-        return self._read("totals", version).select(*SUM_COUNT_COLUMNS)
+        return stored.select(*SUM_COUNT_COLUMNS)

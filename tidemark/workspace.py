@@ -40,9 +40,29 @@ def shared_dir(spark: SparkSession) -> str:
     return str(path).rstrip("/")
 
 
+def unique_name(label: str) -> str:
+    """``label`` with a random suffix, for a folder no earlier run has used."""
+    return f"{label}-{uuid.uuid4().hex[:12]}"
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """Return a new, unused path under the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/tidemark/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_dir(spark)}/tidemark/{unique_name(label)}"
+
+
+def remove_own_dir(path: str) -> None:
+    """Delete a folder that the calling job created itself in this run.
+
+    Only for scratch folders named by :func:`unique_name`; never for a path
+    that came from an argument, a setting or the data.
+    """
+    import pyarrow.fs as pafs
+
+    if "://" in path:
+        fs, base = pafs.FileSystem.from_uri(path)
+    else:
+        fs, base = pafs.LocalFileSystem(), path
+    fs.delete_dir(base)
 
 
 _SHIPPED: set[str] = set()
