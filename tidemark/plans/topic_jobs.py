@@ -52,9 +52,17 @@ def parse_metrics_failfast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.parse_metrics(metrics_topic(spark, tables_dir), on_error="fail")
 
 
-def quarantine_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record whose payload is malformed, for the quarantine table."""
-    return records.quarantine(metrics_topic(spark, tables_dir))
+def quarantine_bad_payloads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every record whose payload is malformed to the quarantine table; return it.
+
+    The job never stops on a bad payload: malformed records are set aside
+    here with their partition, offset, arrival time and text, while
+    :func:`parse_metrics`, which validates the same way, keeps the valid
+    records flowing.
+    """
+    path = f"{out_dir or fresh_dir(spark, 'quarantine')}/quarantine"
+    write_table(records.quarantine(metrics_topic(spark, tables_dir)), path)
+    return spark.read.parquet(path).select("partition", "offset", "arrived", "raw")
 
 
 def project_name(spark: SparkSession, tables_dir: str) -> DataFrame:
