@@ -54,3 +54,35 @@ def test_topic_scan_prunes_columns_and_pushes_the_topic_filter(spark, sf_small):
 def test_no_keyless_joins(spark, sf_small, job):
     text = plan_text(job(spark, sf_small))
     assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+PYTHON_NODES = ("EvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas", "PythonUDF", "PythonMapIn")
+
+BUILT_IN_JOBS = {
+    "parse_metrics": topic_jobs.parse_metrics,
+    "project_name": topic_jobs.project_name,
+    "filter_value_gt7": topic_jobs.filter_value_gt7,
+    "filter_value_gt5": topic_jobs.filter_value_gt5,
+    "wrap_in_list": topic_jobs.wrap_in_list,
+    "window_sum_count": point_jobs.window_sum_count,
+    "window_reduce": point_jobs.window_reduce,
+    "window_process_sum": point_jobs.window_process_sum,
+    "window_concat": point_jobs.window_concat,
+}
+
+
+@pytest.mark.parametrize("name", sorted(BUILT_IN_JOBS))
+def test_record_and_window_operators_run_no_python(spark, sf_small, name):
+    text = plan_text(BUILT_IN_JOBS[name](spark, sf_small))
+    assert not [node for node in PYTHON_NODES if node in text]
+
+
+@pytest.mark.parametrize(
+    "name", ["window_sum_count", "window_reduce", "window_process_sum", "window_concat", "merge_partials"]
+)
+def test_batch_window_aggregates_shuffle_once(spark, sf_small, name):
+    from tidemark.plans import partial_jobs
+
+    job = partial_jobs.merge_partials if name == "merge_partials" else BUILT_IN_JOBS[name]
+    tree = plan_text(job(spark, sf_small)).split("\n\n")[0]
+    assert tree.count("Exchange") == 1
