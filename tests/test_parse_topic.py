@@ -60,7 +60,7 @@ def test_golden_payloads(spark):
             assert i not in bad
 
 
-def test_reference_reader_agrees_on_golden():
+def test_independent_reader_agrees_on_golden():
     for payload, want in GOLDEN:
         assert read_metric(payload) == want, payload
 
@@ -90,7 +90,7 @@ def _expected(tables: str):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
-def test_parse_matches_reference_reader(spark, data_root, folder):
+def test_parse_matches_independent_reader(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     good, bad = _expected(tables)
     parsed = topic_jobs.parse_metrics(spark, tables).collect()
