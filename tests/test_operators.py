@@ -202,6 +202,26 @@ def test_upsert_is_idempotent_and_order_free(spark, sf_small):
     assert {tuple(r) for r in again.totals().collect()} == expected
 
 
+def test_latest_partial_breaks_ties_by_count_then_sum(spark):
+    schema = "run_id long, shard string, name string, window_start long, value_sum long, n long, emitted_at timestamp"
+    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    later = t + dt.timedelta(milliseconds=1)
+    # Made-up emissions: equal times with different counts, equal counts with different sums.
+    rows = [
+        (1, "s00", "a", 0, 100, 9, t),
+        (1, "s00", "a", 0, 5, 2, later),
+        (1, "s00", "a", 0, 7, 3, later),
+        (1, "s00", "a", 0, 6, 3, later),
+        (1, "s00", None, 0, 1, 1, t),
+        (1, "s00", None, 0, 4, 1, t),
+        (1, "s00", None, 0, 4, 1, t),
+    ]
+    latest = windows.latest_partials(spark.createDataFrame(rows, schema))
+    got = {tuple(r) for r in latest.withColumn("emitted_at", F.unix_millis("emitted_at")).collect()}
+    ms = int(t.timestamp() * 1000)
+    assert got == {(1, "s00", "a", 0, 7, 3, ms + 1), (1, "s00", None, 0, 4, 1, ms)}
+
+
 def test_upsert_rewrites_only_the_hours_it_touches(spark):
     import os
 

@@ -217,14 +217,25 @@ def latest_partials(partials: DataFrame) -> DataFrame:
     The latest is the one with the largest ``emitted_at``; ties go to the
     larger ``n``, then the larger ``value_sum``. Exact repeats collapse to
     one and corrections replace what they correct.
+
+    Rows are shuffled once, by series and window (a few partials per run and
+    shard each, so no hot group). Within each task the largest ``value_sum``
+    per (partial, emitted_at, n) is taken first; then ``max_by`` over the
+    packed (emitted_at, n) key, which no longer ties, picks the latest. Both
+    are hash aggregates, and a later merge per series and window reuses the
+    same partitioning.
     """
     key = ["run_id", "shard", "name", "window_start"]
-    best = F.max(F.struct("emitted_at", "n", "value_sum")).alias("best")
-    return partials.groupBy(*key).agg(best).select(
-        *key,
-        F.col("best.value_sum").alias("value_sum"),
-        F.col("best.n").alias("n"),
-        F.col("best.emitted_at").alias("emitted_at"),
+    per_emission = (
+        partials.repartition("name", "window_start")
+        .groupBy(*key, "emitted_at", "n")
+        .agg(F.max("value_sum").alias("value_sum"))
+    )
+    order = arrival_key(per_emission, ["emitted_at", "n"])
+    return per_emission.groupBy(*key).agg(
+        F.max_by("value_sum", order).alias("value_sum"),
+        F.max_by("n", order).alias("n"),
+        F.max("emitted_at").alias("emitted_at"),
     )
 
 
