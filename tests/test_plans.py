@@ -48,8 +48,13 @@ def test_topic_scan_prunes_columns_and_pushes_the_topic_filter(spark, sf_small):
 
 @pytest.mark.parametrize(
     "job",
-    [ops_jobs.consumer_group_resume_offsets, ops_jobs.late_data_impact, ops_jobs.topic_drop_late],
-    ids=["consumer_group_resume_offsets", "late_data_impact", "topic_drop_late"],
+    [
+        ops_jobs.consumer_group_resume_offsets,
+        ops_jobs.late_data_impact,
+        ops_jobs.topic_drop_late,
+        ops_jobs.topic_closed_windows,
+    ],
+    ids=["consumer_group_resume_offsets", "late_data_impact", "topic_drop_late", "topic_closed_windows"],
 )
 def test_no_keyless_joins(spark, sf_small, job):
     text = plan_text(job(spark, sf_small))

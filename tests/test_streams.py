@@ -199,3 +199,17 @@ def test_topic_late_records_match_model(spark, data_root, folder):
     assert set(got) == want
     impact = ops_jobs.topic_late_data_impact(spark, tables)
     assert impact.agg({"n_late": "sum"}).first()[0] == len(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_batch_closed_windows_equal_the_stream_model(spark, data_root, folder):
+    from tidemark.operators import lateness
+    from tidemark.plans.point_jobs import metric_points
+
+    tables = os.path.join(data_root, folder)
+    model = _topic_model(tables)
+    got = ops_jobs.topic_closed_windows(spark, tables).collect()
+    assert len(got) == len(model)
+    assert _as_model(got, (3, 4)) == {k: (v[0], v[1]) for k, v in model.items()}
+    points = spark_rows(lateness.closed_windows(metric_points(spark, tables)))
+    assert points == duckdb_rows(ops_jobs.CLOSED_WINDOWS_ON_TIME_SQL, tables)

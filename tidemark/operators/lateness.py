@@ -53,6 +53,23 @@ def watermarks_by_minute(
     )
 
 
+def _marked(df: DataFrame, *, arrival: str, ts: str, delay_ms: int, size_ms: int) -> DataFrame:
+    """Every record with its window, the watermark before its minute, the final watermark and ``late``."""
+    per_minute = watermarks_by_minute(df, arrival=arrival, ts=ts, delay_ms=delay_ms)
+    # One row per minute: the overall maximum is taken over that small table.
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = per_minute.select(
+        "minute_start",
+        F.col("watermark_before").alias("watermark_ms"),
+        F.max("watermark_after").over(everything).alias("final_watermark_ms"),
+    )
+    start = window_start_ms(F.col(ts), size_ms)
+    rows = df.withColumn("minute_start", arrival_minute(arrival)).withColumn("window_start", start)
+    rows = rows.withColumn("window_end", F.col("window_start") + F.lit(size_ms).cast("bigint"))
+    joined = rows.join(marks, "minute_start")
+    return joined.withColumn("late", F.col("window_end") <= F.col("watermark_ms")).drop("minute_start")
+
+
 def with_lateness(
     df: DataFrame,
     *,
@@ -62,14 +79,37 @@ def with_lateness(
     size_ms: int = WINDOW_MS,
 ) -> DataFrame:
     """Add ``window_start``, ``window_end``, ``watermark_ms`` and ``late`` to every record."""
-    marks = watermarks_by_minute(df, arrival=arrival, ts=ts, delay_ms=delay_ms).select(
-        "minute_start", F.col("watermark_before").alias("watermark_ms")
+    marked = _marked(df, arrival=arrival, ts=ts, delay_ms=delay_ms, size_ms=size_ms)
+    return marked.drop("final_watermark_ms")
+
+
+def closed_windows(
+    df: DataFrame,
+    *,
+    arrival: str = "arrived",
+    ts: str = "timestamp",
+    delay_ms: int = DELAY_MS,
+    size_ms: int = WINDOW_MS,
+) -> DataFrame:
+    """Per series and window: the sum and count the watermarked stream emits, recomputed in batch.
+
+    A window is emitted when it has an on-time record and the final
+    watermark (largest event time minus the delay) has reached its end; its
+    totals cover the on-time records only. Columns: ``name``,
+    ``window_start``, ``window_end``, ``value_sum``, ``n``.
+    """
+    marked = _marked(df, arrival=arrival, ts=ts, delay_ms=delay_ms, size_ms=size_ms)
+    on_time = marked.where(~F.col("late") & (F.col("window_end") <= F.col("final_watermark_ms")))
+    totals = on_time.groupBy("name", "window_start").agg(
+        F.sum(F.col("value").cast("bigint")).alias("value_sum"), F.count(F.lit(1)).alias("n")
+    )
+    return totals.select(
+        "name",
+        "window_start",
+        (F.col("window_start") + F.lit(size_ms).cast("bigint")).alias("window_end"),
+        "value_sum",
+        "n",
     )
-    start = window_start_ms(F.col(ts), size_ms)
-    rows = df.withColumn("minute_start", arrival_minute(arrival)).withColumn("window_start", start)
-    rows = rows.withColumn("window_end", F.col("window_start") + F.lit(size_ms).cast("bigint"))
-    joined = rows.join(marks, "minute_start")
-    return joined.withColumn("late", F.col("window_end") <= F.col("watermark_ms")).drop("minute_start")
 
 
 def late_records(df: DataFrame, **kw) -> DataFrame:

@@ -55,6 +55,18 @@ def topic_late_data_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.late_impact(parsed, arrival="arrived")
 
 
+def topic_closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The window sums and counts the windowed topic stream emits, recomputed in batch.
+
+    Same records, lateness and closing rule as the stream over the topic
+    (one broker-time minute per micro-batch, 2 s watermark), without running
+    a stream: a cheap way to reconcile a stream's output, or to know what it
+    would emit, over a whole archive.
+    """
+    parsed = records.parse_metrics(metrics_topic(spark, tables_dir))
+    return lateness.closed_windows(parsed, arrival="arrived")
+
+
 def consumer_group_resume_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per consumer group: the starting offsets that resume it on the metrics topic."""
     commits = read_table(spark, tables_dir, "consumer_offsets")
