@@ -156,10 +156,9 @@ def start(
     return writer.start()
 
 
-def read_sink(spark: SparkSession, paths: StreamPaths, columns: list[str], schema: str | None = None) -> DataFrame:
+def read_sink(spark: SparkSession, paths: StreamPaths, columns: list[str]) -> DataFrame:
     """The rows a streaming job has written so far."""
-    reader = spark.read
-    return reader.parquet(paths.sink).select(*columns)
+    return spark.read.parquet(paths.sink).select(*columns)
 
 
 # ---------------------------------------------------------------------------
