@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from compare import spark_rows
 from lenient_json import read_metric
 from tidemark.operators import records
 from tidemark.plans import topic_jobs
@@ -138,3 +139,14 @@ def test_text_and_dump_lines(spark, data_root, folder):
     dumped = topic_jobs.dump_topic(spark, tables).collect()
     assert len(dumped) == len(want_lines)
     assert {(r[0], r[1]): r[2] for r in dumped} == want_lines
+
+
+def test_backfill_twice_leaves_one_copy(spark, sf_small):
+    from tidemark.workspace import fresh_dir
+
+    out = fresh_dir(spark, "backfill-twice")
+    first = spark_rows(topic_jobs.backfill_window_sum_count(spark, sf_small, out_dir=out))
+    again = spark_rows(topic_jobs.backfill_window_sum_count(spark, sf_small, out_dir=out))
+    assert first == again == spark_rows(topic_jobs.topic_window_sum_count(spark, sf_small))
+    quarantined = spark.read.parquet(f"{out}/quarantine").select("partition", "offset", "arrived", "raw")
+    assert spark_rows(quarantined) == spark_rows(topic_jobs.quarantine_bad_payloads(spark, sf_small))

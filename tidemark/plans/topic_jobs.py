@@ -18,7 +18,7 @@ from tidemark.plans.tables import table_path
 from tidemark.schema import METRICS_TOPIC, SUM_COUNT_COLUMNS
 from tidemark.sources import topic_log
 from tidemark.sources.topic_log import one_copy
-from tidemark.sources.sinks import overwrite_window_totals, write_table
+from tidemark.sources.sinks import overwrite_quarantine, overwrite_window_totals, write_table
 from tidemark.workspace import fresh_dir
 
 
@@ -98,7 +98,9 @@ def backfill_window_sum_count(
     Malformed payloads go to a quarantine table; valid records are windowed
     and summed, with nothing late, and the window totals table is
     overwritten for the hours of windows read (dynamic partition overwrite),
-    leaving other hours in place. Returns the totals written.
+    leaving other hours in place. The quarantine is replaced the same way per
+    arrival hour, so running the backfill again leaves no copies. Returns the
+    totals written.
     """
     out_dir = out_dir or fresh_dir(spark, "backfill")
     topic = metrics_topic(spark, tables_dir)
@@ -110,7 +112,7 @@ def backfill_window_sum_count(
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bad = one_copy(narrow.where(~F.col("valid")).select("partition", "offset", "arrived", "raw"))
-        write_table(bad, f"{out_dir}/quarantine", mode="append")
+        overwrite_quarantine(bad, f"{out_dir}/quarantine")
         good = one_copy(narrow.where(F.col("valid")).select(*records.PARSED_COLUMNS))
         overwrite_window_totals(window_sum_count(good), f"{out_dir}/window_totals")
     finally:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.workspace import ship_package
@@ -32,23 +32,36 @@ def window_hour(window_start: str = "window_start"):
     return F.floor(F.col(window_start) / F.lit(3_600_000)).cast("bigint")
 
 
-def overwrite_window_totals(totals: DataFrame, path: str) -> None:
-    """Replace the window totals of the hours present in ``totals``, keep the rest.
+def overwrite_hours(df: DataFrame, path: str, hour: Column, column: str) -> None:
+    """Replace the hour partitions present in ``df`` under ``path``, keep the rest.
 
-    Rows are rebalanced by hour before the write: each hour is written by few
-    tasks, so the table does not fill with small files, and adaptive
-    execution splits an hour that holds much of the data over several tasks.
+    ``hour`` is added as the partition ``column``. Rows are rebalanced by
+    hour before the write: each hour is written by few tasks, so the table
+    does not fill with small files, and adaptive execution splits an hour
+    that holds much of the data over several tasks. Writing the same rows
+    again replaces them, so a re-run job leaves no copies.
     """
     (
-        totals.withColumn("window_hour", window_hour())
-        .hint("rebalance", "window_hour")
+        df.withColumn(column, hour)
+        .hint("rebalance", column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("window_hour")
+        .partitionBy(column)
         .parquet(path)
     )
 
 
+def overwrite_window_totals(totals: DataFrame, path: str) -> None:
+    """Replace the window totals of the hours (of ``window_start``) present in ``totals``."""
+    overwrite_hours(totals, path, window_hour(), "window_hour")
+
+
+def overwrite_quarantine(bad: DataFrame, path: str) -> None:
+    """Replace the quarantined records of the arrival hours present in ``bad``."""
+    arrival_hour = F.floor(F.unix_millis(F.col("arrived")) / F.lit(3_600_000)).cast("bigint")
+    overwrite_hours(bad, path, arrival_hour, "arrival_hour")
+
+
 def print_rows(rows) -> None:
     """Print each row's first column on its own line to standard output."""
     out = sys.stdout
