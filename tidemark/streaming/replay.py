@@ -237,8 +237,12 @@ class MinuteReplay:
         self.minutes = list(minutes)
 
     def run(self, query, *, until: int | None = None, timeout_s: float = 600.0) -> None:
-        """Release minutes (those below ``until`` when given) and process each one."""
-        deadline = time.monotonic() + timeout_s
+        """Release minutes (those below ``until`` when given) and process each one.
+
+        ``timeout_s`` bounds the wait for the query to pick up one released
+        minute once it reports no pending data; the time a minute takes to
+        process is not limited, so long replays of large minutes are fine.
+        """
         for minute in self.minutes:
             if until is not None and minute >= until:
                 break
@@ -246,13 +250,15 @@ class MinuteReplay:
             if committed is not None and committed >= minute:
                 continue
             release(self.staged_dir, minute)
+            deadline = None
             while True:
                 query.processAllAvailable()
                 committed = _committed_minute(query)
                 if committed is not None and committed >= minute:
                     break
+                deadline = deadline or time.monotonic() + timeout_s
                 if time.monotonic() > deadline:
-                    raise TimeoutError(f"minute {minute} was not processed in time")
+                    raise TimeoutError(f"minute {minute} was released but not picked up in time")
                 time.sleep(0.01)
         # One more pass lets a final state clean-up batch run.
         query.processAllAvailable()
