@@ -104,11 +104,11 @@ def starting_offsets_by_group(commits: DataFrame, topic_df: DataFrame, topic: st
         F.col("partitions"),
         lambda p: F.struct(
             p.cast("string").alias("key"),
-            F.coalesce(F.element_at(F.col("committed"), p), F.lit(-1).cast("bigint")).alias("value"),
+            F.coalesce(F.try_element_at(F.col("committed"), p), F.lit(-1).cast("bigint")).alias("value"),
         ),
     )
     by_partition = F.map_from_entries(offsets)
-    resumed = F.size(F.filter(F.col("partitions"), lambda p: F.element_at(F.col("committed"), p).isNotNull()))
+    resumed = F.size(F.filter(F.col("partitions"), lambda p: F.try_element_at(F.col("committed"), p).isNotNull()))
     return joined.select(
         "group_id",
         "topic",
