@@ -175,6 +175,15 @@ def test_python_accumulator_partials_flush_and_keep_null_names(spark, odd, monke
     assert any(r[0] is None for r in got)
 
 
+def test_python_accumulator_keeps_null_windows_like_builtin(spark):
+    # Made-up records without timestamps, and a NULL name.
+    df = spark.createDataFrame(
+        [("a", None, 1), ("a", None, 2), (None, 100, 3), ("a", 5001, 4)], "name string, timestamp long, value int"
+    )
+    want = {tuple(r) for r in windows.window_sum_count(df).collect()}
+    assert {tuple(r) for r in custom.aggregate_windows(df, custom.SumCount()).collect()} == want
+
+
 def test_column_accumulator_result_and_merges(spark):
     df = points(spark, [(0, 0, "a", 10, 4), (1, 1, "a", 20, -2), (2, 2, "a", 30, 9)])
     acc = custom.ColumnAccumulator(

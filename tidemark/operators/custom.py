@@ -454,7 +454,7 @@ def _aggregate_batch(df, acc, size_ms, ts, out_schema, out_fields) -> DataFrame:
         open_accs: dict[tuple, tuple] = {}
         for batch in batches:
             for (name, start), group in batch.groupby(["name", "window_start"], dropna=False, sort=False):
-                key = (None if pd.isna(name) else name, int(start))
+                key = (None if pd.isna(name) else name, None if pd.isna(start) else int(start))
                 current = open_accs.get(key)
                 if current is None:
                     current = acc.create()
@@ -471,7 +471,9 @@ def _aggregate_batch(df, acc, size_ms, ts, out_schema, out_fields) -> DataFrame:
             for row in batch[state_fields].itertuples(index=False):
                 current = acc.merge(current, tuple(row))
         name, start = key
-        yield pd.DataFrame([(name, int(start), int(start) + size_ms, *acc.result(current))], columns=["name", "window_start", "window_end", *out_fields])
+        start = None if start is None or pd.isna(start) else int(start)
+        end = None if start is None else start + size_ms
+        yield pd.DataFrame([(name, start, end, *acc.result(current))], columns=["name", "window_start", "window_end", *out_fields])
 
     partials = rows.mapInPandas(partial, partial_schema)
     return partials.groupBy("name", "window_start").applyInPandas(merged, out_schema)
