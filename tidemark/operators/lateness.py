@@ -39,6 +39,11 @@ def watermarks_by_minute(
     per_minute = df.groupBy(arrival_minute(arrival).alias("minute_start")).agg(
         F.count(F.lit(1)).alias("records"), F.max(ts).alias("max_ts")
     )
+    return _minute_marks(per_minute, delay_ms)
+
+
+def _minute_marks(per_minute: DataFrame, delay_ms: int) -> DataFrame:
+    """Watermarks from one row per minute carrying ``records`` and ``max_ts``."""
     # One row per minute: ordering all of them in one partition is cheap.
     upto = Window.orderBy("minute_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = Window.orderBy("minute_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -53,23 +58,6 @@ def watermarks_by_minute(
     )
 
 
-def _marked(df: DataFrame, *, arrival: str, ts: str, delay_ms: int, size_ms: int) -> DataFrame:
-    """Every record with its window, the watermark before its minute, the final watermark and ``late``."""
-    per_minute = watermarks_by_minute(df, arrival=arrival, ts=ts, delay_ms=delay_ms)
-    # One row per minute: the overall maximum is taken over that small table.
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marks = per_minute.select(
-        "minute_start",
-        F.col("watermark_before").alias("watermark_ms"),
-        F.max("watermark_after").over(everything).alias("final_watermark_ms"),
-    )
-    start = window_start_ms(F.col(ts), size_ms)
-    rows = df.withColumn("minute_start", arrival_minute(arrival)).withColumn("window_start", start)
-    rows = rows.withColumn("window_end", F.col("window_start") + F.lit(size_ms).cast("bigint"))
-    joined = rows.join(marks, "minute_start")
-    return joined.withColumn("late", F.col("window_end") <= F.col("watermark_ms")).drop("minute_start")
-
-
 def with_lateness(
     df: DataFrame,
     *,
@@ -79,8 +67,44 @@ def with_lateness(
     size_ms: int = WINDOW_MS,
 ) -> DataFrame:
     """Add ``window_start``, ``window_end``, ``watermark_ms`` and ``late`` to every record."""
-    marked = _marked(df, arrival=arrival, ts=ts, delay_ms=delay_ms, size_ms=size_ms)
-    return marked.drop("final_watermark_ms")
+    marks = watermarks_by_minute(df, arrival=arrival, ts=ts, delay_ms=delay_ms).select(
+        "minute_start", F.col("watermark_before").alias("watermark_ms")
+    )
+    start = window_start_ms(F.col(ts), size_ms)
+    rows = df.withColumn("minute_start", arrival_minute(arrival)).withColumn("window_start", start)
+    rows = rows.withColumn("window_end", F.col("window_start") + F.lit(size_ms).cast("bigint"))
+    joined = rows.join(marks, "minute_start")
+    return joined.withColumn("late", F.col("window_end") <= F.col("watermark_ms")).drop("minute_start")
+
+
+def _marked_cells(df: DataFrame, *, arrival: str, ts: str, delay_ms: int, size_ms: int) -> DataFrame:
+    """Records reduced to cells (arrival minute, series, window), each marked late or not.
+
+    Whether a record is late depends only on its window and its arrival
+    minute, so every record of a cell shares the mark. Cell columns: ``n``,
+    ``value_sum`` (64-bit), ``window_start``, ``window_end``, ``watermark_ms``
+    (before the cell's minute), ``final_watermark_ms`` and ``late``. The
+    watermarks are computed from the cells themselves, so the input is read
+    and aggregated once, and the join pairs cells (not records) with one row
+    per minute.
+    """
+    start = window_start_ms(F.col(ts), size_ms).alias("window_start")
+    cells = df.groupBy(arrival_minute(arrival).alias("minute_start"), F.col("name"), start).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("value").cast("bigint")).alias("value_sum"),
+        F.max(ts).alias("max_ts"),
+    )
+    per_minute = cells.groupBy("minute_start").agg(F.sum("n").alias("records"), F.max("max_ts").alias("max_ts"))
+    # One row per minute: the overall maximum is taken over that small table.
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marks = _minute_marks(per_minute, delay_ms).select(
+        "minute_start",
+        F.col("watermark_before").alias("watermark_ms"),
+        F.max("watermark_after").over(everything).alias("final_watermark_ms"),
+    )
+    joined = cells.drop("max_ts").join(marks, "minute_start")
+    end = F.col("window_start") + F.lit(size_ms).cast("bigint")
+    return joined.withColumn("window_end", end).withColumn("late", F.col("window_end") <= F.col("watermark_ms"))
 
 
 def closed_windows(
@@ -98,10 +122,10 @@ def closed_windows(
     totals cover the on-time records only. Columns: ``name``,
     ``window_start``, ``window_end``, ``value_sum``, ``n``.
     """
-    marked = _marked(df, arrival=arrival, ts=ts, delay_ms=delay_ms, size_ms=size_ms)
-    on_time = marked.where(~F.col("late") & (F.col("window_end") <= F.col("final_watermark_ms")))
+    cells = _marked_cells(df, arrival=arrival, ts=ts, delay_ms=delay_ms, size_ms=size_ms)
+    on_time = cells.where(~F.col("late") & (F.col("window_end") <= F.col("final_watermark_ms")))
     totals = on_time.groupBy("name", "window_start").agg(
-        F.sum(F.col("value").cast("bigint")).alias("value_sum"), F.count(F.lit(1)).alias("n")
+        F.sum("value_sum").alias("value_sum"), F.sum("n").alias("n")
     )
     return totals.select(
         "name",
@@ -117,21 +141,28 @@ def late_records(df: DataFrame, **kw) -> DataFrame:
     return with_lateness(df, **kw).where("late")
 
 
-def late_impact(df: DataFrame, **kw) -> DataFrame:
+def late_impact(
+    df: DataFrame,
+    *,
+    arrival: str = "arrived",
+    ts: str = "timestamp",
+    delay_ms: int = DELAY_MS,
+    size_ms: int = WINDOW_MS,
+) -> DataFrame:
     """Per series and window with a late record: what lateness removed.
 
     Columns: ``name``, ``window_start``, ``n_late``, ``value_late`` (64-bit
     sum of late values), ``n_total`` (all records of the window) and
     ``emitted`` (whether any record of the window was on time, so that the
-    stream emits it).
+    stream emits it). Computed from per-minute cells, so only cells meet the
+    watermark table.
     """
-    marked = with_lateness(df, **kw)
-    value = F.col("value").cast("bigint")
+    cells = _marked_cells(df, arrival=arrival, ts=ts, delay_ms=delay_ms, size_ms=size_ms)
     late = F.col("late")
-    per_window = marked.groupBy("name", "window_start").agg(
-        F.count(F.when(late, 1)).alias("n_late"),
-        F.sum(F.when(late, value)).alias("value_late"),
-        F.count(F.lit(1)).alias("n_total"),
+    per_window = cells.groupBy("name", "window_start").agg(
+        F.sum(F.when(late, F.col("n")).otherwise(F.lit(0).cast("bigint"))).alias("n_late"),
+        F.sum(F.when(late, F.col("value_sum"))).alias("value_late"),
+        F.sum("n").alias("n_total"),
     )
     return per_window.where(F.col("n_late") > 0).select(
         "name",
