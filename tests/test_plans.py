@@ -91,3 +91,13 @@ def test_batch_window_aggregates_shuffle_once(spark, sf_small, name):
     job = partial_jobs.merge_partials if name == "merge_partials" else BUILT_IN_JOBS[name]
     tree = plan_text(job(spark, sf_small)).split("\n\n")[0]
     assert tree.count("Exchange") == 1
+
+
+def test_latest_emission_and_merge_share_one_shuffle(spark, sf_small):
+    from tidemark.operators import windows
+    from tidemark.plans.tables import read_table
+
+    partials = read_table(spark, sf_small, "window_partials")
+    tree = plan_text(windows.merge_partials(windows.latest_partials(partials))).split("\n\n")[0]
+    assert "SortAggregate" not in tree
+    assert tree.count("Exchange") == 1
