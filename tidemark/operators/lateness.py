@@ -77,23 +77,37 @@ def with_lateness(
     return joined.withColumn("late", F.col("window_end") <= F.col("watermark_ms")).drop("minute_start")
 
 
-def _marked_cells(df: DataFrame, *, arrival: str, ts: str, delay_ms: int, size_ms: int) -> DataFrame:
-    """Records reduced to cells (arrival minute, series, window), each marked late or not.
-
-    Whether a record is late depends only on its window and its arrival
-    minute, so every record of a cell shares the mark. Cell columns: ``n``,
-    ``value_sum`` (64-bit), ``window_start``, ``window_end``, ``watermark_ms``
-    (before the cell's minute), ``final_watermark_ms`` and ``late``. The
-    watermarks are computed from the cells themselves, so the input is read
-    and aggregated once, and the join pairs cells (not records) with one row
-    per minute.
+def lateness_cells(df: DataFrame, *, arrival: str = "arrived", ts: str = "timestamp", size_ms: int = WINDOW_MS) -> DataFrame:
+    """Records reduced to one row per (arrival minute, series, window).
+
+    Columns: ``minute_start``, ``name``, ``window_start``, ``n``,
+    ``value_sum`` (64-bit) and ``max_ts`` (largest event time). Whether a
+    record is late depends only on its window and its arrival minute, so
+    every window-level lateness report can be computed from these cells.
     """
     start = window_start_ms(F.col(ts), size_ms).alias("window_start")
-    cells = df.groupBy(arrival_minute(arrival).alias("minute_start"), F.col("name"), start).agg(
+    return df.groupBy(arrival_minute(arrival).alias("minute_start"), F.col("name"), start).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("value").cast("bigint")).alias("value_sum"),
         F.max(ts).alias("max_ts"),
     )
+
+
+def _marked_cells(
+    df: DataFrame, *, arrival: str, ts: str, delay_ms: int, size_ms: int, cells_dir: str | None
+) -> DataFrame:
+    """Cells (see :func:`lateness_cells`) each marked late or not.
+
+    Adds ``window_end``, ``watermark_ms`` (before the cell's minute),
+    ``final_watermark_ms`` and ``late``. The watermarks come from the cells
+    themselves and the join pairs cells, not records, with one row per
+    minute. With ``cells_dir`` the cells are written there once and both
+    uses read that table, so the input is read and parsed only once.
+    """
+    cells = lateness_cells(df, arrival=arrival, ts=ts, size_ms=size_ms)
+    if cells_dir is not None:
+        cells.write.mode("overwrite").parquet(cells_dir)
+        cells = df.sparkSession.read.parquet(cells_dir)
     per_minute = cells.groupBy("minute_start").agg(F.sum("n").alias("records"), F.max("max_ts").alias("max_ts"))
     # One row per minute: the overall maximum is taken over that small table.
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -114,15 +128,17 @@ def closed_windows(
     ts: str = "timestamp",
     delay_ms: int = DELAY_MS,
     size_ms: int = WINDOW_MS,
+    cells_dir: str | None = None,
 ) -> DataFrame:
     """Per series and window: the sum and count the watermarked stream emits, recomputed in batch.
 
     A window is emitted when it has an on-time record and the final
     watermark (largest event time minus the delay) has reached its end; its
     totals cover the on-time records only. Columns: ``name``,
-    ``window_start``, ``window_end``, ``value_sum``, ``n``.
+    ``window_start``, ``window_end``, ``value_sum``, ``n``. With
+    ``cells_dir`` (a new folder) the cells are materialised there first.
     """
-    cells = _marked_cells(df, arrival=arrival, ts=ts, delay_ms=delay_ms, size_ms=size_ms)
+    cells = _marked_cells(df, arrival=arrival, ts=ts, delay_ms=delay_ms, size_ms=size_ms, cells_dir=cells_dir)
     on_time = cells.where(~F.col("late") & (F.col("window_end") <= F.col("final_watermark_ms")))
     totals = on_time.groupBy("name", "window_start").agg(
         F.sum("value_sum").alias("value_sum"), F.sum("n").alias("n")
@@ -148,6 +164,7 @@ def late_impact(
     ts: str = "timestamp",
     delay_ms: int = DELAY_MS,
     size_ms: int = WINDOW_MS,
+    cells_dir: str | None = None,
 ) -> DataFrame:
     """Per series and window with a late record: what lateness removed.
 
@@ -155,9 +172,10 @@ def late_impact(
     sum of late values), ``n_total`` (all records of the window) and
     ``emitted`` (whether any record of the window was on time, so that the
     stream emits it). Computed from per-minute cells, so only cells meet the
-    watermark table.
+    watermark table; with ``cells_dir`` (a new folder) they are materialised
+    there first.
     """
-    cells = _marked_cells(df, arrival=arrival, ts=ts, delay_ms=delay_ms, size_ms=size_ms)
+    cells = _marked_cells(df, arrival=arrival, ts=ts, delay_ms=delay_ms, size_ms=size_ms, cells_dir=cells_dir)
     late = F.col("late")
     per_window = cells.groupBy("name", "window_start").agg(
         F.sum(F.when(late, F.col("n")).otherwise(F.lit(0).cast("bigint"))).alias("n_late"),

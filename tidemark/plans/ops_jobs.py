@@ -18,6 +18,7 @@ from tidemark.plans.topic_jobs import metrics_topic
 from tidemark.sources import offsets
 from tidemark.sources.sinks import print_sink
 from tidemark.sources.topic_log import payload_text
+from tidemark.workspace import fresh_dir
 
 
 def watermark_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def topic_drop_late(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_late_data_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series and window of the topic with late records: what the topic streams lost."""
     parsed = records.parse_metrics(metrics_topic(spark, tables_dir))
-    return lateness.late_impact(parsed, arrival="arrived")
+    return lateness.late_impact(parsed, arrival="arrived", cells_dir=fresh_dir(spark, "late-cells"))
 
 
 def topic_closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def topic_closed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     would emit, over a whole archive.
     """
     parsed = records.parse_metrics(metrics_topic(spark, tables_dir))
-    return lateness.closed_windows(parsed, arrival="arrived")
+    return lateness.closed_windows(parsed, arrival="arrived", cells_dir=fresh_dir(spark, "closed-cells"))
 
 
 def consumer_group_resume_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
