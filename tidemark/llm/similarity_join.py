@@ -271,8 +271,10 @@ def verified_links(cells: DataFrame, docs: DataFrame, n: int, percent: int) -> D
 
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # Both sides grow with the corpus, so neither is ever broadcast.
     return (
-        cells.join(texts, "doc_id")
+        cells.hint("merge")
+        .join(texts, "doc_id")
         .select("cell", "part", "doc_id", "text")
         .repartition("cell", "part")
         .sortWithinPartitions("cell", "part")
