@@ -128,7 +128,13 @@ def search_shards(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     return vectors.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(search, _RESULT)
 
 
-def top_scores(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame:
+def top_scores(
+    vectors: DataFrame,
+    is_query: Column,
+    k: int = TOP,
+    shard_vectors: int = SHARD_VECTORS,
+    block_queries: int = BLOCK_QUERIES,
+) -> DataFrame:
     """The k highest integer inner products of each query with all other vectors.
 
     ``vectors`` has ``vec_id`` and ``embedding``; rows for which ``is_query`` holds
@@ -146,7 +152,7 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame:
     )
     usable = stored(usable, "search-vectors")
     n, asked = usable.agg(F.count("*"), F.count_if("asks")).first()
-    shards, blocks = max(1, ceil(n / SHARD_VECTORS)), max(1, ceil(asked / BLOCK_QUERIES))
+    shards, blocks = max(1, ceil(n / shard_vectors)), max(1, ceil(asked / block_queries))
     dealt = usable.select(
         "vec_id",
         "v",
@@ -157,7 +163,7 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame:
     queries = usable.where("asks").select(
         F.col("vec_id").alias("query_id"),
         F.col("v").alias("q"),
-        "dim",
+        F.size("v").alias("dim"),
         F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"),
     )
     pilot = queries.withColumn("shard", F.lit(0)).withColumn("least", F.lit(None).cast("long"))
