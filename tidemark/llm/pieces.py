@@ -34,7 +34,7 @@ SPACE = "▁"
 
 # Score of writing one byte as a piece of its own: below any ordinary piece.
 BYTE_SCORE = -25.0
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
 
 
 def load_model(vocabulary: str | None = None) -> bytes:
@@ -58,14 +58,18 @@ class PieceCoder(dict):
         scores = {i: processor.get_score(i) for i in plain}
         if all(s == int(s) for s in scores.values()):
             scores = {i: -math.log(place + 3) for place, i in enumerate(plain)}
-        self.pieces = {i: processor.id_to_piece(i).replace(SPACE, " ").encode() for i in plain}
-        self.pieces |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        written = {i: processor.id_to_piece(i).replace(SPACE, " ").encode() for i in plain}
+        written |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        # The bytes of all pieces in a row, and where each piece lies in it.
+        self.lengths = np.array([len(written.get(i, b"")) for i in range(size)])
+        self.starts = self.lengths.cumsum() - self.lengths
+        self.written = np.frombuffer(b"".join([written.get(i, b"") for i in range(size)]), np.uint8)
         self.automaton = ahocorasick.Automaton()
         for i in plain:
             piece = processor.id_to_piece(i).replace(SPACE, " ")
             self.automaton.add_word(piece, (len(piece), scores[i], i))
         self.automaton.make_automaton()
-        texts = [self.pieces[i].decode() for i in plain]
+        texts = [written[i].decode() for i in plain]
         self.characters = {t for t in texts if len(t) == 1}
         # Where no piece has a space after another character, no piece spans two
         # words; a line break is a word of its own if no piece contains it.
@@ -121,10 +125,13 @@ class PieceCoder(dict):
             return np.empty(0, np.int32)
         return np.frombuffer(b"".join([self[w] for w in self.words.findall(f" {text}")]), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that was encoded to these ids; control pieces stand for nothing."""
-        pieces = self.pieces
-        return b"".join([pieces.get(i, b"") for i in ids]).decode("utf-8", "replace")[1:]
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that was encoded to these ids; control pieces and unknown ids stand for nothing."""
+        ids = ids[(ids >= 0) & (ids < len(self.lengths))]
+        lengths = self.lengths[ids]
+        shift = self.starts[ids] - (lengths.cumsum() - lengths)
+        written = self.written[np.repeat(shift, lengths) + np.arange(lengths.sum())]
+        return written.tobytes().decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=2)
@@ -159,7 +166,8 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
     def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = coder(model)
         for batch in arrays:
-            yield pa.array([None if x is None else pieces.decode(x) for x in batch.to_pylist()], pa.string())
+            decoded = [pieces.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else None for x in batch]
+            yield pa.array(decoded, pa.string())
 
     return decode(ids)
 
