@@ -36,6 +36,14 @@ GOLDEN = [
     (b'{"name":"pv","timestamp":1000,"value":8', None),
     (b'[{"name":"pv","timestamp":1000,"value":8}]', None),
     (b'{"name":"pv","timestamp":1000,"value":8} trailing', None),
+    (b'{"name":"pv","timestamp":1,"value":1}{"name":"pv","timestamp":2,"value":2}', None),
+    (b'{"name":"pv","timestamp":1,"value":1},{"name":"pv","timestamp":2,"value":2}', None),
+    (b'{"name":true,"timestamp":1000,"value":8}', None),
+    (b'{"name":{"x":1},"timestamp":1000,"value":8}', None),
+    (b'{"name":"true","timestamp":1000,"value":8}', ("true", 1000, 8)),
+    (b'{"name":"pv","timestamp":1000,"value":2.9999999999999996}', ("pv", 1000, 2)),
+    (b'{"name":"pv","timestamp":1000,"value":"7.99999999999"}', ("pv", 1000, 7)),
+    (b'{"name":"pv","timestamp":1000,"value":"-7.999999999999999999999999999999999999999999"}', ("pv", 1000, -7)),
     (b"not json", None),
     (b"null", None),
     (b"", None),

@@ -82,7 +82,7 @@ def test_user_accumulators_match_builtin_on_stream(spark):
         return aggregate_windows(watermarked_points(stream), sum_count_columns())
 
     cols = ["name", "window_start", "value_sum", "n"]
-    out = _run(spark, STEPS, python_job, cols, "steps-acc", python_state=True)
+    out = _run(spark, STEPS, python_job, cols, "steps-acc")
     assert {(r[0], r[1]): (r[2], r[3]) for r in out.collect()} == want
     out = _run(spark, STEPS, column_job, cols, "steps-acc-columns")
     assert {(r[0], r[1]): (r[2], r[3]) for r in out.collect()} == want

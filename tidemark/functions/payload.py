@@ -18,8 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt"
-
 # Every field is read as text first, so that numbers written as strings or with
 # a fraction can be coerced, and a value that cannot be coerced can be told
 # apart from a missing one.
@@ -28,16 +26,17 @@ PAYLOAD_TEXT = T.StructType(
         T.StructField("name", T.StringType()),
         T.StructField("timestamp", T.StringType()),
         T.StructField("value", T.StringType()),
-        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "allowSingleQuotes": "true",
-    "allowUnquotedFieldNames": "true",
-}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "true", "allowUnquotedFieldNames": "true"}
+
+# A payload is parsed as the first element of an array that ends with an object
+# of this name. Only a payload that is one whole JSON object gives two elements.
+_LAST = "end of payload"
+
+# A name given as a boolean, an object or an array, not as text or a number.
+_OTHER_NAME = r"""(?:"name"|'name'|\bname)\s*:\s*(?:true\b|false\b|[{\[])"""
 
 # Wide enough for any 64-bit integer plus a fraction; values beyond it are out
 # of range for both numeric fields anyway.
@@ -54,7 +53,8 @@ def _to_integral(text: Column, type_name: str) -> Column:
 
     Fractions truncate toward zero. Non-numeric or out-of-range text gives NULL.
     """
-    return text.try_cast(_NUMERIC).try_cast(type_name)
+    whole = F.regexp_replace(text, r"^(\s*[+-]?\d+)\.\d*(\s*)$", "$1$2")
+    return whole.try_cast(_NUMERIC).try_cast(type_name)
 
 
 def parse_payloads(df: DataFrame, raw: str = "raw") -> DataFrame:
@@ -64,17 +64,22 @@ def parse_payloads(df: DataFrame, raw: str = "raw") -> DataFrame:
     per row: the parsed struct comes out of a generator, which keeps the
     optimiser from re-evaluating ``from_json`` for each field read later.
     """
-    parsed = F.from_json(F.col(raw), PAYLOAD_TEXT, JSON_OPTIONS)
-    with_struct = df.select("*", F.inline(F.array(F.struct(parsed.alias("_m")))))
-    m = F.col("_m")
+    listed = F.concat(F.lit("["), F.col(raw), F.lit(f',{{"name":"{_LAST}"}}]'))
+    parsed = F.from_json(listed, T.ArrayType(PAYLOAD_TEXT), JSON_OPTIONS)
+    with_struct = df.select("*", F.inline(F.array(F.struct(parsed.alias("_all")))))
+    m = F.get("_all", F.lit(0))
     ts_text, value_text = m["timestamp"], m["value"]
     ts_num = _to_integral(ts_text, "bigint")
     value_num = _to_integral(value_text, "int")
-    one_object = F.regexp_like(F.col(raw), F.lit(r"\}\s*$"))
+    one_object = (
+        (F.size("_all") == 2) & (F.get("_all", F.lit(1))["name"] == _LAST) & F.regexp_like(F.col(raw), F.lit(r"\}\s*$"))
+    )
+    may_be_other = F.regexp_like(m["name"], F.lit(r"^(true|false|[{\[])"))
+    other_name = F.when(may_be_other, F.regexp_like(F.col(raw), F.lit(_OTHER_NAME))).otherwise(False)
     valid = (
         m.isNotNull()
-        & m[CORRUPT].isNull()
         & one_object
+        & ~F.coalesce(other_name, F.lit(False))
         & (ts_text.isNull() | ts_num.isNotNull())
         & (value_text.isNull() | value_num.isNotNull())
     )

@@ -76,7 +76,7 @@ class PartialTotalsTable:
         staged = self.spark.read.parquet(staging)
         _overwrite_hours(staged.select(*PARTIAL_COLUMNS, HOUR), self._folder("partials"))
         _overwrite_hours(merge_partials(staged).withColumn(HOUR, window_hour()), self._folder("totals"))
-        remove_own_dir(staging)
+        remove_own_dir(self.spark, staging)
         return hours
 
     def totals(self) -> DataFrame:

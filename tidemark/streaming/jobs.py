@@ -25,19 +25,16 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.payload import encode_columns
 from tidemark.operators import records, windows
-from tidemark.plans.tables import SCHEMAS, read_table
-from tidemark.schema import METRICS_TOPIC, TOPIC_RECORD
+from tidemark.plans.tables import read_table
+from tidemark.schema import METRICS_TOPIC
 from tidemark.sources.sinks import print_sink
 from tidemark.sources.topic_log import read_topic_stream
-from tidemark.streaming.replay import MinuteReplay, replay_stream, stage_by_minute, staged_bytes
+from tidemark.streaming.replay import land_minute, stage_by_minute
 from tidemark.workspace import fresh_dir
 
 StreamTransform = Callable[[DataFrame], DataFrame]
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-# Input bytes per micro-batch that one state partition is sized for.
-BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
 
 
 @contextmanager
@@ -56,22 +53,16 @@ def _session_conf(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(k, v)
 
 
-def state_partitions(spark: SparkSession, bytes_per_batch: float) -> int:
-    """Partitions of a stateful replay: enough for its batch size, at most the session's.
-
-    A stateful query keeps this number for the life of its checkpoint.
-    """
-    ceiling = int(spark.conf.get(SHUFFLE_PARTITIONS, "200"))
-    wanted = int(bytes_per_batch // BYTES_PER_STATE_PARTITION) + 1
-    return max(1, min(ceiling, wanted))
-
-
 @dataclass
 class StreamPaths:
     """Folders of one streaming job: input, checkpoint and output table."""
 
     root: str
 
+    @property
+    def staged(self) -> str:
+        return f"{self.root}/staged"
+
     @property
     def source(self) -> str:
         return f"{self.root}/source"
@@ -251,12 +242,9 @@ class MinuteStream:
         cls, spark: SparkSession, table: DataFrame, arrival: str, label: str, *, dedupe: bool
     ) -> "MinuteStream":
         paths = StreamPaths.fresh(spark, label)
-        minutes = stage_by_minute(table, arrival, paths.source, dedupe=dedupe)
+        minutes = stage_by_minute(table, arrival, paths.staged, dedupe=dedupe)
         return cls(spark, paths, minutes, table.schema)
 
-    def stream(self) -> DataFrame:
-        return replay_stream(self.spark, self.paths.source, self.schema)
-
     def run(
         self,
         transform: StreamTransform,
@@ -264,37 +252,19 @@ class MinuteStream:
         echo: list[str] | None = None,
         since: int | None = None,
         until: int | None = None,
-        python_state: bool = False,
     ) -> None:
-        """Start the job on this checkpoint, replay minutes in [since, until), stop.
+        """Run the job on this checkpoint once for each minute in [since, until).
 
         Batches without new data stay on: besides emitting the windows a new
         watermark closes, they carry that watermark into the late-record check
         of the next minute, which uses the previous batch's watermark.
-
-        State partitions are sized to the replayed volume; with
-        ``python_state`` (state updated by Python functions, which is CPU
-        bound per group) one partition per core is used instead, up to the
-        session's shuffle partitions.
         """
-        minutes = [
-            m for m in self.minutes if (since is None or m >= since) and (until is None or m < until)
-        ]
-        if not minutes:
-            return
-        per_batch = staged_bytes(self.paths.source) / max(1, len(self.minutes))
-        if python_state:
-            ceiling = int(self.spark.conf.get(SHUFFLE_PARTITIONS, "200"))
-            partitions = str(min(ceiling, self.spark.sparkContext.defaultParallelism))
-        else:
-            partitions = str(state_partitions(self.spark, per_batch))
-        settings = {NO_DATA_BATCHES: "true", SHUFFLE_PARTITIONS: partitions}
-        with _session_conf(self.spark, settings):
-            query = start(transform(self.stream()), self.paths, echo=echo)
-        try:
-            MinuteReplay(self.paths.source, minutes).run(query)
-        finally:
-            query.stop()
+        with _session_conf(self.spark, {NO_DATA_BATCHES: "true"}):
+            for minute in self.minutes:
+                if (since is None or minute >= since) and (until is None or minute < until):
+                    land_minute(self.spark, self.paths.staged, minute, self.schema, self.paths.source)
+                    stream = self.spark.readStream.schema(self.schema).parquet(self.paths.source)
+                    start(transform(stream), self.paths, echo=echo, available_now=True).awaitTermination()
 
 
 def topic_minute_stream(spark: SparkSession, tables_dir: str, label: str) -> MinuteStream:
@@ -315,7 +285,6 @@ def run_windowed(
     *,
     restart_at: int | None = None,
     echo: bool = True,
-    python_state: bool = False,
 ) -> DataFrame:
     """Replay every minute through a windowed job and return its output table.
 
@@ -324,18 +293,11 @@ def run_windowed(
     """
     shown = columns if echo else None
     if restart_at is None:
-        replay.run(transform, echo=shown, python_state=python_state)
+        replay.run(transform, echo=shown)
     else:
-        replay.run(transform, echo=shown, until=restart_at, python_state=python_state)
-        replay.run(transform, echo=shown, since=restart_at, python_state=python_state)
+        replay.run(transform, echo=shown, until=restart_at)
+        replay.run(transform, echo=shown, since=restart_at)
+    if not replay.minutes:
+        empty = replay.spark.createDataFrame([], replay.schema)
+        return transform(empty).select(*columns)
     return read_sink(replay.spark, replay.paths, columns)
-
-
-def topic_schema():
-    """The fixed topic-record schema."""
-    return TOPIC_RECORD
-
-
-def points_schema():
-    """The fixed schema of typed metric records."""
-    return SCHEMAS["metric_points"]

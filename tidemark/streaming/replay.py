@@ -1,179 +1,18 @@
-"""Replay an archived log as a stream, one arrival minute per micro-batch.
+"""Staging an archive by arrival minute, so that a stream can read one minute at a time.
 
-Streaming results with a watermark depend on where micro-batches begin and
-end: a record is late when its window closed before the batch it arrives in.
-To replay an archive deterministically, as a topic consumer would have seen
-it, the archive is staged once, partitioned by the minute of its arrival
-column, and a small streaming source hands Spark exactly one released minute
-per micro-batch:
-
-1. :func:`stage_by_minute` writes the archive (one Spark job, copies removed)
-   to ``<staged>/minute=<epoch minute>/``.
-2. A streaming query reads ``format("minute_replay")`` over that folder. The
-   source's latest offset is the highest minute listed in a release file,
-   so it never gets ahead of what the replay has released.
-3. :class:`MinuteReplay` releases the minutes in order and waits for each
-   micro-batch (and the state clean-up batch after it) to finish.
-
-Offsets are minute numbers stored in the query's checkpoint, so a query
-restarted on the same checkpoint continues after the last minute it
-committed. The source reads each minute's Parquet files as Arrow batches; a
-minute with many files becomes as many input partitions.
-
-On a live topic none of this is needed: the same query functions run on
-``readStream.format("kafka")``.
+What a windowed stream emits depends on when its watermark advances. A replay
+therefore lands one minute of arrivals and runs the query over it, with Spark's own
+Parquet stream source, before the next; the checkpoint carries the watermark and
+state on.
 """
 
 from __future__ import annotations
 
-import posixpath
-import re
-import time
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
-
-from tidemark.workspace import ship_package
-
-SOURCE_NAME = "minute_replay"
-MINUTE_COLUMN = "minute"
-RELEASE_FILE = "_released"
-
-
-def _filesystem(path: str):
-    import pyarrow.fs as pafs
-
-    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
-
-
-def _released_minute(root: str) -> int | None:
-    fs, base = _filesystem(root)
-    target = posixpath.join(base, RELEASE_FILE)
-    try:
-        with fs.open_input_stream(target) as stream:
-            text = stream.read().decode("utf-8").strip()
-    except (FileNotFoundError, OSError):
-        return None
-    return int(text) if text else None
-
-
-def _minute_files(root: str, minute: int) -> list[str]:
-    import pyarrow.fs as pafs
-
-    fs, base = _filesystem(root)
-    folder = posixpath.join(base, f"{MINUTE_COLUMN}={minute}")
-    infos = fs.get_file_info(pafs.FileSelector(folder, allow_not_found=True))
-    files = [
-        i.path
-        for i in infos
-        if i.type == pafs.FileType.File and not posixpath.basename(i.path).startswith(("_", "."))
-    ]
-    prefix = root[: len(root) - len(base)] if "://" in root else ""
-    return sorted(prefix + f for f in files)
-
-
-def _staged_minutes(root: str) -> list[int]:
-    import pyarrow.fs as pafs
-
-    fs, base = _filesystem(root)
-    infos = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-    out = []
-    for i in infos:
-        name = posixpath.basename(i.path)
-        if i.type == pafs.FileType.Directory and name.startswith(MINUTE_COLUMN + "="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def staged_bytes(root: str) -> int:
-    """Total size of the staged files."""
-    import pyarrow.fs as pafs
-
-    fs, base = _filesystem(root)
-    infos = fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
-    return sum(i.size or 0 for i in infos if i.type == pafs.FileType.File)
-
-
-@dataclass
-class _FilePartition(InputPartition):
-    path: str
-
-
-class _MinuteReplayReader(DataSourceStreamReader):
-    def __init__(self, root: str, schema: T.StructType):
-        self.root = root
-        self.schema = schema
-
-    def initialOffset(self) -> dict:
-        return {MINUTE_COLUMN: -1}
-
-    def latestOffset(self) -> dict:
-        released = _released_minute(self.root)
-        return {MINUTE_COLUMN: -1 if released is None else released}
 
-    def partitions(self, start: dict, end: dict):
-        lo, hi = start[MINUTE_COLUMN], end[MINUTE_COLUMN]
-        minutes = [m for m in _staged_minutes(self.root) if lo < m <= hi]
-        return [_FilePartition(f) for m in minutes for f in _minute_files(self.root, m)]
-
-    def read(self, partition: _FilePartition):
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-
-        fs, path = _filesystem(partition.path)
-        names = [f.name for f in self.schema.fields]
-        # Parquet may hold instants as INT96 or in any unit; Spark takes
-        # microsecond UTC instants for its TIMESTAMP type.
-        instant = pa.timestamp("us", tz="UTC")
-        times = {f.name for f in self.schema.fields if isinstance(f.dataType, T.TimestampType)}
-        with fs.open_input_file(path) as handle:
-            pf = pq.ParquetFile(handle)
-            for batch in pf.iter_batches(columns=names):
-                columns = [
-                    batch.column(n).cast(instant) if n in times else batch.column(n) for n in names
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    def commit(self, end: dict) -> None:
-        return None
-
-
-class MinuteReplaySource(DataSource):
-    """Streaming source over a folder staged by :func:`stage_by_minute`.
-
-    Options: ``path`` (the staged folder). The schema must be given with
-    ``readStream.schema(...)``.
-    """
-
-    @classmethod
-    def name(cls) -> str:
-        return SOURCE_NAME
-
-    def schema(self):
-        raise ValueError("give the replayed table's schema with readStream.schema(...)")
-
-    def streamReader(self, schema: T.StructType) -> DataSourceStreamReader:
-        return _MinuteReplayReader(self.options["path"], schema)
-
-
-def register(spark: SparkSession) -> None:
-    """Make ``format("minute_replay")`` available on this session.
-
-    The source's planning methods run in a Python process the JVM starts on
-    the driver, which does not see files added with ``addPyFile``; this
-    module is therefore pickled by value, so that process needs no import
-    of the package. It uses only PyArrow and the standard library.
-    """
-    import sys
-
-    from pyspark import cloudpickle
-
-    ship_package(spark)
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(MinuteReplaySource)
+MINUTE_COLUMN = "replay_minute"
 
 
 def minute_of(col: str) -> F.Column:
@@ -194,71 +33,10 @@ def stage_by_minute(df: DataFrame, arrival_col: str, staged_dir: str, *, dedupe:
     rows = df.distinct() if dedupe else df
     staged = rows.withColumn(MINUTE_COLUMN, minute_of(arrival_col)).hint("rebalance", MINUTE_COLUMN)
     staged.write.mode("overwrite").partitionBy(MINUTE_COLUMN).parquet(staged_dir)
-    return _staged_minutes(staged_dir)
-
-
-def replay_stream(spark: SparkSession, staged_dir: str, schema: T.StructType) -> DataFrame:
-    """A streaming DataFrame over a staged archive, one released minute per batch."""
-    register(spark)
-    return spark.readStream.format(SOURCE_NAME).schema(schema).option("path", staged_dir).load()
-
-
-def release(staged_dir: str, minute: int) -> None:
-    """Make every staged minute up to ``minute`` visible to the replay source."""
-    fs, base = _filesystem(staged_dir)
-    tmp = posixpath.join(base, f".{RELEASE_FILE}.tmp")
-    with fs.open_output_stream(tmp) as out:
-        out.write(str(int(minute)).encode("utf-8"))
-    fs.move(tmp, posixpath.join(base, RELEASE_FILE))
-
-
-def _committed_minute(query) -> int | None:
-    progress = query.lastProgress
-    if not progress:
-        return None
-    sources = progress["sources"] if isinstance(progress, dict) else progress.sources
-    if not sources:
-        return None
-    src = sources[0]
-    end = src["endOffset"] if isinstance(src, dict) else src.endOffset
-    if end is None:
-        return None
-    if isinstance(end, dict):
-        return int(end[MINUTE_COLUMN])
-    found = re.search(MINUTE_COLUMN + r"\W*(-?\d+)", str(end))
-    return int(found.group(1)) if found else None
-
-
-class MinuteReplay:
-    """Drives a started streaming query through staged minutes, one per micro-batch."""
-
-    def __init__(self, staged_dir: str, minutes: list[int]):
-        self.staged_dir = staged_dir
-        self.minutes = list(minutes)
+    staged_table = df.sparkSession.read.schema(f"{MINUTE_COLUMN} long").parquet(staged_dir)
+    return sorted(r[0] for r in staged_table.select(MINUTE_COLUMN).distinct().collect())
 
-    def run(self, query, *, until: int | None = None, timeout_s: float = 600.0) -> None:
-        """Release minutes (those below ``until`` when given) and process each one.
 
-        ``timeout_s`` bounds the wait for the query to pick up one released
-        minute once it reports no pending data; the time a minute takes to
-        process is not limited, so long replays of large minutes are fine.
-        """
-        for minute in self.minutes:
-            if until is not None and minute >= until:
-                break
-            committed = _committed_minute(query)
-            if committed is not None and committed >= minute:
-                continue
-            release(self.staged_dir, minute)
-            deadline = None
-            while True:
-                query.processAllAvailable()
-                committed = _committed_minute(query)
-                if committed is not None and committed >= minute:
-                    break
-                deadline = deadline or time.monotonic() + timeout_s
-                if time.monotonic() > deadline:
-                    raise TimeoutError(f"minute {minute} was released but not picked up in time")
-                time.sleep(0.01)
-        # One more pass lets a final state clean-up batch run.
-        query.processAllAvailable()
+def land_minute(spark: SparkSession, staged_dir: str, minute: int, schema: T.StructType, folder: str) -> None:
+    """Add the files of one staged minute to the folder that a stream reads."""
+    spark.read.schema(schema).parquet(f"{staged_dir}/{MINUTE_COLUMN}={minute}").write.mode("append").parquet(folder)

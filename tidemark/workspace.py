@@ -50,19 +50,14 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/tidemark/{unique_name(label)}"
 
 
-def remove_own_dir(path: str) -> None:
+def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created itself in this run.
 
     Only for scratch folders named by :func:`unique_name`; never for a path
     that came from an argument, a setting or the data.
     """
-    import pyarrow.fs as pafs
-
-    if "://" in path:
-        fs, base = pafs.FileSystem.from_uri(path)
-    else:
-        fs, base = pafs.LocalFileSystem(), path
-    fs.delete_dir(base)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 _SHIPPED: set[str] = set()
