@@ -13,8 +13,8 @@ them gathers a whole window into one array or one pandas frame:
 
 * :func:`fold_windows` folds pairwise in arrival order as a tree: first the
   records that arrived in the same millisecond, then those partials per
-  arrival second, then per window. Every level folds a bounded number of
-  items, so a hot series cannot build an unbounded array. This needs the
+  arrival second, then per window. The last
+  level holds an item for each second in which the window had arrivals. This needs the
   reduce function to be associative (as any incremental or parallel reduce
   must be); it need not be commutative, since order is kept at every level.
 * :func:`process_windows` hands the user's function each window's records as

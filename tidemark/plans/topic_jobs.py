@@ -8,7 +8,6 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from tidemark.schema import METRICS_TOPIC, SUM_COUNT_COLUMNS
 from tidemark.sources import topic_log
 from tidemark.sources.topic_log import one_copy
 from tidemark.sources.sinks import overwrite_quarantine, overwrite_window_totals, write_table
-from tidemark.workspace import fresh_dir
+from tidemark.workspace import fresh_dir, remove_own_dir
 
 
 def metrics_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,16 +106,16 @@ def backfill_window_sum_count(
     # Parse once; both outputs come from this narrow form, in which the
     # payload text is kept only for malformed records.
     parsed = records.parsed_records(topic, keep_raw=True)
-    narrow = parsed.select(
+    parsed_path = fresh_dir(spark, "backfill-parsed")
+    parsed.select(
         *records.PARSED_COLUMNS, "valid", F.when(~F.col("valid"), F.col("raw")).alias("raw")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bad = one_copy(narrow.where(~F.col("valid")).select("partition", "offset", "arrived", "raw"))
-        overwrite_quarantine(bad, f"{out_dir}/quarantine")
-        good = one_copy(narrow.where(F.col("valid")).select(*records.PARSED_COLUMNS))
-        overwrite_window_totals(window_sum_count(good), f"{out_dir}/window_totals")
-    finally:
-        narrow.unpersist()
+    ).write.parquet(parsed_path)
+    narrow = spark.read.parquet(parsed_path)
+    bad = one_copy(narrow.where(~F.col("valid")).select("partition", "offset", "arrived", "raw"))
+    overwrite_quarantine(bad, f"{out_dir}/quarantine")
+    good = one_copy(narrow.where(F.col("valid")).select(*records.PARSED_COLUMNS))
+    overwrite_window_totals(window_sum_count(good), f"{out_dir}/window_totals")
+    remove_own_dir(spark, parsed_path)
     written = spark.read.parquet(f"{out_dir}/window_totals")
     return written.select(*[F.col(c) for c in SUM_COUNT_COLUMNS])
 
