@@ -8,18 +8,20 @@ Each operator takes the user's function in the cheapest form Spark can run:
   logic that built-in functions cannot express.
 
 Windowed operators group by exact ``name`` (NULL names form one group) and a
-tumbling event-time window, as the built-in window aggregates do, and none of
-them gathers a whole window into one array or one pandas frame:
-
-* :func:`fold_windows` folds pairwise in arrival order as a tree: first the
-  records that arrived in the same millisecond, then those partials per
-  arrival second, then per window. The last
-  level holds an item for each second in which the window had arrivals. This needs the
-  reduce function to be associative (as any incremental or parallel reduce
-  must be); it need not be commutative, since order is kept at every level.
+tumbling event-time window, as the built-in window aggregates do:
+
+* :func:`fold_windows` folds pairwise in arrival order as a tree: records of
+  the same millisecond, then of the same second, minute, day and 1000 days.
+  A window that collects stragglers for years still has at most 1440 partials
+  in any array above the millisecond. This needs the reduce function to be
+  associative (as any parallel reduce must be); it need not be commutative,
+  since order is kept at every level.
+* :func:`reduce_windows` does the same on a stream with a Python function. It
+  keeps one folded record per series and open window.
 * :func:`process_windows` hands the user's function each window's records as
   an iterator of pandas batches in arrival order, so a function that streams
-  through them uses memory bounded by the batch size, not the window size.
+  through them uses memory bounded by the batch size. On a stream, the records
+  of a window are held in the state store until it closes.
 * :func:`aggregate_windows` keeps one accumulator per series and window. On a
   stream it lives in Spark's state store and is emitted and removed when the
   watermark passes the window's end; in batch, partial accumulators are built
@@ -143,10 +145,21 @@ def _windowed(df: DataFrame, size_ms: int, ts: str) -> DataFrame:
     )
 
 
-def _fold_sorted(items: Column, fn: Callable[[Column, Column], Column]) -> Column:
-    """Fold ``fn`` over the ``rec`` fields of an array sorted in arrival order."""
-    rest = F.slice(items, 2, F.size(items))
-    return F.aggregate(rest, items[0]["rec"], lambda acc, x: fn(acc, x["rec"]))
+MINUTE_MS = 60_000
+
+
+def _span(value: Column, size: int) -> Column:
+    """Number of the span of ``size`` units that holds ``value``."""
+    return F.floor(value / F.lit(size)).cast("bigint")
+
+
+def _fold_level(df: DataFrame, keys: list[str], order: list[str], fn: Callable[[Column, Column], Column]) -> DataFrame:
+    """Fold the ``rec`` structs of each group of ``keys`` in the order of the ``order`` columns."""
+    items = F.sort_array(F.collect_list(F.struct(*order, "rec")))
+    grouped = df.groupBy(*keys).agg(items.alias("_items"))
+    rest = F.slice("_items", 2, F.size("_items"))
+    folded = F.aggregate(rest, F.col("_items")[0]["rec"], lambda acc, x: fn(acc, x["rec"]))
+    return grouped.select(*keys, folded.alias("rec"))
 
 
 def fold_windows(
@@ -168,25 +181,26 @@ def fold_windows(
     """
     if rec is None:
         rec = F.struct(F.col("name"), F.col(ts), F.col("value").cast("bigint").alias("value"))
-    arrival_ms = F.unix_millis(F.col(order[0]))
     keys = ["name", "window_start", "window_end"]
+    ties = order[1:]
+    arrived = F.unix_millis(F.col(order[0]))
     rows = _windowed(df, size_ms, ts).select(
-        *keys, arrival_ms.alias("_ms"), *[F.col(c) for c in order[1:]], rec.alias("rec")
+        *keys, _span(arrived, MINUTE_MS).alias("_minute"), arrived.alias("_ms"), *ties, rec.alias("rec")
     )
-    # Level 1: records that arrived in the same millisecond, ordered by the tie-breakers.
-    tie = [F.col(c) for c in order[1:]]
-    ms = rows.groupBy(*keys, "_ms").agg(
-        F.sort_array(F.collect_list(F.struct(*tie, F.col("rec")))).alias("items")
-    )
-    ms = ms.select(*keys, "_ms", _fold_sorted(F.col("items"), fn).alias("rec"))
-    # Level 2: millisecond partials of the same arrival second.
-    sec = ms.groupBy(*keys, F.floor(F.col("_ms") / 1000).alias("_s")).agg(
-        F.sort_array(F.collect_list(F.struct("_ms", "rec"))).alias("items")
-    )
-    sec = sec.select(*keys, "_s", _fold_sorted(F.col("items"), fn).alias("rec"))
-    # Level 3: second partials of the window.
-    win = sec.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_s", "rec"))).alias("items"))
-    folded = win.select(*keys, _fold_sorted(F.col("items"), fn).alias("rec"))
+    # One shuffle brings the records of a window and arrival minute together;
+    # the levels up to the minute then group within that partitioning.
+    minute = [*keys, "_minute"]
+    rows = rows.repartition(*minute)
+    ms = _fold_level(rows, [*minute, "_ms"], ties, fn)
+    ms = ms.withColumn("_second", _span(F.col("_ms"), 1000))
+    seconds = _fold_level(ms, [*minute, "_second"], ["_ms"], fn)
+    minutes = _fold_level(seconds, minute, ["_second"], fn)
+    # At most one partial per minute of arrivals is shuffled to the window.
+    minutes = minutes.repartition(*keys).withColumn("_day", _span(F.col("_minute"), 1440))
+    days = _fold_level(minutes, [*keys, "_day"], ["_minute"], fn)
+    days = days.withColumn("_days", _span(F.col("_day"), 1000))
+    spans = _fold_level(days, [*keys, "_days"], ["_day"], fn)
+    folded = _fold_level(spans, keys, ["_days"], fn)
     fields = [f for f in folded.schema["rec"].dataType.fieldNames() if f not in keys]
     return folded.select(*keys, *[F.col("rec")[f].alias(f) for f in fields])
 
@@ -250,16 +264,18 @@ def process_windows(
     task then walks its sorted partition in Arrow batches and hands every
     window's run of rows to ``fn`` lazily, so a window larger than a batch
     arrives as several chunks and is never held in memory whole.
+
+    On a stream (with ``event_time`` and a watermark) the function runs once
+    for each window, when the watermark passes its end, over its on-time records.
     """
     import itertools
 
     ship_package(df.sparkSession)
     keys = ["name", "window_start", "window_end"]
-    prepared = (
-        _windowed(df, size_ms, ts)
-        .repartition(*keys)
-        .sortWithinPartitions(*keys, *order)
-    )
+    if df.isStreaming:
+        prepared = _closed_window_records(df, order, size_ms, ts)
+    else:
+        prepared = _windowed(df, size_ms, ts).repartition(*keys).sortWithinPartitions(*keys, *order)
     out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     out_names = out_schema.fieldNames()
 
@@ -284,6 +300,15 @@ def process_windows(
     return prepared.mapInPandas(run, out_schema)
 
 
+def _closed_window_records(df: DataFrame, order: list[str], size_ms: int, ts: str) -> DataFrame:
+    """The on-time records of each window that closes on a stream, together and in arrival order."""
+    others = [c for c in df.columns if c not in ("name", "event_time", *order)]
+    grouped, streamed = group_by_window(df, size_ms, ts)
+    held = grouped.agg(F.collect_list(F.struct(*order, *others)).alias("records"))
+    closed = window_result(held, streamed, size_ms, [F.col("records")])
+    return closed.select("name", "window_start", "window_end", F.inline(F.sort_array("records")))
+
+
 def window_sum_record(key: tuple, chunks: Iterator[pd.DataFrame]) -> Iterator[tuple]:
     """Whole-window function: one record with the key, timestamp 0 and the 64-bit sum."""
     total = 0
@@ -303,8 +328,8 @@ class Accumulator:
 
     ``state_schema`` is the accumulator's Spark schema and ``result_schema``
     the schema of what ``result`` returns; both are DDL strings. ``add``
-    receives a pandas DataFrame of records so that it can work a batch at a
-    time; ``merge`` combines two accumulators.
+    receives a pandas DataFrame of whole records (name, timestamp, value), so that
+    it can work a batch at a time; ``merge`` combines two accumulators.
     """
 
     state_schema: str = ""
@@ -406,30 +431,65 @@ def aggregate_windows(
     if not df.isStreaming:
         return _aggregate_batch(df, acc, size_ms, ts, out_schema, out_fields)
 
+    def add(current: tuple | None, batches: Iterator[pd.DataFrame]) -> tuple:
+        current = acc.create() if current is None else current
+        for batch in batches:
+            current = acc.merge(current, acc.add(acc.create(), batch[RECORD_FIELDS]))
+        return current
+
+    return _window_state(df, [], size_ms, acc.state_schema, out_schema, add, acc.result)
+
+
+def reduce_windows(
+    df: DataFrame, fn: Callable[[tuple, tuple], tuple], *, order: list[str] = POINT_ARRIVAL, size_ms: int = WINDOW_MS
+) -> DataFrame:
+    """Reduce each window of a watermarked stream pairwise in arrival order with ``fn(a, b)``.
+
+    ``a``, ``b`` and the result are ``(name, timestamp, value)`` tuples. The
+    state of an open window is its one folded record; a micro-batch's records
+    of a window are sorted by ``order`` in one task before they are folded into
+    it. Each window is emitted once, when the watermark passes its end.
+    """
+    ship_package(df.sparkSession)
+
+    def add(current: tuple | None, batches: Iterator[pd.DataFrame]) -> tuple:
+        arrived = pd.concat(list(batches)).sort_values(order)
+        for rec in arrived[RECORD_FIELDS].itertuples(index=False, name=None):
+            current = rec if current is None else fn(current, rec)
+        return current
+
+    state = "name string, timestamp long, value long"
+    out_schema = "name string, window_start long, window_end long, timestamp long, value long"
+    return _window_state(df, order, size_ms, state, out_schema, add, lambda folded: folded[1:])
+
+
+def _window_state(
+    df: DataFrame, extra: list[str], size_ms: int, state_schema: str, out_schema: str, add: Callable, result: Callable
+) -> DataFrame:
+    """Keep one state tuple per series and open window of a stream; emit it when the window closes.
+
+    ``add(state, batches)`` takes the state (None at first) and the records of
+    a micro-batch, with the ``extra`` columns, and returns the new state.
+    """
+    out_names = _field_names(out_schema)
+    # The window column carries the watermark, by which Spark drops late records.
     window = F.window("event_time", f"{size_ms} milliseconds")
-    keyed = df.select(
-        F.col("name"),
-        window.alias("window"),
-        F.unix_millis(window.start).alias("window_start"),
-        F.col("value"),
-    )
+    start = F.unix_millis(window.start).alias("window_start")
+    keyed = df.select(*RECORD_FIELDS, *extra, window.alias("window"), start)
 
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         name, start = key
         end = int(start) + size_ms
         if state.hasTimedOut:
-            current = state.get
+            closed = tuple(state.get)
             state.remove()
-            yield pd.DataFrame([(name, int(start), end, *acc.result(tuple(current)))], columns=["name", "window_start", "window_end", *out_fields])
+            yield pd.DataFrame([(name, int(start), end, *result(closed))], columns=out_names)
             return
-        current = tuple(state.get) if state.exists else acc.create()
-        for batch in batches:
-            current = acc.merge(current, acc.add(acc.create(), batch))
-        state.update(current)
+        state.update(add(tuple(state.get) if state.exists else None, batches))
         state.setTimeoutTimestamp(max(end - 1, state.getCurrentWatermarkMs()))
 
     return keyed.groupBy("name", "window_start").applyInPandasWithState(
-        update, out_schema, acc.state_schema, "append", GroupStateTimeout.EventTimeTimeout
+        update, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
@@ -447,7 +507,7 @@ def _aggregate_batch(df, acc, size_ms, ts, out_schema, out_fields) -> DataFrame:
     """
     state_fields = _field_names(acc.state_schema)
     partial_schema = f"name string, window_start long, {acc.state_schema}"
-    rows = df.select("name", window_start_ms(F.col(ts), size_ms).alias("window_start"), "value")
+    rows = df.select("name", window_start_ms(F.col(ts), size_ms).alias("window_start"), F.col(ts).alias("timestamp"), "value")
     partial_columns = ["name", "window_start", *state_fields]
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -458,7 +518,7 @@ def _aggregate_batch(df, acc, size_ms, ts, out_schema, out_fields) -> DataFrame:
                 current = open_accs.get(key)
                 if current is None:
                     current = acc.create()
-                open_accs[key] = acc.merge(current, acc.add(acc.create(), group))
+                open_accs[key] = acc.merge(current, acc.add(acc.create(), group[RECORD_FIELDS]))
             if len(open_accs) >= PARTIALS_PER_FLUSH:
                 yield pd.DataFrame([(*k, *v) for k, v in open_accs.items()], columns=partial_columns)
                 open_accs = {}

@@ -9,6 +9,10 @@ window.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +36,46 @@ def emit_by_value(rec: Column) -> Column:
     return F.array_repeat(rec, copies)
 
 
+def higher_sample(a: tuple, b: tuple) -> tuple:
+    """Reduce callback on (name, timestamp, value): the higher value, the earlier arrival on a tie."""
+    return b if b[2] > a[2] else a
+
+
+def open_high_low_close() -> custom.ColumnAccumulator:
+    """Accumulator of a window's first, highest, lowest and last value by event time.
+
+    Of several records at the first timestamp the lowest value opens; of
+    several at the last the highest closes.
+    """
+
+    def timed(rec: Column) -> Column:
+        return F.struct(rec["timestamp"].alias("timestamp"), rec["value"].alias("value"))
+
+    def value(rec: Column) -> Column:
+        return rec["value"]
+
+    return custom.ColumnAccumulator(
+        lift={"first": timed, "high": value, "low": value, "last": timed},
+        merge={"first": "min", "high": "max", "low": "min", "last": "max"},
+        result=lambda f: {
+            "open_value": f["first"]["value"],
+            "high_value": f["high"],
+            "low_value": f["low"],
+            "close_value": f["last"]["value"],
+        },
+    )
+
+
+def window_percentiles(key: tuple, chunks: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    """Whole-window callback: the 50th, 95th and 99th percentile, each a value that occurs."""
+    values = np.sort(np.concatenate([chunk["value"].to_numpy() for chunk in chunks]))
+    name, start, end = key
+    n = len(values)
+    for percentile in (50, 95, 99):
+        position = -(-percentile * n // 100)
+        yield (name, int(start), int(end), percentile, int(values[position - 1]), n)
+
+
 def udf_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record mapped one-to-one to its name."""
     return custom.map_records(metric_points(spark, tables_dir), record_name)
