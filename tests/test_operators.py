@@ -16,7 +16,6 @@ from tidemark.operators import custom, windows
 from tidemark.operators.lateness import late_impact, late_records, watermarks_by_minute
 from tidemark.schema import CONSUMER_OFFSET, METRIC_POINT, WINDOW_PARTIAL
 from tidemark.sources import offsets
-from tidemark.sources.sinks import overwrite_window_totals
 from tidemark.sources.totals import PartialTotalsTable
 from tidemark.workspace import fresh_dir
 
@@ -255,17 +254,6 @@ def test_upsert_rewrites_only_the_hours_it_touches(spark):
     assert os.listdir(os.path.join(path, "_staging")) == []
 
 
-def test_window_totals_overwrite_only_the_hours_written(spark):
-    path = fresh_dir(spark, "totals-hours")
-    schema = "name string, window_start long, window_end long, value_sum long, n long"
-    first = spark.createDataFrame([("a", 0, 5000, 1, 1), ("a", 3_600_000, 3_605_000, 2, 1)], schema)
-    overwrite_window_totals(first, path)
-    second = spark.createDataFrame([("a", 3_600_000, 3_605_000, 9, 3)], schema)
-    overwrite_window_totals(second, path)
-    got = {(r["window_start"], r["value_sum"]) for r in spark.read.parquet(path).collect()}
-    assert got == {(0, 1), (3_600_000, 9)}
-
-
 def test_lag_and_resume_honour_a_reset(spark):
     commits = spark.createDataFrame(
         [

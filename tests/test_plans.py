@@ -101,3 +101,29 @@ def test_latest_emission_and_merge_share_one_shuffle(spark, sf_small):
     tree = plan_text(windows.merge_partials(windows.latest_partials(partials))).split("\n\n")[0]
     assert "SortAggregate" not in tree
     assert tree.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("name", ["drop_late", "topic_drop_late"])
+def test_records_meet_the_minute_table_without_a_shuffle_on_minutes(spark, sf_small, name):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        plan = plan_text(getattr(ops_jobs, name)(spark, sf_small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+    assert "from_json" not in plan
+
+
+def test_resumed_records_are_not_shuffled_by_partition(spark, sf_small):
+    from tidemark.plans.tables import read_table
+    from tidemark.sources.offsets import resume_from_commits
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        commits = read_table(spark, sf_small, "consumer_offsets")
+        plan = plan_text(resume_from_commits(topic_jobs.metrics_topic(spark, sf_small), commits))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "GreaterThanOrEqual(offset" in plan

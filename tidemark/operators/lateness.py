@@ -9,8 +9,8 @@ record behind the watermark whose window is still open is not late.
 The stream itself cannot list what it dropped, so these functions recompute
 the same rule in batch. The only global step is over one row per arrival
 minute (a running maximum), which stays tiny however large the input is; the
-per-record work is a join against that per-minute table, which Spark can
-broadcast.
+per-record work is a join against that per-minute table, which is broadcast
+after its size is checked.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import join_to_small
 from tidemark.operators.windows import window_start_ms
 from tidemark.schema import DELAY_MS, WINDOW_MS
 
@@ -73,7 +74,7 @@ def with_lateness(
     start = window_start_ms(F.col(ts), size_ms)
     rows = df.withColumn("minute_start", arrival_minute(arrival)).withColumn("window_start", start)
     rows = rows.withColumn("window_end", F.col("window_start") + F.lit(size_ms).cast("bigint"))
-    joined = rows.join(marks, "minute_start")
+    joined = join_to_small(rows, marks, "minute_start")
     return joined.withColumn("late", F.col("window_end") <= F.col("watermark_ms")).drop("minute_start")
 
 
@@ -116,7 +117,7 @@ def _marked_cells(
         F.col("watermark_before").alias("watermark_ms"),
         F.max("watermark_after").over(everything).alias("final_watermark_ms"),
     )
-    joined = cells.drop("max_ts").join(marks, "minute_start")
+    joined = join_to_small(cells.drop("max_ts"), marks, "minute_start")
     end = F.col("window_start") + F.lit(size_ms).cast("bigint")
     return joined.withColumn("window_end", end).withColumn("late", F.col("window_end") <= F.col("watermark_ms"))
 

@@ -9,13 +9,15 @@ malformed for all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark.functions.payload import decode_utf8, fail_on_invalid, parse_payloads
 from tidemark.sources.topic_log import RECORD_ID, one_copy, spread_for_parsing
 
 METRIC_FIELDS = ["name", "timestamp", "value"]
+# Name under which a parse reports how many payloads it has left out.
+PAYLOAD_REPORT = "metric_payloads"
 PARSED_COLUMNS = RECORD_ID + ["arrived"] + METRIC_FIELDS
 
 
@@ -37,14 +39,28 @@ def parsed_records(topic_df: DataFrame, *, keep_raw: bool = False) -> DataFrame:
     return parsed
 
 
-def parse_metrics(topic_df: DataFrame, *, on_error: str = "drop") -> DataFrame:
+def checked_records(topic_df: DataFrame) -> DataFrame:
+    """Every record once, parsed, with ``valid`` and, for a malformed one, its payload text in ``raw``."""
+    parsed = parsed_records(topic_df, keep_raw=True)
+    raw = F.when(~F.col("valid"), F.col("raw")).alias("raw")
+    return one_copy(parsed.select(*PARSED_COLUMNS, raw, "valid"))
+
+
+def parse_metrics(topic_df: DataFrame, *, on_error: str = "drop", report: Observation | None = None) -> DataFrame:
     """Typed metric records, one per valid record.
 
     ``on_error`` says what happens to a malformed payload: ``"drop"`` leaves
-    it out (see :func:`quarantine` for the rows left out), ``"fail"`` stops
-    the job at the first one.
+    it out, ``"fail"`` stops the job at the first one. The rows left out are
+    counted in the same pass: the observed metrics ``PAYLOAD_REPORT`` have the
+    number of log rows and of malformed ones (copies count), for query listeners
+    and the progress of a stream. ``report`` takes them to the caller instead.
+    See :func:`quarantine` for the rows themselves.
     """
-    parsed = parsed_records(topic_df)
+    parsed = parsed_records(topic_df).observe(
+        report or PAYLOAD_REPORT,
+        F.count(F.lit(1)).alias("log_rows"),
+        F.count_if(~F.col("valid")).alias("malformed"),
+    )
     if on_error == "fail":
         message = F.concat(
             F.lit("malformed metric payload at partition "),

@@ -43,9 +43,12 @@ def topic_drop_late(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The topic streams take one broker-time minute per micro-batch; this is
     the same lateness rule applied in batch to the parsed topic, so the
-    dropped records can be listed, counted and replayed.
+    dropped records can be listed, counted and replayed. The parsed records
+    are written once, for the watermarks and for the records themselves.
     """
-    parsed = records.parse_metrics(metrics_topic(spark, tables_dir))
+    path = fresh_dir(spark, "late-parsed")
+    records.parse_metrics(metrics_topic(spark, tables_dir)).write.parquet(path)
+    parsed = spark.read.parquet(path)
     late = lateness.late_records(parsed, arrival="arrived")
     return late.select("partition", "offset", "name", "timestamp", "window_start", "arrived", "watermark_ms")
 

@@ -85,19 +85,14 @@ def publish_metrics_to_topic(
 ) -> DataFrame:
     """Encode every record as wire JSON and publish it, keyless, to the replay topic.
 
-    With ``bootstrap_servers`` the records go to Kafka; otherwise they are
-    appended to a topic archive under the shared folder, which is read back
-    and returned with ``seq`` for checking.
+    The records are written to a topic archive, which also keeps ``seq`` for
+    checking, and with ``bootstrap_servers`` sent to Kafka. Returns what was published.
     """
     pts = metric_points(spark, tables_dir)
     raw = encode_metric(F.col("name"), F.col("timestamp"), F.col("value"))
-    out = topic_rows(pts.select("seq", raw.alias("raw")), REPLAY_TOPIC, value=F.col("raw"))
-    out = out.select("seq", "topic", "key", "value")
-    if bootstrap_servers:
-        publish_batch(out, bootstrap_servers=bootstrap_servers)
-        return out
+    out = topic_rows(pts.select("seq", raw.alias("raw")), REPLAY_TOPIC, value=F.col("raw")).drop("raw")
     path = out_dir or fresh_dir(spark, "publish-metrics")
-    publish_batch(out, path=path)
+    publish_batch(out, path, bootstrap_servers=bootstrap_servers)
     return spark.read.parquet(path).select("seq", "topic", "key", "value")
 
 

@@ -13,13 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.payload import encode_columns
 from tidemark.operators import records, windows
-from tidemark.operators.custom import aggregate_windows, sum_count_columns
+from tidemark.operators.custom import aggregate_windows, process_windows, reduce_windows, sum_count_columns
 from tidemark.operators.windows import TOPIC_ARRIVAL
+from tidemark.plans.callback_jobs import higher_sample, open_high_low_close, window_percentiles
 from tidemark.plans.tables import read_table
-from tidemark.schema import METRICS_TOPIC, RESULTS_TOPIC, SUM_COUNT_COLUMNS
+from tidemark.schema import METRICS_TOPIC, RESULTS_TOPIC, SUM_COUNT_COLUMNS, WINDOW_KEY
 from tidemark.sources import offsets, topic_log
-from tidemark.sources.sinks import topic_rows
+from tidemark.sources.sinks import publish_batch, topic_rows
 from tidemark.streaming.jobs import (
     points_minute_stream,
     run_topic_stream,
@@ -40,18 +42,18 @@ CONCAT_COLUMNS = ["name", "window_start", "window_end", "names", "timestamp", "v
 
 def stream_parse_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the topic as a stream: parse every payload and append valid records."""
-    return run_topic_ingest(spark, tables_dir, "stream-parse")
+    return run_topic_ingest(spark, tables_dir, "stream-parse")[0]
 
 
 def stream_parse_metrics_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ingest stream stopped halfway through the topic and restarted on its checkpoint."""
     split = midpoint_broker_time(spark, tables_dir)
-    return run_topic_ingest(spark, tables_dir, "stream-parse-restart", split_at=split)
+    return run_topic_ingest(spark, tables_dir, "stream-parse-restart", split_at=split)[0]
 
 
 def stream_project_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the series name of every valid record."""
-    return run_topic_stream(spark, tables_dir, records.project_name, ["partition", "offset", "name"], "stream-names")
+    return run_topic_stream(spark, tables_dir, records.project_name, "stream-names")
 
 
 def stream_filter_value_gt7(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def stream_filter_value_gt7(spark: SparkSession, tables_dir: str) -> DataFrame:
     def keep(stream: DataFrame) -> DataFrame:
         return records.filter_value_above(stream, 7)
 
-    return run_topic_stream(spark, tables_dir, keep, ["partition", "offset", "raw"], "stream-gt7")
+    return run_topic_stream(spark, tables_dir, keep, "stream-gt7")
 
 
 def stream_filter_value_gt5(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,17 +69,17 @@ def stream_filter_value_gt5(spark: SparkSession, tables_dir: str) -> DataFrame:
     def keep(stream: DataFrame) -> DataFrame:
         return records.filter_value_above(stream, 5)
 
-    return run_topic_stream(spark, tables_dir, keep, ["partition", "offset", "raw"], "stream-gt5")
+    return run_topic_stream(spark, tables_dir, keep, "stream-gt5")
 
 
 def stream_wrap_in_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream each valid record wrapped in a one-element list."""
-    return run_topic_stream(spark, tables_dir, records.wrap_in_list, ["partition", "offset", "items"], "stream-wrap")
+    return run_topic_stream(spark, tables_dir, records.wrap_in_list, "stream-wrap")
 
 
 def stream_dump_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consume the topic as a stream and list every record as the console consumer does."""
-    return run_topic_stream(spark, tables_dir, topic_log.dump_topic, ["partition", "offset", "line"], "stream-dump")
+    return run_topic_stream(spark, tables_dir, topic_log.dump_topic, "stream-dump")
 
 
 def topic_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +89,7 @@ def topic_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     def resume(stream: DataFrame) -> DataFrame:
         return offsets.resume_from_commits(stream, commits, METRICS_TOPIC)
 
-    return run_topic_stream(spark, tables_dir, resume, ["group_id", "partition", "offset", "value"], "topic-resume")
+    return run_topic_stream(spark, tables_dir, resume, "topic-resume", key=["group_id", "partition", "offset"])
 
 
 # -- windowed topic streams --------------------------------------------------
@@ -145,18 +147,24 @@ def stream_window_sum_count_restart(spark: SparkSession, tables_dir: str) -> Dat
     return run_windowed(replay, _sum_count, SUM_COUNT_COLUMNS, restart_at=restart_at)
 
 
-def publish_window_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish every closed window's sum and count to the results topic, keyed by name."""
+def publish_window_results(
+    spark: SparkSession, tables_dir: str, *, bootstrap_servers: str | None = None
+) -> DataFrame:
+    """Publish every closed window's sum and count to the results topic, keyed by name.
 
-    def publish(stream: DataFrame) -> DataFrame:
-        results = _sum_count(stream)
-        value = F.to_json(F.struct(*[F.col(c) for c in SUM_COUNT_COLUMNS]))
-        rows = topic_rows(results, RESULTS_TOPIC, key=F.col("name"), value=value)
+    The topic archive also keeps ``name`` and ``window_start`` for checking;
+    with ``bootstrap_servers`` the records go to Kafka too.
+    """
+    replay = topic_minute_stream(spark, tables_dir, "publish-windows")
+
+    def results(stream: DataFrame) -> DataFrame:
+        rows = topic_rows(_sum_count(stream), RESULTS_TOPIC, key=F.col("name"), value=encode_columns(SUM_COUNT_COLUMNS))
         return rows.select("name", "window_start", "topic", "key", "value")
 
-    replay = topic_minute_stream(spark, tables_dir, "publish-windows")
-    published = run_windowed(replay, publish, ["name", "window_start", "topic", "key", "value"], echo=False)
-    return published.select("name", "window_start", "key", "value")
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_batch(batch, replay.paths.sink, batch_id=batch_id, bootstrap_servers=bootstrap_servers)
+
+    return run_windowed(replay, results, ["name", "window_start", "key", "value"], echo=False, writer_fn=publish)
 
 
 # -- typed metric record streams ---------------------------------------------
@@ -180,6 +188,34 @@ def udaf_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_windowed(replay, job, SUM_COUNT_COLUMNS)
 
 
+def stream_udaf_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series and closed window: the highest sample and when it occurred, by a user's reduce function."""
+    replay = points_minute_stream(spark, tables_dir, "udaf-reduce")
+    def job(stream: DataFrame) -> DataFrame:
+        return reduce_windows(watermarked_points(stream), higher_sample)
+
+    return run_windowed(replay, job, REDUCE_COLUMNS)
+
+
+def stream_udaf_open_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series and closed window: opening, highest, lowest and closing value, by a user's accumulator."""
+    replay = points_minute_stream(spark, tables_dir, "udaf-open-close")
+    def job(stream: DataFrame) -> DataFrame:
+        return aggregate_windows(watermarked_points(stream), open_high_low_close())
+
+    return run_windowed(replay, job, [*WINDOW_KEY, "open_value", "high_value", "low_value", "close_value"])
+
+
+def stream_udtf_process_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series and closed window: three percentiles, by a user's whole-window function."""
+    replay = points_minute_stream(spark, tables_dir, "udtf-process-window")
+    schema = "name string, window_start long, window_end long, percentile int, value int, n long"
+    def job(stream: DataFrame) -> DataFrame:
+        return process_windows(watermarked_points(stream), window_percentiles, schema)
+
+    return run_windowed(replay, job, [*WINDOW_KEY, "percentile", "value", "n"])
+
+
 # DuckDB SQL stating what the resume job returns: every record at or after
 # each group's current commit, per partition.
 RECORDS_FROM_COMMITS_SQL = """

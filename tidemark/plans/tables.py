@@ -24,6 +24,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """Pattern for the files of table ``name`` alone; a file stream reads a single file only by a pattern."""
+    return f"{tables_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Batch read of one table with its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))

@@ -8,7 +8,7 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import records
@@ -16,8 +16,8 @@ from tidemark.operators.windows import window_sum_count
 from tidemark.plans.tables import table_path
 from tidemark.schema import METRICS_TOPIC, SUM_COUNT_COLUMNS
 from tidemark.sources import topic_log
-from tidemark.sources.topic_log import one_copy
-from tidemark.sources.sinks import overwrite_quarantine, overwrite_window_totals, write_table
+from tidemark.sources.sinks import write_table
+from tidemark.sources.topic_log import RECORD_ID
 from tidemark.workspace import fresh_dir, remove_own_dir
 
 
@@ -41,9 +41,9 @@ def dump_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_log.dump_topic(metrics_topic(spark, tables_dir))
 
 
-def parse_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed metric records parsed from every valid payload."""
-    return records.parse_metrics(metrics_topic(spark, tables_dir))
+def parse_metrics(spark: SparkSession, tables_dir: str, report: Observation | None = None) -> DataFrame:
+    """Typed metric records parsed from every valid payload; ``report`` counts the malformed ones."""
+    return records.parse_metrics(metrics_topic(spark, tables_dir), report=report)
 
 
 def parse_metrics_failfast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,29 +95,20 @@ def backfill_window_sum_count(
     """Recompute window totals for the whole archive in batch and write them.
 
     Malformed payloads go to a quarantine table; valid records are windowed
-    and summed, with nothing late, and the window totals table is
-    overwritten for the hours of windows read (dynamic partition overwrite),
-    leaving other hours in place. The quarantine is replaced the same way per
-    arrival hour, so running the backfill again leaves no copies. Returns the
-    totals written.
+    and summed, with nothing late. The archive is the range read, so both
+    tables are replaced whole: a window or a malformed payload that a corrected
+    archive no longer has is gone after the next run. Keep one ``out_dir`` for
+    each archive. Returns the totals written.
     """
     out_dir = out_dir or fresh_dir(spark, "backfill")
-    topic = metrics_topic(spark, tables_dir)
-    # Parse once; both outputs come from this narrow form, in which the
-    # payload text is kept only for malformed records.
-    parsed = records.parsed_records(topic, keep_raw=True)
+    # Parse once; both outputs come from this narrow form.
     parsed_path = fresh_dir(spark, "backfill-parsed")
-    parsed.select(
-        *records.PARSED_COLUMNS, "valid", F.when(~F.col("valid"), F.col("raw")).alias("raw")
-    ).write.parquet(parsed_path)
-    narrow = spark.read.parquet(parsed_path)
-    bad = one_copy(narrow.where(~F.col("valid")).select("partition", "offset", "arrived", "raw"))
-    overwrite_quarantine(bad, f"{out_dir}/quarantine")
-    good = one_copy(narrow.where(F.col("valid")).select(*records.PARSED_COLUMNS))
-    overwrite_window_totals(window_sum_count(good), f"{out_dir}/window_totals")
+    records.checked_records(metrics_topic(spark, tables_dir)).write.parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    write_table(parsed.where(~F.col("valid")).select(*RECORD_ID, "arrived", "raw"), f"{out_dir}/quarantine")
+    write_table(window_sum_count(parsed.where("valid")), f"{out_dir}/window_totals")
     remove_own_dir(spark, parsed_path)
-    written = spark.read.parquet(f"{out_dir}/window_totals")
-    return written.select(*[F.col(c) for c in SUM_COUNT_COLUMNS])
+    return spark.read.parquet(f"{out_dir}/window_totals").select(*SUM_COUNT_COLUMNS)
 
 
 # DuckDB SQL stating what the topic source returns: each record of the

@@ -5,18 +5,22 @@ partition is its latest (largest ``committed_at``; on a tie the larger
 offset). A commit that moved backwards (a reset) is honoured when it is the
 latest. The commit tables are small (groups x partitions), while the topic log
 is large; jobs aggregate the log to one row per partition before joining, or
-join the small commits table to it, which Spark can broadcast.
+join the small commits table to it, broadcast after its size is checked.
 """
 
 from __future__ import annotations
 
 import json
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import join_to_small
 from tidemark.operators.windows import arrival_key
 from tidemark.schema import METRICS_TOPIC
+from tidemark.sources.topic_log import one_copy
 
 
 def current_commits(commits: DataFrame, topic: str = METRICS_TOPIC) -> DataFrame:
@@ -57,11 +61,15 @@ def resume_from_commits(topic_df: DataFrame, commits: DataFrame, topic: str = ME
 
     For every (group, partition) with a current commit ``c``, the records of
     that partition with ``offset >= c``; partitions a group never committed
-    start at the end and give nothing. Works on a batch or a streaming topic
-    (a stream-static join), so a stream continues from its checkpoint.
+    start at the end and give nothing. The scan skips what lies before the
+    lowest commit of each partition. Copies in an archive are kept once.
     """
     current = current_commits(commits, topic).select("group_id", "partition", "committed_offset")
-    joined = topic_df.join(current, "partition")
+    # One row per partition of the topic.
+    lowest = current.groupBy("partition").agg(F.min("committed_offset")).collect()
+    wanted = [(F.col("partition") == p) & (F.col("offset") >= o) for p, o in lowest]
+    needed = topic_df.where(reduce(or_, wanted, F.lit(False))).select("partition", "offset", "value")
+    joined = join_to_small(one_copy(needed), current, "partition")
     return joined.where(F.col("offset") >= F.col("committed_offset")).select(
         "group_id", "partition", "offset", "value"
     )

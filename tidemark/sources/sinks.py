@@ -1,27 +1,24 @@
 """Sinks: tables, the print sink and topic sinks.
 
-* Tables are Parquet folders. The window totals table is partitioned by the
-  hour of ``window_start`` and overwritten per hour (dynamic partition
-  overwrite), so a backfill replaces exactly the hours it recomputed.
+* Tables are Parquet folders.
 * The print sink writes each element to standard output on the executor that
   holds it, as stream processors print on their workers; nothing is collected
   to the driver.
-* A topic sink publishes rows with ``key``, ``value`` and ``topic`` columns,
-  either to Kafka or, for an archive, as Parquet files with the topic-record
-  columns.
+* The topic sink publishes rows with ``key``, ``value`` and ``topic`` columns to
+  a topic archive, which has all columns of a topic log, and from there to Kafka
+  if brokers are given.
 """
 
 from __future__ import annotations
 
 import sys
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.workspace import ship_package
 
 
-
 def write_table(df: DataFrame, path: str, *, mode: str = "overwrite") -> None:
     """Write a batch DataFrame as a Parquet table."""
     df.write.mode(mode).parquet(path)
@@ -32,36 +29,6 @@ def window_hour(window_start: str = "window_start"):
     return F.floor(F.col(window_start) / F.lit(3_600_000)).cast("bigint")
 
 
-def overwrite_hours(df: DataFrame, path: str, hour: Column, column: str) -> None:
-    """Replace the hour partitions present in ``df`` under ``path``, keep the rest.
-
-    ``hour`` is added as the partition ``column``. Rows are rebalanced by
-    hour before the write: each hour is written by few tasks, so the table
-    does not fill with small files, and adaptive execution splits an hour
-    that holds much of the data over several tasks. Writing the same rows
-    again replaces them, so a re-run job leaves no copies.
-    """
-    (
-        df.withColumn(column, hour)
-        .hint("rebalance", column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
-
-
-def overwrite_window_totals(totals: DataFrame, path: str) -> None:
-    """Replace the window totals of the hours (of ``window_start``) present in ``totals``."""
-    overwrite_hours(totals, path, window_hour(), "window_hour")
-
-
-def overwrite_quarantine(bad: DataFrame, path: str) -> None:
-    """Replace the quarantined records of the arrival hours present in ``bad``."""
-    arrival_hour = F.floor(F.unix_millis(F.col("arrived")) / F.lit(3_600_000)).cast("bigint")
-    overwrite_hours(bad, path, arrival_hour, "arrival_hour")
-
-
 def print_rows(rows) -> None:
     """Print each row's first column on its own line to standard output."""
     out = sys.stdout
@@ -76,15 +43,6 @@ def print_sink(df: DataFrame, column: str) -> None:
     df.select(F.col(column).cast("string")).foreachPartition(print_rows)
 
 
-def print_batches(column: str):
-    """A ``foreachBatch`` function printing ``column`` of every micro-batch."""
-
-    def _print(batch: DataFrame, _batch_id: int) -> None:
-        print_sink(batch, column)
-
-    return _print
-
-
 def topic_rows(df: DataFrame, topic: str, key=None, value=None) -> DataFrame:
     """Rows ready for a topic sink: ``topic``, ``key`` and ``value`` as bytes."""
     key_col = F.lit(None).cast("binary") if key is None else key.cast("binary")
@@ -96,17 +54,35 @@ def topic_rows(df: DataFrame, topic: str, key=None, value=None) -> DataFrame:
     )
 
 
-def publish_batch(df: DataFrame, *, bootstrap_servers: str | None = None, path: str | None = None) -> None:
-    """Publish rows with ``topic``, ``key`` and ``value`` to Kafka or to a topic archive."""
+# Partitions of a topic archive that the topic sink writes.
+TOPIC_PARTITIONS = 8
+
+
+def publish_batch(df: DataFrame, path: str, *, batch_id: int = 0, bootstrap_servers: str | None = None) -> None:
+    """Publish rows with ``topic``, ``key`` and ``value`` to the topic archive at ``path``.
+
+    Publishing a batch id again replaces that batch, so a repeated micro-batch
+    leaves no copies. Records with equal keys share a partition; offsets are
+    unique and rise with the batch id, with gaps. Other columns of ``df`` are
+    kept in the archive. With ``bootstrap_servers`` the archived batch is then
+    sent to Kafka, which can receive a batch twice if it is repeated.
+    """
+    spark = df.sparkSession
+    first = 0
+    if batch_id > 0:
+        earlier = spark.read.schema("offset long, batch long").parquet(path).where(F.col("batch") < batch_id)
+        last = earlier.agg(F.max("offset")).first()[0]
+        first = 0 if last is None else last + 1
+    spread = F.when(F.col("key").isNull(), F.spark_partition_id()).otherwise(F.hash("key"))
+    target = f"{path}/batch={batch_id}"
+    df.select(
+        "*",
+        F.pmod(spread, F.lit(TOPIC_PARTITIONS)).cast("int").alias("partition"),
+        (F.lit(first).cast("bigint") + F.monotonically_increasing_id()).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    ).write.mode("overwrite").parquet(target)
     if bootstrap_servers:
         # Without a "topic" option the Kafka sink routes each row by its topic column.
-        (
-            df.select("key", "value", "topic")
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .save()
-        )
-        return
-    if not path:
-        raise ValueError("give either bootstrap_servers or path")
-    df.write.mode("append").parquet(path)
+        records = spark.read.schema("key binary, value binary, topic string").parquet(target)
+        records.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()

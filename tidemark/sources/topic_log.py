@@ -40,7 +40,7 @@ def read_topic_stream(
     bootstrap_servers: str | None = None,
     topic: str = METRICS_TOPIC,
     starting_offsets: str = "latest",
-    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streaming read of a topic, from Kafka or from a folder of topic-log files.
 
@@ -58,8 +58,8 @@ def read_topic_stream(
     if not path:
         raise ValueError("give either bootstrap_servers or path")
     reader = spark.readStream.schema(TOPIC_RECORD)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path).where(F.col("topic") == topic)
 
 
@@ -73,11 +73,6 @@ def kafka_source_options(bootstrap_servers: str, topic: str, starting_offsets: s
     }
 
 
-def kafka_sink_options(bootstrap_servers: str, topic: str) -> dict:
-    """Options of Spark's Kafka sink that publish to one topic."""
-    return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
-
-
 def spread_for_parsing(df: DataFrame) -> DataFrame:
     """Spread a batch scan over all cores before CPU-heavy per-row work.
 

@@ -2,8 +2,8 @@
 
 Each job is written once as a function of a streaming DataFrame, so it runs
 unchanged on a live Kafka topic. The ``run_*`` functions here replay an
-archived table through it: stateless jobs read files landing in a folder
-(micro-batch boundaries do not change their output); windowed jobs replay one
+archived table through it: stateless jobs read the files of the archive in
+micro-batches of bounded size (their boundaries do not change the output); windowed jobs replay one
 arrival minute per micro-batch (see :mod:`tidemark.streaming.replay`), since
 their output depends on when the watermark advances.
 
@@ -19,16 +19,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.payload import encode_columns
 from tidemark.operators import records, windows
-from tidemark.plans.tables import read_table
-from tidemark.schema import METRICS_TOPIC
+from tidemark.plans.tables import read_table, stream_path
+from tidemark.schema import METRICS_TOPIC, TOPIC_RECORD
 from tidemark.sources.sinks import print_sink
-from tidemark.sources.topic_log import read_topic_stream
+from tidemark.sources.topic_log import RECORD_ID, read_topic_stream
 from tidemark.streaming.replay import land_minute, stage_by_minute
 from tidemark.workspace import fresh_dir
 
@@ -75,10 +77,6 @@ class StreamPaths:
     def sink(self) -> str:
         return f"{self.root}/sink"
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
-
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "StreamPaths":
         return cls(fresh_dir(spark, label))
@@ -103,24 +101,27 @@ def batch_writer(sink: str, echo: list[str] | None = None):
     return _write
 
 
-def ingest_writer(sink: str, quarantine: str):
-    """``foreachBatch`` function of the topic ingest: valid records and quarantine.
+def topic_batch_writer(transform: StreamTransform, table: str, key: list[str], partition_by: list[str]):
+    """``foreachBatch`` function: apply a record job to a micro-batch of topic records, each once.
 
-    Each micro-batch of topic records is parsed once; valid records go to
-    ``sink`` and malformed ones, with partition, offset, arrival time and
-    payload text, to ``quarantine``. Both are written per batch id with
-    overwrite, so a re-run batch replaces its own output.
+    A source can deliver a record again, for example when a log segment is
+    landed twice. The job itself keeps one copy within the micro-batch; records
+    that earlier micro-batches have written are found by ``key``, reading only
+    the offset ranges of this micro-batch. No watermark is involved, so valid
+    records that arrive out of order stay.
     """
 
     def _write(batch: DataFrame, batch_id: int) -> None:
-        parsed = records.parsed_records(batch, keep_raw=True).persist()
-        try:
-            valid = parsed.where("valid").select(*records.PARSED_COLUMNS)
-            valid.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
-            bad = parsed.where(~F.col("valid")).select("partition", "offset", "arrived", "raw")
-            bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        finally:
-            parsed.unpersist()
+        rows = transform(batch)
+        if batch_id > 0:
+            spark = batch.sparkSession
+            # One row per partition of the topic.
+            spans = batch.groupBy("partition").agg(F.min("offset"), F.max("offset")).collect()
+            inside = [(F.col("partition") == p) & F.col("offset").between(lo, hi) for p, lo, hi in spans]
+            fields = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in key)
+            written = spark.read.schema(f"{fields}, batch long").parquet(table).where(F.col("batch") < batch_id)
+            rows = rows.join(written.where(reduce(or_, inside, F.lit(False))).select(*key), key, "left_anti")
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{table}/batch={batch_id}")
 
     return _write
 
@@ -157,59 +158,76 @@ def read_sink(spark: SparkSession, paths: StreamPaths, columns: list[str]) -> Da
 # ---------------------------------------------------------------------------
 
 
-def stage_topic_files(spark: SparkSession, tables_dir: str, folder: str, condition=None) -> None:
-    """Land (part of) the archived topic log, one copy per record, in ``folder``."""
-    log = read_table(spark, tables_dir, "topic_records").where(F.col("topic") == METRICS_TOPIC)
-    if condition is not None:
-        log = log.where(condition)
-    log.distinct().write.mode("append").parquet(folder)
+# Input bytes of one micro-batch of a topic stream.
+MAX_BATCH_BYTES = 16 * 2**30
+
+
+def run_topic_files(
+    spark: SparkSession,
+    folder: str,
+    transform: StreamTransform,
+    paths: StreamPaths,
+    *,
+    key: list[str] = RECORD_ID,
+    partition_by: list[str] = [],
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+) -> DataFrame:
+    """Run a record job over the topic files in ``folder`` that its checkpoint has not seen.
+
+    Returns the whole output table, in which each ``key`` is there once.
+    """
+    stream = read_topic_stream(spark, path=folder, topic=METRICS_TOPIC, max_bytes_per_trigger=max_batch_bytes)
+    writer = topic_batch_writer(transform, paths.sink, key, partition_by)
+    start(stream, paths, available_now=True, writer_fn=writer).awaitTermination()
+    schema = transform(spark.createDataFrame([], TOPIC_RECORD)).schema
+    return spark.read.schema(schema).parquet(paths.sink).select(*schema.names)
 
 
 def run_topic_stream(
     spark: SparkSession,
     tables_dir: str,
     transform: StreamTransform,
-    columns: list[str],
     label: str,
     *,
     split_at=None,
+    **options,
 ) -> DataFrame:
-    """Run a stateless topic job over the archive as a stream; return its output table.
+    """Run a record job over the archived topic as a stream; return its output table.
 
     With ``split_at`` (a broker time) the job runs twice on one checkpoint and
     sink: first over the records before it, then, restarted, over the rest.
     """
     paths = StreamPaths.fresh(spark, label)
-    arrivals = [None] if split_at is None else [F.col("timestamp") < split_at, F.col("timestamp") >= split_at]
-    for condition in arrivals:
-        stage_topic_files(spark, tables_dir, paths.source, condition)
-        stream = read_topic_stream(spark, path=paths.source, topic=METRICS_TOPIC)
-        query = start(transform(stream), paths, available_now=True)
-        query.awaitTermination()
-    return read_sink(spark, paths, columns)
+    if split_at is None:
+        return run_topic_files(spark, stream_path(tables_dir, "topic_records"), transform, paths, **options)
+    log = read_table(spark, tables_dir, "topic_records").where(F.col("topic") == METRICS_TOPIC)
+    for arrived in (F.col("timestamp") < split_at, F.col("timestamp") >= split_at):
+        log.where(arrived).write.mode("append").parquet(paths.source)
+        written = run_topic_files(spark, paths.source, transform, paths, **options)
+    return written
 
 
-def run_topic_ingest(spark: SparkSession, tables_dir: str, label: str, *, split_at=None) -> DataFrame:
-    """Ingest the topic as a stream into a records table and a quarantine table.
+def run_topic_ingest(
+    spark: SparkSession, tables_dir: str, label: str, *, split_at=None
+) -> tuple[DataFrame, DataFrame]:
+    """Ingest the topic as a stream; return the table of valid records and the quarantine.
 
-    Returns the records table; the quarantine sits beside it under the same
-    run folder. With ``split_at`` the stream is stopped after the records
-    before it and restarted on its checkpoint for the rest.
+    Both are partitions of one table, so each micro-batch is parsed once and
+    written at once.
     """
-    paths = StreamPaths.fresh(spark, label)
-    arrivals = [None] if split_at is None else [F.col("timestamp") < split_at, F.col("timestamp") >= split_at]
-    for condition in arrivals:
-        stage_topic_files(spark, tables_dir, paths.source, condition)
-        stream = read_topic_stream(spark, path=paths.source, topic=METRICS_TOPIC)
-        query = start(stream, paths, available_now=True, writer_fn=ingest_writer(paths.sink, paths.quarantine))
-        query.awaitTermination()
-    return read_sink(spark, paths, records.PARSED_COLUMNS)
+    checked = run_topic_stream(
+        spark, tables_dir, records.checked_records, label, split_at=split_at, partition_by=["valid"]
+    )
+    valid = checked.where("valid").select(*records.PARSED_COLUMNS)
+    return valid, checked.where(~F.col("valid")).select(*RECORD_ID, "arrived", "raw")
 
 
 def midpoint_broker_time(spark: SparkSession, tables_dir: str):
-    """The instant halfway between the earliest and latest broker time of the topic."""
+    """The instant halfway between the earliest and latest broker time of the topic; None if it is empty."""
     log = read_table(spark, tables_dir, "topic_records").where(F.col("topic") == METRICS_TOPIC)
     lo_hi = log.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first()
+    if lo_hi[0] is None:
+        return None
     return F.timestamp_micros(F.lit((int(lo_hi[0]) + int(lo_hi[1])) // 2))
 
 
@@ -250,6 +268,7 @@ class MinuteStream:
         transform: StreamTransform,
         *,
         echo: list[str] | None = None,
+        writer_fn=None,
         since: int | None = None,
         until: int | None = None,
     ) -> None:
@@ -264,7 +283,8 @@ class MinuteStream:
                 if (since is None or minute >= since) and (until is None or minute < until):
                     land_minute(self.spark, self.paths.staged, minute, self.schema, self.paths.source)
                     stream = self.spark.readStream.schema(self.schema).parquet(self.paths.source)
-                    start(transform(stream), self.paths, echo=echo, available_now=True).awaitTermination()
+                    query = start(transform(stream), self.paths, echo=echo, available_now=True, writer_fn=writer_fn)
+                    query.awaitTermination()
 
 
 def topic_minute_stream(spark: SparkSession, tables_dir: str, label: str) -> MinuteStream:
@@ -285,18 +305,21 @@ def run_windowed(
     *,
     restart_at: int | None = None,
     echo: bool = True,
+    writer_fn=None,
 ) -> DataFrame:
     """Replay every minute through a windowed job and return its output table.
 
+    ``writer_fn`` replaces the function that writes each micro-batch to the sink.
+
     With ``restart_at`` (an epoch minute) the job stops before that minute and
     is restarted on the same checkpoint and sink for the rest.
     """
     shown = columns if echo else None
     if restart_at is None:
-        replay.run(transform, echo=shown)
+        replay.run(transform, echo=shown, writer_fn=writer_fn)
     else:
-        replay.run(transform, echo=shown, until=restart_at)
-        replay.run(transform, echo=shown, since=restart_at)
+        replay.run(transform, echo=shown, writer_fn=writer_fn, until=restart_at)
+        replay.run(transform, echo=shown, writer_fn=writer_fn, since=restart_at)
     if not replay.minutes:
         empty = replay.spark.createDataFrame([], replay.schema)
         return transform(empty).select(*columns)
