@@ -171,3 +171,13 @@ def test_spellings_share_the_most_frequent_name(spark):
         "café": (1, "café", 2), "café": (1, "café", 2),
         "a b": (1, "a b", 1), "ab": (1, "ab", 1), "": (1, "　", 3), "　": (2, "　", 3), None: (1, None, 1),
     }
+
+
+def test_closed_windows_are_published_once(spark):
+    folder = fresh_dir(spark, "made-up-tables")
+    minutes = [[_payload("a", 1000, 1), _payload("b", 2000, 2)], [_payload("a", 20_000, 4)], [_payload("z", 60_000, 0)]]
+    for i, payloads in enumerate(minutes):
+        _log(spark, payloads, first=60 * i).write.mode("append").parquet(f"{folder}/topic_records.parquet")
+    published = stream_jobs.publish_window_results(spark, folder)
+    got = sorted((r["name"], r["window_start"], bytes(r["key"])) for r in published.collect())
+    assert got == [("a", 0, b"a"), ("a", 20_000, b"a"), ("b", 0, b"b")]
