@@ -36,7 +36,12 @@ from tidemark.workspace import fresh_dir
 
 StreamTransform = Callable[[DataFrame], DataFrame]
 
-NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+# With one stateful operator, the watermark before a batch both marks its late records and
+# closes windows. With several allowed, late records are told by the watermark of the batch before.
+ONE_STATEFUL_OPERATOR = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+}
 
 
 @contextmanager
@@ -272,19 +277,34 @@ class MinuteStream:
         since: int | None = None,
         until: int | None = None,
     ) -> None:
-        """Run the job on this checkpoint once for each minute in [since, until).
+        """Run the job on this checkpoint over the minutes in [since, until), one per micro-batch.
 
-        Batches without new data stay on: besides emitting the windows a new
-        watermark closes, they carry that watermark into the late-record check
-        of the next minute, which uses the previous batch's watermark.
+        Each micro-batch lands the next minute once it is written. The stream
+        lists its folder only between micro-batches, so it always finds a
+        minute whole. After the last one, a batch without new data emits the
+        windows that the final watermark closes.
         """
-        with _session_conf(self.spark, {NO_DATA_BATCHES: "true"}):
-            for minute in self.minutes:
-                if (since is None or minute >= since) and (until is None or minute < until):
-                    land_minute(self.spark, self.paths.staged, minute, self.schema, self.paths.source)
-                    stream = self.spark.readStream.schema(self.schema).parquet(self.paths.source)
-                    query = start(transform(stream), self.paths, echo=echo, available_now=True, writer_fn=writer_fn)
-                    query.awaitTermination()
+        ahead = [m for m in self.minutes if (since is None or m >= since) and (until is None or m < until)]
+        if not ahead:
+            return
+        write = writer_fn or batch_writer(self.paths.sink, echo)
+
+        def land_next() -> None:
+            if ahead:
+                land_minute(self.spark, self.paths.staged, ahead.pop(0), self.paths.source)
+
+        def write_then_land(batch: DataFrame, batch_id: int) -> None:
+            write(batch, batch_id)
+            land_next()
+
+        land_next()
+        with _session_conf(self.spark, ONE_STATEFUL_OPERATOR):
+            stream = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
+            query = start(transform(stream.parquet(self.paths.source)), self.paths, writer_fn=write_then_land)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
 
 
 def topic_minute_stream(spark: SparkSession, tables_dir: str, label: str) -> MinuteStream:

@@ -1,16 +1,14 @@
 """Staging an archive by arrival minute, so that a stream can read one minute at a time.
 
 What a windowed stream emits depends on when its watermark advances. A replay
-therefore lands one minute of arrivals and runs the query over it, with Spark's own
-Parquet stream source, before the next; the checkpoint carries the watermark and
-state on.
+therefore lands one minute of arrivals in the folder that Spark's own Parquet stream
+source reads, and the next one only when the stream has written that micro-batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 MINUTE_COLUMN = "replay_minute"
 
@@ -37,6 +35,16 @@ def stage_by_minute(df: DataFrame, arrival_col: str, staged_dir: str, *, dedupe:
     return sorted(r[0] for r in staged_table.select(MINUTE_COLUMN).distinct().collect())
 
 
-def land_minute(spark: SparkSession, staged_dir: str, minute: int, schema: T.StructType, folder: str) -> None:
-    """Add the files of one staged minute to the folder that a stream reads."""
-    spark.read.schema(schema).parquet(f"{staged_dir}/{MINUTE_COLUMN}={minute}").write.mode("append").parquet(folder)
+def land_minute(spark: SparkSession, staged_dir: str, minute: int, folder: str) -> None:
+    """Move the files of one staged minute into the folder that a stream reads.
+
+    A minute that was moved before stays as it is, so a repeated micro-batch
+    lands nothing twice.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    staged, landed = path(f"{staged_dir}/{MINUTE_COLUMN}={minute}"), path(f"{folder}/{minute}")
+    fs = staged.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(staged):
+        fs.mkdirs(landed.getParent())
+        if not fs.rename(staged, landed):
+            raise OSError(f"cannot move {staged.toString()} to {landed.toString()}")
