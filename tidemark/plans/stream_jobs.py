@@ -22,6 +22,7 @@ from tidemark.plans.tables import read_table
 from tidemark.schema import METRICS_TOPIC, RESULTS_TOPIC, SUM_COUNT_COLUMNS, WINDOW_KEY
 from tidemark.sources import offsets, topic_log
 from tidemark.sources.sinks import publish_batch, topic_rows
+from tidemark.streaming.accounts import RecordAccounts, reconcile
 from tidemark.streaming.jobs import (
     points_minute_stream,
     run_topic_stream,
@@ -147,6 +148,24 @@ def stream_window_sum_count_restart(spark: SparkSession, tables_dir: str) -> Dat
     return run_windowed(replay, _sum_count, SUM_COUNT_COLUMNS, restart_at=restart_at)
 
 
+def stream_late_side_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records the windowed sum and count drops as late, written aside while it runs."""
+    replay = topic_minute_stream(spark, tables_dir, "stream-late-side")
+    accounts = RecordAccounts(spark, f"{replay.paths.root}/accounts")
+    run_windowed(replay, _sum_count, SUM_COUNT_COLUMNS, beside=accounts.write)
+    late = accounts.rows().where("state = 'late'")
+    return late.select(*records.PARSED_COLUMNS, "window_start", "watermark_ms")
+
+
+def reconcile_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per broker minute: how many records the windowed sum and count emitted, dropped or still holds."""
+    replay = topic_minute_stream(spark, tables_dir, "stream-reconcile")
+    accounts = RecordAccounts(spark, f"{replay.paths.root}/accounts")
+    totals = run_windowed(replay, _sum_count, SUM_COUNT_COLUMNS, beside=accounts.write)
+    log = read_table(spark, tables_dir, "topic_records").where(F.col("topic") == METRICS_TOPIC)
+    return reconcile(log, accounts.rows(), totals)
+
+
 def publish_window_results(
     spark: SparkSession, tables_dir: str, *, bootstrap_servers: str | None = None
 ) -> DataFrame:

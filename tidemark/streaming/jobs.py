@@ -274,6 +274,7 @@ class MinuteStream:
         *,
         echo: list[str] | None = None,
         writer_fn=None,
+        beside: Callable[[int, DataFrame], None] | None = None,
         since: int | None = None,
         until: int | None = None,
     ) -> None:
@@ -282,19 +283,26 @@ class MinuteStream:
         Each micro-batch lands the next minute once it is written. The stream
         lists its folder only between micro-batches, so it always finds a
         minute whole. After the last one, a batch without new data emits the
-        windows that the final watermark closes.
+        windows that the final watermark closes. ``beside`` is called with each
+        minute and its input rows, as part of the minute's micro-batch.
         """
         ahead = [m for m in self.minutes if (since is None or m >= since) and (until is None or m < until)]
         if not ahead:
             return
         write = writer_fn or batch_writer(self.paths.sink, echo)
 
+        landed = None
+
         def land_next() -> None:
-            if ahead:
-                land_minute(self.spark, self.paths.staged, ahead.pop(0), self.paths.source)
+            nonlocal landed
+            landed = ahead.pop(0) if ahead else None
+            if landed is not None:
+                land_minute(self.spark, self.paths.staged, landed, self.paths.source)
 
         def write_then_land(batch: DataFrame, batch_id: int) -> None:
             write(batch, batch_id)
+            if beside and landed is not None:
+                beside(landed, self.spark.read.schema(self.schema).parquet(f"{self.paths.source}/{landed}"))
             land_next()
 
         land_next()
@@ -325,21 +333,22 @@ def run_windowed(
     *,
     restart_at: int | None = None,
     echo: bool = True,
-    writer_fn=None,
+    **options,
 ) -> DataFrame:
     """Replay every minute through a windowed job and return its output table.
 
-    ``writer_fn`` replaces the function that writes each micro-batch to the sink.
+    Other ``options`` are those of :meth:`MinuteStream.run`; ``writer_fn`` replaces the
+    function that writes each micro-batch to the sink.
 
     With ``restart_at`` (an epoch minute) the job stops before that minute and
     is restarted on the same checkpoint and sink for the rest.
     """
     shown = columns if echo else None
     if restart_at is None:
-        replay.run(transform, echo=shown, writer_fn=writer_fn)
+        replay.run(transform, echo=shown, **options)
     else:
-        replay.run(transform, echo=shown, writer_fn=writer_fn, until=restart_at)
-        replay.run(transform, echo=shown, writer_fn=writer_fn, since=restart_at)
+        replay.run(transform, echo=shown, **options, until=restart_at)
+        replay.run(transform, echo=shown, **options, since=restart_at)
     if not replay.minutes:
         empty = replay.spark.createDataFrame([], replay.schema)
         return transform(empty).select(*columns)
