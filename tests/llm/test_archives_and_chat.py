@@ -5,10 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm.chat import prefix_examples, read_back
-from tidemark.llm.simhash import fingerprints, pairs_within
+from tidemark.llm.simhash import fingerprints, near_counts, pairs_within
 from tidemark.llm.warc import LoserTree, archived_captures
 
 
@@ -61,20 +62,34 @@ def test_chat_examples_read_back_exactly(spark):
         assert (got[conv].loss_chars, got[conv].loss_sha256) == (len(trained), hashlib.sha256(trained.encode()).hexdigest())
 
 
-def test_pairs_within_radius_equal_brute_force(spark):
+@pytest.mark.parametrize("radius", [3, 9, 20])
+def test_pairs_within_radius_equal_brute_force(spark, radius):
     rng = random.Random(4)
     prints = {rng.getrandbits(128) for _ in range(40)}
     for p in list(prints):
-        for flips in (1, 3, 4, 6):
+        for flips in (1, 3, 4, 6, 10, 20, 21):
             prints.add(p ^ sum(1 << b for b in rng.sample(range(128), flips)))
 
     def signed(x):
         return x - (1 << 64) if x >> 63 else x
 
     table = spark.createDataFrame([(signed(p >> 64), signed(p & (1 << 64) - 1)) for p in prints], "high long, low long")
-    want = sum((a ^ b).bit_count() <= 3 for a in prints for b in prints if a < b)
-    found = pairs_within(table).collect()
-    assert len(found) == want == len({tuple(r) for r in found})
+    want = sum((a ^ b).bit_count() <= radius for a in prints for b in prints if a < b)
+    found = pairs_within(table, radius).collect()
+    assert len(found) == want == len({frozenset([(r.a_high, r.a_low), (r.b_high, r.b_low)]) for r in found})
+
+
+def test_edited_texts_are_near_and_others_are_not(documents):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(12):
+        words = [f"w{rng.randrange(3000)}" for _ in range(300)]
+        # Six words changed leave a Jaccard similarity of 5-word shingles of at least 0.8.
+        changed = [f"new{i}" if i % 50 == 25 else w for i, w in enumerate(words)]
+        texts += [" ".join(words), " ".join(words), " ".join(changed)]
+    near = near_counts(fingerprints(documents(texts), ["doc_id"])).collect()
+    assert len(near) == 24
+    assert {r.n_near for r in near} == {3}
 
 
 def test_equal_texts_have_equal_fingerprints(documents):
