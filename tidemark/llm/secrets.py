@@ -6,7 +6,8 @@ digits (``hex``). Everything else is found by token efficiency: a byte-pair
 vocabulary needs few tokens for words, names and paths in any language it has
 seen, but many for random strings. A run of letters, digits and joining signs
 that yields few characters per token is reported as ``random``, unless it is a
-known digest or an identifier.
+known digest or an identifier. Words beside a random string, as in a path or a key
+name, would hide it, so the parts of a run that tokenize badly are tested alone too.
 """
 
 from __future__ import annotations
@@ -47,6 +48,10 @@ _UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 # Words or numbers joined by signs, such as a path, a constant or a slug.
 _IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[-_/+=]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[-_/+=]*")
 
+_PART = re.compile(r"[A-Za-z0-9]+")
+# Digests and UUIDs as whole parts of a run.
+_KNOWN_PARTS = re.compile(rf"(?<![A-Za-z0-9])(?:{_UUID.pattern}|{_DIGEST.pattern})(?![A-Za-z0-9])")
+
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -71,6 +76,27 @@ def is_random(run: str, encoding: tiktoken.Encoding, chars_per_token: float = CH
     return len(run) < chars_per_token * len(encoding.encode_ordinary(run))
 
 
+def random_parts(
+    run: str, encoding: tiktoken.Encoding, known: list[tuple[int, int]], chars_per_token: float = CHARS_PER_TOKEN
+) -> list[tuple[int, int]]:
+    """(start, end) of the random strings between the words of a run.
+
+    Each is a stretch of neighbouring parts that all tokenize badly, with the signs
+    that join them, as random strings can contain such signs. Parts that overlap
+    ``known`` stretches, digests or UUIDs end a stretch.
+    """
+    known = [*known, *(m.span() for m in _KNOWN_PARTS.finditer(run))]
+    stretches, joined = [], False
+    for part in _PART.finditer(run):
+        start, end = part.span()
+        bad = end - start <= chars_per_token * len(encoding.encode_ordinary(part[0]))
+        bad = bad and not any(a < end and start < b for a, b in known)
+        if bad:
+            stretches.append((stretches.pop()[0] if joined else start, end))
+        joined = bad
+    return [(a, b) for a, b in stretches if b - a >= LEAST_LENGTH and is_random(run[a:b], encoding, chars_per_token)]
+
+
 def secret_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each secret in code points, by start and then kind.
 
@@ -88,8 +114,11 @@ def secret_spans(text: str, encoding: tiktoken.Encoding) -> list[tuple[str, int,
             found += [("hex", start + m.start(), start + m.end()) for m in _HEX.finditer(run)]
         known = list(found)
         for run, start, end in runs:
-            if not any(a < end and start < b for _, a, b in known) and is_random(run, encoding):
+            inside = [(a - start, b - start) for _, a, b in known if a < end and start < b]
+            if not inside and is_random(run, encoding):
                 found.append(("random", start, end))
+            else:
+                found += [("random", start + a, start + b) for a, b in random_parts(run, encoding, inside)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
