@@ -35,3 +35,10 @@ def test_few_candidates_and_empty_table(spark):
     rows = [(0, [1.0, 0.0], ""), (1, [0.5, 0.0], "")]
     assert sorted(map(tuple, top_scores(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 0).collect())) == [(0, 1, 1, 1024 * 512)]
     assert top_scores(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
+
+
+def test_rows_that_share_an_id_count_once(spark):
+    rows = [(i, [float(i), 1.0], "x") for i in range(12)]
+    repeated = [*rows, rows[0], rows[11], (11, [12.0, 1.0], "x"), (10, None, "x")]
+    got = top_scores(spark.createDataFrame(repeated, SCHEMA), F.col("vec_id").isin(0, 11), k=5)
+    assert sorted(map(tuple, got.collect())) == brute_force(rows, lambda i: i in (0, 11), 5)

@@ -143,11 +143,15 @@ def top_scores(
 
     Defined results: vectors that are NULL, or have a NULL or non-finite component,
     take no part, nor do rows without id; only vectors of equal length are
-    compared; a query with fewer than k candidates gets them all.
+    compared; a query with fewer than k candidates gets them all. Rows that share an
+    id count as one vector, the least of theirs by its components in order, which is
+    a query if one of them is.
     """
     usable = (
         vectors.select(F.col("vec_id").cast("long"), scaled(F.col("embedding")).alias("v"), is_query.alias("asks"))
         .where("vec_id is not null and v is not null and size(v) > 0")
+        .groupBy("vec_id")
+        .agg(F.min("v").alias("v"), F.bool_or("asks").alias("asks"))
         .withColumn("dim", F.size("v"))
     )
     usable = stored(usable, "search-vectors")
