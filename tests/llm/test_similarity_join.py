@@ -74,5 +74,12 @@ def test_one_document_of_each_group_stays(documents):
     assert kept.columns == docs.columns
 
 
+def test_copy_without_id_hides_no_link(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(None, text), (1, text), (2, f"{text} more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert found(similar_documents(docs)) == {None: (36, None), 1: (36, 1), 2: (37, 1)}
+
+
 def test_empty_table(documents):
     assert similar_documents(documents(["a"]).limit(0)).count() == 0

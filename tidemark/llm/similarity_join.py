@@ -135,21 +135,25 @@ def describe_sets(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -> Da
     """Per document: ``doc_id``, ``n_shingles``, a 128-bit digest of its set and its index entries.
 
     Documents with equal sets have equal entries; a task lists them only for the
-    first such document that it sees, so copies are combined before any shuffle.
+    first such document with an id that it sees, so copies are combined before any
+    shuffle.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, index, seen = WordHashes(), SegmentIndex(percent), set()
         for batch in batches:
             sizes, high, low, entries = [], [], [], []
-            for text in batch.column(1).cast(pa.binary()).to_pylist():
+            texts = batch.column(1).cast(pa.binary()).to_pylist()
+            for has_id, text in zip(batch.column(0).is_valid().to_pylist(), texts, strict=True):
                 members = ngram_set(text, n, words)
                 digest = xxhash.xxh3_128_digest(members.tobytes())
                 sizes.append(len(members))
                 high.append(digest[:8])
                 low.append(digest[8:])
-                entries.append(index.entries(members) if digest not in seen else members[:0])
-                seen.add(digest)
+                listed = has_id and digest not in seen
+                entries.append(index.entries(members) if listed else members[:0])
+                if listed:
+                    seen.add(digest)
             offsets = np.cumsum([0, *map(len, entries)], dtype=np.int32)
             flat = np.concatenate(entries) if entries else np.empty(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
