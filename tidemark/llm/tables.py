@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +34,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def portions(texts: pa.Array, characters: int = 4_000_000) -> Iterator[list[str]]:
+    """The texts of an Arrow batch in order, in lists of about so many characters or one longer text."""
+    found, size = [], 0
+    for text in texts:
+        found.append(text.as_py())
+        size += len(found[-1] or "")
+        if size >= characters:
+            yield found
+            found, size = [], 0
+    if found:
+        yield found
