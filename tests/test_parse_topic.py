@@ -44,6 +44,11 @@ GOLDEN = [
     (b'{"name":"pv","timestamp":1000,"value":2.9999999999999996}', ("pv", 1000, 2)),
     (b'{"name":"pv","timestamp":1000,"value":"7.99999999999"}', ("pv", 1000, 7)),
     (b'{"name":"pv","timestamp":1000,"value":"-7.999999999999999999999999999999999999999999"}', ("pv", 1000, -7)),
+    (b'{"name":"true","tags":{"name":true},"value":1}', ("true", 0, 1)),
+    (b'{"tags":{"name":"x"},"name":[1],"value":1}', None),
+    (b'{"name":"[1]","value":"-.5"}', ("[1]", 0, 0)),
+    (b'{"name":"pv","value":".99999999999"}', ("pv", 0, 0)),
+    (b'{"name":"pv","value":"."}', None),
     (b"not json", None),
     (b"null", None),
     (b"", None),

@@ -35,9 +35,6 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "true", "allowUnquote
 # of this name. Only a payload that is one whole JSON object gives two elements.
 _LAST = "end of payload"
 
-# A name given as a boolean, an object or an array, not as text or a number.
-_OTHER_NAME = r"""(?:"name"|'name'|\bname)\s*:\s*(?:true\b|false\b|[{\[])"""
-
 # Wide enough for any 64-bit integer plus a fraction; values beyond it are out
 # of range for both numeric fields anyway.
 _NUMERIC = "decimal(38,10)"
@@ -53,7 +50,8 @@ def _to_integral(text: Column, type_name: str) -> Column:
 
     Fractions truncate toward zero. Non-numeric or out-of-range text gives NULL.
     """
-    whole = F.regexp_replace(text, r"^(\s*[+-]?\d+)\.\d*(\s*)$", "$1$2")
+    # The 0 stands in for digits that are missing before the point.
+    whole = F.regexp_replace(text, r"^(\s*[+-]?)(?:(\d+)\.\d*|\.\d+)(\s*)$", "$10$2$3")
     return whole.try_cast(_NUMERIC).try_cast(type_name)
 
 
@@ -74,8 +72,10 @@ def parse_payloads(df: DataFrame, raw: str = "raw") -> DataFrame:
     one_object = (
         (F.size("_all") == 2) & (F.get("_all", F.lit(1))["name"] == _LAST) & F.regexp_like(F.col(raw), F.lit(r"\}\s*$"))
     )
-    may_be_other = F.regexp_like(m["name"], F.lit(r"^(true|false|[{\[])"))
-    other_name = F.when(may_be_other, F.regexp_like(F.col(raw), F.lit(_OTHER_NAME))).otherwise(False)
+    # Read as text, a boolean, object or array looks like a string of that spelling; only such names are read again.
+    may_be_other = F.regexp_like(m["name"], F.lit(r"^(true$|false$|[{\[])"))
+    name_type = F.schema_of_variant(F.from_json(F.col(raw), "name variant", JSON_OPTIONS)["name"])
+    other_name = F.when(may_be_other, F.regexp_like(name_type, F.lit("^(BOOLEAN|OBJECT|ARRAY)"))).otherwise(False)
     valid = (
         m.isNotNull()
         & one_object
