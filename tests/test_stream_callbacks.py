@@ -5,9 +5,10 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from test_streams import STEPS, _points, _run
-from tidemark.operators.custom import Accumulator, aggregate_windows, process_windows, reduce_windows
+from test_streams import BASE, STEPS, _points, _run
+from tidemark.operators.custom import APPENDED_STATE, Accumulator, aggregate_windows, process_windows, reduce_windows
 from tidemark.plans.callback_jobs import higher_sample, open_high_low_close, window_percentiles
+from tidemark.plans.stream_jobs import stream_udaf_open_close
 from tidemark.streaming.jobs import watermarked_points
 
 # On-time values per closed window of STEPS: a/0: 1 at 1000, 2 at 4999, 8 at 500; b/0: 10 at 2000;
@@ -81,13 +82,15 @@ def test_accumulators_see_the_whole_record(spark, python):
     assert tuple(batch) == want[("a", 10000)]
 
 
-def test_whole_window_function_sees_every_on_time_record(spark):
+@pytest.mark.parametrize("restart", [{}, {"restart_at": int(BASE.timestamp()) // 60 + 3}])
+def test_whole_window_function_sees_every_on_time_record(spark, restart):
     schema = "name string, window_start long, window_end long, percentile int, value int, n long"
 
     def job(stream):
         return process_windows(watermarked_points(stream), window_percentiles, schema)
 
-    out = _run(spark, STEPS, job, ["name", "window_start", "percentile", "value", "n"], "steps-percentiles")
+    columns = ["name", "window_start", "percentile", "value", "n"]
+    out = _run(spark, STEPS, job, columns, "steps-percentiles", settings=APPENDED_STATE, **restart)
     got = {}
     for name, start, percentile, value, n in out.collect():
         got.setdefault((name, start, n), {})[percentile] = value
@@ -97,3 +100,13 @@ def test_whole_window_function_sees_every_on_time_record(spark):
         ("a", 5000, 4): {50: 16, 95: 256, 99: 256},
         ("a", 10000, 1): {50: 128, 95: 128, 99: 128},
     }
+
+
+def test_open_close_job_writes_and_prints_its_windows(spark, tmp_path, capfd):
+    _points(spark, STEPS).write.parquet(f"{tmp_path}/metric_points.parquet")
+    rows = stream_udaf_open_close(spark, str(tmp_path)).collect()
+    assert {(r.name, r.window_start): (r.open_value, r.high_value, r.low_value, r.close_value) for r in rows} == {
+        key: (first, high, low, last) for key, (first, high, low, last) in OPEN_CLOSE.items()
+    }
+    # Workers print to the standard output that Spark gives them.
+    assert "".join(capfd.readouterr()).count('"open_value"') == len(OPEN_CLOSE)

@@ -37,6 +37,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.operators.windows import POINT_ARRIVAL, group_by_window, window_result, window_start_ms
@@ -45,6 +46,11 @@ from tidemark.workspace import ship_package
 
 RECORD_FIELDS = ["name", "timestamp", "value"]
 
+# State to which records can be appended needs this state store.
+APPENDED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+}
+
 
 # ---------------------------------------------------------------------------
 # One record at a time
@@ -267,13 +273,14 @@ def process_windows(
 
     On a stream (with ``event_time`` and a watermark) the function runs once
     for each window, when the watermark passes its end, over its on-time records.
+    Start such a stream with the settings :data:`APPENDED_STATE`.
     """
     import itertools
 
     ship_package(df.sparkSession)
     keys = ["name", "window_start", "window_end"]
     if df.isStreaming:
-        prepared = _closed_window_records(df, order, size_ms, ts)
+        prepared = _closed_window_records(df, order, size_ms)
     else:
         prepared = _windowed(df, size_ms, ts).repartition(*keys).sortWithinPartitions(*keys, *order)
     out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
@@ -300,13 +307,46 @@ def process_windows(
     return prepared.mapInPandas(run, out_schema)
 
 
-def _closed_window_records(df: DataFrame, order: list[str], size_ms: int, ts: str) -> DataFrame:
-    """The on-time records of each window that closes on a stream, together and in arrival order."""
-    others = [c for c in df.columns if c not in ("name", "event_time", *order)]
-    grouped, streamed = group_by_window(df, size_ms, ts)
-    held = grouped.agg(F.collect_list(F.struct(*order, *others)).alias("records"))
-    closed = window_result(held, streamed, size_ms, [F.col("records")])
-    return closed.select("name", "window_start", "window_end", F.inline(F.sort_array("records")))
+class _WindowRecords(StatefulProcessor):
+    """Appends records to the state of their window, and gives them out when it closes."""
+
+    def __init__(self, fields: T.StructType, order: list[str], size_ms: int) -> None:
+        self.fields, self.order, self.size_ms = fields, order, size_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.records = handle.getListState("records", self.fields)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        for batch in rows:
+            self.records.appendList(list(batch[self.fields.names].itertuples(index=False, name=None)))
+        self.handle.registerTimer(int(key[1]) + self.size_ms)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        name, start = key
+        closed = pd.DataFrame(self.records.get(), columns=self.fields.names).sort_values(self.order)
+        closed.insert(0, "name", name)
+        closed.insert(1, "window_start", int(start))
+        closed.insert(2, "window_end", int(start) + self.size_ms)
+        self.records.clear()
+        yield closed
+
+
+def _closed_window_records(df: DataFrame, order: list[str], size_ms: int) -> DataFrame:
+    """The on-time records of each window that closes on a stream, together and in arrival order.
+
+    A micro-batch appends its own records to the state of their windows and does not
+    touch those that are there, so a hot window costs no more the longer it is open.
+    """
+    # The window column carries the watermark, by which Spark drops late records.
+    window = F.window("event_time", f"{size_ms} milliseconds")
+    fields = T.StructType([f for f in df.schema if f.name not in ("name", "event_time")])
+    keyed = df.select("name", *fields.names, window.alias("window"), F.unix_millis(window.start).alias("window_start"))
+    keys = T.StructType.fromDDL("name string, window_start long, window_end long")
+    return keyed.groupBy("name", "window_start").transformWithStateInPandas(
+        _WindowRecords(fields, order, size_ms), T.StructType([*keys, *fields]), "append", "eventTime"
+    )
 
 
 def window_sum_record(key: tuple, chunks: Iterator[pd.DataFrame]) -> Iterator[tuple]:

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.payload import encode_columns
 from tidemark.operators import records, windows
-from tidemark.operators.custom import aggregate_windows, process_windows, reduce_windows, sum_count_columns
+from tidemark.operators.custom import (
+    APPENDED_STATE,
+    aggregate_windows,
+    process_windows,
+    reduce_windows,
+    sum_count_columns,
+)
 from tidemark.operators.windows import TOPIC_ARRIVAL
 from tidemark.plans.callback_jobs import higher_sample, open_high_low_close, window_percentiles
 from tidemark.plans.tables import read_table
@@ -23,6 +29,7 @@ from tidemark.schema import METRICS_TOPIC, RESULTS_TOPIC, SUM_COUNT_COLUMNS, WIN
 from tidemark.sources import offsets, topic_log
 from tidemark.sources.sinks import publish_batch, topic_rows
 from tidemark.streaming.accounts import RecordAccounts, reconcile
+from tidemark.streaming.revisions import revised_totals, revision_writer
 from tidemark.streaming.jobs import (
     points_minute_stream,
     run_topic_stream,
@@ -232,7 +239,21 @@ def stream_udtf_process_window(spark: SparkSession, tables_dir: str) -> DataFram
     def job(stream: DataFrame) -> DataFrame:
         return process_windows(watermarked_points(stream), window_percentiles, schema)
 
-    return run_windowed(replay, job, [*WINDOW_KEY, "percentile", "value", "n"])
+    return run_windowed(replay, job, [*WINDOW_KEY, "percentile", "value", "n"], settings=APPENDED_STATE)
+
+
+def stream_revised_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series and window of the topic: the total when the window closes, and a revised one whenever late records come."""
+    replay = topic_minute_stream(spark, tables_dir, "revised-totals")
+    columns = [*WINDOW_KEY, "revision", "minute_start", "value_sum", "n"]
+
+    def job(stream: DataFrame) -> DataFrame:
+        return revised_totals(watermarked_topic_metrics(stream))
+
+    if not replay.minutes:
+        schema = "name string, window_start long, window_end long, revision long, minute_start timestamp, value_sum long, n long"
+        return spark.createDataFrame([], schema)
+    return run_windowed(replay, job, columns, writer_fn=revision_writer(replay), settings=APPENDED_STATE)
 
 
 # DuckDB SQL stating what the resume job returns: every record at or after

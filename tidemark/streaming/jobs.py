@@ -92,16 +92,11 @@ def batch_writer(sink: str, echo: list[str] | None = None):
 
     def _write(batch: DataFrame, batch_id: int) -> None:
         target = f"{sink}/batch={batch_id}"
-        if not echo:
-            batch.write.mode("overwrite").parquet(target)
-            return
-        # Two actions on one micro-batch: keep it so the stateful plan runs once.
-        batch.persist()
-        try:
-            batch.write.mode("overwrite").parquet(target)
-            print_sink(batch.select(encode_columns(echo).alias("json")), "json")
-        finally:
-            batch.unpersist()
+        batch.write.mode("overwrite").parquet(target)
+        if echo:
+            # Printed from the table, so that the stateful plan runs once and no executor has to keep its result.
+            written = batch.sparkSession.read.schema(batch.schema).parquet(target)
+            print_sink(written.select(encode_columns(echo).alias("json")), "json")
 
     return _write
 
@@ -253,12 +248,18 @@ def watermarked_points(stream: DataFrame) -> DataFrame:
 
 @dataclass
 class MinuteStream:
-    """An archived table staged for replay, one arrival minute per micro-batch."""
+    """An archived table staged for replay, one arrival minute per micro-batch.
+
+    While it runs, ``landed`` is the minute of the micro-batch at hand (None for one
+    without new data) and ``before`` the minute before it.
+    """
 
     spark: SparkSession
     paths: StreamPaths
     minutes: list[int]
     schema: object
+    landed: int | None = None
+    before: int | None = None
 
     @classmethod
     def stage(
@@ -275,6 +276,7 @@ class MinuteStream:
         echo: list[str] | None = None,
         writer_fn=None,
         beside: Callable[[int, DataFrame], None] | None = None,
+        settings: dict[str, str] = {},
         since: int | None = None,
         until: int | None = None,
     ) -> None:
@@ -284,29 +286,31 @@ class MinuteStream:
         lists its folder only between micro-batches, so it always finds a
         minute whole. After the last one, a batch without new data emits the
         windows that the final watermark closes. ``beside`` is called with each
-        minute and its input rows, as part of the minute's micro-batch.
+        minute and its input rows, as part of the minute's micro-batch. ``settings``
+        are SQL settings that the job needs when it starts.
         """
         ahead = [m for m in self.minutes if (since is None or m >= since) and (until is None or m < until)]
         if not ahead:
             return
         write = writer_fn or batch_writer(self.paths.sink, echo)
 
-        landed = None
+        self.landed = None
 
         def land_next() -> None:
-            nonlocal landed
-            landed = ahead.pop(0) if ahead else None
-            if landed is not None:
-                land_minute(self.spark, self.paths.staged, landed, self.paths.source)
+            if self.landed is not None:
+                self.before = self.landed
+            self.landed = ahead.pop(0) if ahead else None
+            if self.landed is not None:
+                land_minute(self.spark, self.paths.staged, self.landed, self.paths.source)
 
         def write_then_land(batch: DataFrame, batch_id: int) -> None:
             write(batch, batch_id)
-            if beside and landed is not None:
-                beside(landed, self.spark.read.schema(self.schema).parquet(f"{self.paths.source}/{landed}"))
+            if beside and self.landed is not None:
+                beside(self.landed, self.spark.read.schema(self.schema).parquet(f"{self.paths.source}/{self.landed}"))
             land_next()
 
         land_next()
-        with _session_conf(self.spark, ONE_STATEFUL_OPERATOR):
+        with _session_conf(self.spark, ONE_STATEFUL_OPERATOR | settings):
             stream = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
             query = start(transform(stream.parquet(self.paths.source)), self.paths, writer_fn=write_then_land)
         try:
