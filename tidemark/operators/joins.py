@@ -11,8 +11,8 @@ from tidemark.workspace import fresh_dir
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def join_to_small(rows: DataFrame, small: DataFrame, on: str, *, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Inner join of many ``rows`` to a ``small`` table on a column with few values.
+def join_to_small(rows: DataFrame, small: DataFrame, on: str | list[str], *, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Inner join of many ``rows`` to a ``small`` table on columns with few values.
 
     ``small`` is written to the shared folder once and counted. Up to
     ``max_rows`` rows it is broadcast, so that the records are not shuffled on a

@@ -21,15 +21,17 @@ PAYLOAD_REPORT = "metric_payloads"
 PARSED_COLUMNS = RECORD_ID + ["arrived"] + METRIC_FIELDS
 
 
-def parsed_records(topic_df: DataFrame, *, keep_raw: bool = False) -> DataFrame:
+def parsed_records(topic_df: DataFrame, *, keep_raw: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every record with its payload parsed, valid or not.
 
     Columns: ``partition``, ``offset``, ``arrived`` (broker time), ``raw``
-    (when ``keep_raw``), ``name``, ``timestamp``, ``value`` and ``valid``.
+    (when ``keep_raw``), ``name``, ``timestamp``, ``value``, ``valid`` and those
+    of the topic named by ``keep``.
     Copies in an archive are not removed here.
     """
-    rows = spread_for_parsing(topic_df.select(*RECORD_ID, "timestamp", "value")).select(
+    rows = spread_for_parsing(topic_df.select(*RECORD_ID, "timestamp", "value", *keep)).select(
         *RECORD_ID,
+        *keep,
         F.col("timestamp").alias("arrived"),
         decode_utf8(F.col("value")).alias("raw"),
     )

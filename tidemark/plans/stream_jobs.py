@@ -22,6 +22,7 @@ from tidemark.operators.custom import (
     reduce_windows,
     sum_count_columns,
 )
+from tidemark.operators.joins import join_to_small
 from tidemark.operators.windows import TOPIC_ARRIVAL
 from tidemark.plans.callback_jobs import higher_sample, open_high_low_close, window_percentiles
 from tidemark.plans.tables import read_table
@@ -29,8 +30,8 @@ from tidemark.schema import METRICS_TOPIC, RESULTS_TOPIC, SUM_COUNT_COLUMNS, WIN
 from tidemark.sources import offsets, topic_log
 from tidemark.sources.sinks import publish_batch, topic_rows
 from tidemark.streaming.accounts import RecordAccounts, reconcile
-from tidemark.streaming.revisions import revised_totals, revision_writer
 from tidemark.streaming.jobs import (
+    StreamPaths,
     points_minute_stream,
     run_topic_stream,
     run_windowed,
@@ -38,8 +39,10 @@ from tidemark.streaming.jobs import (
     watermarked_points,
     watermarked_topic_metrics,
     midpoint_broker_time,
+    run_topic_files,
     run_topic_ingest,
 )
+from tidemark.streaming.revisions import revised_totals, revision_writer
 
 REDUCE_COLUMNS = ["name", "window_start", "window_end", "timestamp", "value"]
 CONCAT_COLUMNS = ["name", "window_start", "window_end", "names", "timestamp", "value"]
@@ -256,6 +259,40 @@ def stream_revised_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_windowed(replay, job, columns, writer_fn=revision_writer(replay), settings=APPENDED_STATE)
 
 
+START_AFTER_MINUTES = 30
+RESTART_AFTER_MINUTES = 15
+
+
+def resume_from_fixed_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that each consumer group reads from a start that is fixed once, over a restart of the stream.
+
+    The groups start half an hour into the log, and the stream restarts a quarter of an
+    hour later. ``run`` tells which of the two runs read a record. Both runs see all
+    commits; those made after the start move nothing.
+    """
+    log = read_table(spark, tables_dir, "topic_records").where(F.col("topic") == METRICS_TOPIC)
+    first = log.agg(F.min("timestamp")).first()[0]
+    columns = "group_id string, partition int, offset long, run int"
+    if first is None:
+        return spark.createDataFrame([], columns)
+    at = F.date_trunc("minute", F.lit(first)) + F.make_dt_interval(mins=F.lit(START_AFTER_MINUTES))
+    restart = at + F.make_dt_interval(mins=F.lit(RESTART_AFTER_MINUTES))
+    paths = StreamPaths.fresh(spark, "fixed-start")
+    for run, arrived in enumerate((F.col("timestamp") < restart, F.col("timestamp") >= restart), 1):
+        log.where(arrived).write.mode("append").parquet(paths.source)
+        commits = read_table(spark, tables_dir, "consumer_offsets")
+        starts = offsets.pinned(offsets.starts_at(commits, log, at), f"{paths.root}/start")
+
+        def read_by_groups(batch: DataFrame, run: int = run, starts: DataFrame = starts) -> DataFrame:
+            records_once = batch.select("partition", "offset").distinct()
+            reached = join_to_small(records_once, starts, "partition").where("offset >= start_offset")
+            return reached.select("group_id", "partition", "offset", F.lit(run).alias("run"))
+
+        key = ["group_id", "partition", "offset"]
+        written = run_topic_files(spark, paths.source, read_by_groups, paths, key=key)
+    return written
+
+
 # DuckDB SQL stating what the resume job returns: every record at or after
 # each group's current commit, per partition.
 RECORDS_FROM_COMMITS_SQL = """

@@ -14,13 +14,14 @@ import json
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import join_to_small
 from tidemark.operators.windows import arrival_key
 from tidemark.schema import METRICS_TOPIC
 from tidemark.sources.topic_log import one_copy
+from tidemark.workspace import unique_name
 
 
 def current_commits(commits: DataFrame, topic: str = METRICS_TOPIC) -> DataFrame:
@@ -124,3 +125,42 @@ def starting_offsets_by_group(commits: DataFrame, topic_df: DataFrame, topic: st
         resumed.alias("committed_partitions"),
         (F.size("partitions") - resumed).alias("latest_partitions"),
     )
+
+
+def starts_at(commits: DataFrame, topic_df: DataFrame, at: Column, topic: str = METRICS_TOPIC) -> DataFrame:
+    """Rows (group_id, partition, start_offset): where each group starts in every partition at the instant ``at``.
+
+    That is the group's current commit of that time. Without one it is the end of the
+    partition then: one past its last offset before ``at``, or its first offset.
+    """
+    known = commits.where(F.col("topic") == topic)
+    before = F.when(F.col("timestamp") < at, F.col("offset") + 1)
+    ends = topic_df.groupBy("partition").agg(F.coalesce(F.max(before), F.min("offset")).alias("end_offset"))
+    # One entry per partition, for each of the groups.
+    listed = ends.collect()
+    every = F.map_from_arrays(
+        F.array(*[F.lit(p) for p, _ in listed]).cast("array<int>"), F.array(*[F.lit(end) for _, end in listed]).cast("array<long>")
+    )
+    slots = known.select("group_id").distinct().select("group_id", F.explode(every).alias("partition", "end_offset"))
+    current = current_commits(known.where(F.col("committed_at") < at), topic)
+    return slots.join(current, ["group_id", "partition"], "left").select(
+        "group_id", "partition", F.coalesce("committed_offset", "end_offset").alias("start_offset")
+    )
+
+
+def pinned(starts: DataFrame, path: str) -> DataFrame:
+    """The start positions kept at ``path``; at the first call those in ``starts`` are written there.
+
+    A stream that keeps them beside its checkpoint resumes from the same start, however
+    far its groups have committed since.
+    """
+    spark = starts.sparkSession
+    file_path = spark._jvm.org.apache.hadoop.fs.Path
+    kept = file_path(path)
+    fs = kept.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(kept):
+        # Renamed when complete, so that a run that fails here leaves no half of a start.
+        written = unique_name(path)
+        starts.write.parquet(written)
+        fs.rename(file_path(written), kept)
+    return spark.read.schema(starts.schema).parquet(path)
