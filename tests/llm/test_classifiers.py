@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -68,3 +69,26 @@ def test_trees_separate_a_corner():
     x = rng.random((2000, 3))
     y = ((x[:, 0] > 0.5) & (x[:, 2] < 0.4)).astype(float)
     assert np.mean((fit_trees(x, y).score(x) > 0.5) == y) > 0.98
+
+
+def test_phrases_exempt_the_terms_inside_them():
+    weights = {"scrag": 3.0, "blat*": 2.0, "blat": 1.0, "mud scrag": 4.0}
+    exceptions = {"blather", "scrag end", "end of blat"}
+    lexicon = ToxicLexicon(weights, frozenset(exceptions))
+    draw = random.Random(7)
+    for _ in range(300):
+        words = draw.choices(["scrag", "scrags", "blat", "blatted", "blather", "end", "of", "mud", "scrag,"], k=12)
+        text = draw.choice([" ", "  ", "\n"]).join(words)
+        padded = " ".join(text.split())
+        harmless = [
+            (m.start(), m.start() + len(phrase))
+            for phrase in exceptions
+            for m in re.finditer(rf"(?<![^\W\d_])(?={phrase}(?![^\W\d_]))", padded)
+        ]
+        plain = []
+        for term in weights:
+            stem, end = term.removesuffix("*"), "" if term.endswith("*") else r"(?![^\W\d_])"
+            for m in re.finditer(rf"(?<![^\W\d_])(?={stem}{end})", padded):
+                if not any(a <= m.start() and m.start() + len(stem) <= b for a, b in harmless):
+                    plain.append(term)
+        assert sorted(term for term, _ in lexicon.matches(text)) == sorted(plain), text

@@ -3,8 +3,8 @@
 Texts are folded first: lower case, look-alike letters of other scripts and
 digits or signs put for letters become the letters that they stand for. The
 lexicon holds words and word beginnings (written ``stem*``) with weights, learned
-from labelled documents; a word listed as an exception never counts, although
-it begins like a term. A document's score depends on the summed weight of its
+from labelled documents; a term inside a word or phrase listed as an exception
+never counts. A document's score depends on the summed weight of its
 terms and on that sum in proportion to its length.
 """
 
@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -37,10 +39,6 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
-# Bounds of the lexicon, and of the candidates that it is chosen from.
-MAX_CANDIDATES = 20_000
-MAX_TERMS = 2_000
-
 
 def fold(text: str) -> str:
     """Lower-case text with look-alikes, digits and signs replaced by the letters they stand for."""
@@ -55,7 +53,11 @@ def terms_of(text: str) -> set[str]:
 
 @dataclass
 class ToxicLexicon:
-    """Weights of terms, words that are exceptions, and how weights become a score."""
+    """Weights of terms, harmless words and phrases, and how weights become a score.
+
+    A term counts for nothing where it lies inside an exception, which may be a
+    word or several words with a space between them.
+    """
 
     weights: dict[str, float]
     exceptions: frozenset[str] = frozenset()
@@ -67,10 +69,15 @@ class ToxicLexicon:
 
     def automaton(self):
         if self._automaton is None:
-            found = ahocorasick.Automaton()
+            entries: dict[str, list[tuple]] = {}
             for term, weight in self.weights.items():
                 stem = term.removesuffix("*")
-                found.add_word(stem, (len(stem), term, weight, stem != term))
+                entries.setdefault(stem, []).append((term, weight, stem != term))
+            for phrase in self.exceptions:
+                entries.setdefault(" ".join(fold(phrase).split()), []).append((phrase, None, False))
+            found = ahocorasick.Automaton()
+            for written, meanings in entries.items():
+                found.add_word(written, (len(written), meanings))
             found.make_automaton()
             self._automaton = found
         return self._automaton
@@ -79,16 +86,23 @@ class ToxicLexicon:
         """Terms in a text with their weights, from word starts, exceptions left out."""
         if not self.weights:
             return
-        folded = fold(text)
-        for end, (length, term, weight, is_stem) in self.automaton().iter(folded):
-            start = end + 1 - length
+        folded = " ".join(fold(text).split())
+        terms, harmless = [], []
+        for end, (length, meanings) in self.automaton().iter(folded):
+            start, after = end + 1 - length, end + 1
             if start and folded[start - 1].isalpha():
                 continue
-            if is_stem or self.exceptions:
-                word = _WORD.match(folded, start)[0]
-                if word in self.exceptions:
-                    continue
-            if is_stem or end + 1 == len(folded) or not folded[end + 1].isalpha():
+            whole = after == len(folded) or not folded[after].isalpha()
+            for term, weight, is_stem in meanings:
+                if weight is None and whole:
+                    harmless.append((start, after))
+                elif weight is not None and (is_stem or whole):
+                    terms.append((start, after, term, weight))
+        harmless.sort()
+        starts, reach = [first for first, _ in harmless], list(accumulate((last for _, last in harmless), max))
+        for start, after, term, weight in terms:
+            earlier = bisect_right(starts, start)
+            if not earlier or reach[earlier - 1] < after:
                 yield term, weight
 
     def features(self, text: str) -> tuple[float, float]:
@@ -152,14 +166,14 @@ def _choose_terms(weights: dict[str, float], contexts: Counter, least: dict[str,
         stems = [f"{term[:n]}*" for n in STEM_LENGTHS if len(term.removesuffix("*")) >= n]
         if not any(chosen.get(stem, -1.0) >= weights[term] - 0.5 for stem in stems if stem != term):
             chosen[term] = weights[term]
-    return dict(sorted(chosen.items(), key=lambda x: (-x[1], x[0]))[:MAX_TERMS])
+    return chosen
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicLexicon:
     """Fit a lexicon on at most ``sample`` labelled documents outside the held-out fifth.
 
     Terms are counted on the executors; the driver sees only terms that are
-    significantly more frequent in toxic documents. Without labels of both kinds
+    significantly more frequent in toxic documents, of which the sample bounds the number. Without labels of both kinds
     the lexicon is empty.
     """
     ship_package(docs.sparkSession)
@@ -186,8 +200,6 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> T
         counts.where((F.col("toxic") > 1) & (share > 0.5))
         .withColumn("surprise", surprise)
         .where(F.col("surprise") > needed)
-        .orderBy(F.desc("surprise"), "term")
-        .limit(MAX_CANDIDATES)
         .collect()
     )
     weights = {
@@ -212,7 +224,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> T
         for n in STEM_LENGTHS:
             begins = begins | F.substring("term", 1, n).isin([s for s in stems if len(s) == n])
         harmless = counts.where(begins & ~F.col("term").endswith("*") & (F.col("clean") > 2) & (share < base))
-        exceptions = frozenset(r.term for r in harmless.orderBy(F.desc("clean"), "term").limit(MAX_TERMS).collect())
+        exceptions = frozenset(r.term for r in harmless.collect())
     lexicon = ToxicLexicon(chosen, exceptions)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
