@@ -36,7 +36,7 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def portions(texts: pa.Array, characters: int = 4_000_000) -> Iterator[list[str]]:
+def portions(texts: pa.Array, characters: int = 1_000_000) -> Iterator[list[str]]:
     """The texts of an Arrow batch in order, in lists of about so many characters or one longer text."""
     found, size = [], 0
     for text in texts:
