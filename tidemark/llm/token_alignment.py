@@ -42,7 +42,7 @@ FIRST, SECOND = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Python's \s also has four separators that are not white space in Unicode.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+(?:(?![ \n])[^\S\x1c-\x1f]+[\S\x1c-\x1f]*)*|\s+")
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 130_000
 
 # Longer texts are cut into ranges of so many characters.
 RANGE = 50_000
