@@ -37,9 +37,9 @@ CONTAINED = 80
 FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
 
 # Bytes of text that are counted at once, hashes that a task holds, and counters of a summary.
-BLOCK = 8_000_000
-HELD = 6_000_000
-COUNTERS = 2_000_000
+BLOCK = 2_000_000
+HELD = 1_000_000
+COUNTERS = 1_000_000
 
 # Summaries have this many times the counters that they need, so that fewer rare n-grams survive.
 ROOM = 4
