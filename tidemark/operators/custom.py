@@ -307,30 +307,36 @@ def process_windows(
     return prepared.mapInPandas(run, out_schema)
 
 
-class _WindowRecords(StatefulProcessor):
-    """Appends records to the state of their window, and gives them out when it closes."""
+def _window_records(fields: T.StructType, order: list[str], size_ms: int) -> StatefulProcessor:
+    """The processor that keeps each window's records.
 
-    def __init__(self, fields: T.StructType, order: list[str], size_ms: int) -> None:
-        self.fields, self.order, self.size_ms = fields, order, size_ms
+    The class is made here so that it is sent by value: Spark also starts it in a Python
+    process of the driver, which does not see the files added to the session.
+    """
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.records = handle.getListState("records", self.fields)
+    class WindowRecords(StatefulProcessor):
+        """Appends records to the state of their window, and gives them out when it closes."""
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        for batch in rows:
-            self.records.appendList(list(batch[self.fields.names].itertuples(index=False, name=None)))
-        self.handle.registerTimer(int(key[1]) + self.size_ms)
-        return iter(())
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.handle = handle
+            self.records = handle.getListState("records", fields)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        name, start = key
-        closed = pd.DataFrame(self.records.get(), columns=self.fields.names).sort_values(self.order)
-        closed.insert(0, "name", name)
-        closed.insert(1, "window_start", int(start))
-        closed.insert(2, "window_end", int(start) + self.size_ms)
-        self.records.clear()
-        yield closed
+        def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+            for batch in rows:
+                self.records.appendList(list(batch[fields.names].itertuples(index=False, name=None)))
+            self.handle.registerTimer(int(key[1]) + size_ms)
+            return iter(())
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+            name, start = key
+            closed = pd.DataFrame(self.records.get(), columns=fields.names).sort_values(order)
+            closed.insert(0, "name", name)
+            closed.insert(1, "window_start", int(start))
+            closed.insert(2, "window_end", int(start) + size_ms)
+            self.records.clear()
+            yield closed
+
+    return WindowRecords()
 
 
 def _closed_window_records(df: DataFrame, order: list[str], size_ms: int) -> DataFrame:
@@ -345,7 +351,7 @@ def _closed_window_records(df: DataFrame, order: list[str], size_ms: int) -> Dat
     keyed = df.select("name", *fields.names, window.alias("window"), F.unix_millis(window.start).alias("window_start"))
     keys = T.StructType.fromDDL("name string, window_start long, window_end long")
     return keyed.groupBy("name", "window_start").transformWithStateInPandas(
-        _WindowRecords(fields, order, size_ms), T.StructType([*keys, *fields]), "append", "eventTime"
+        _window_records(fields, order, size_ms), T.StructType([*keys, *fields]), "append", "eventTime"
     )
 
 

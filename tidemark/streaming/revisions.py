@@ -22,44 +22,50 @@ REVISION = "name string, window_start long, window_end long, revision long, valu
 REVISION_COLUMNS = [field.split()[0] for field in REVISION.split(", ")]
 
 
-class _RevisedTotal(StatefulProcessor):
-    """Sum and count of one window, given out when it closes and after each micro-batch of late records."""
-
-    def __init__(self, size_ms: int) -> None:
-        self.size_ms = size_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.total = handle.getValueState("total", "value_sum long, n long, revision long, open boolean")
-
-    def _given_out(self, key, total: tuple, late: bool) -> pd.DataFrame:
-        """The window's next revision, which its state then counts."""
-        value_sum, n, revision, _ = total
-        self.total.update((value_sum, n, revision + 1, False))
-        name, start = key
-        row = (name, int(start), int(start) + self.size_ms, revision + 1, value_sum, n, late)
-        return pd.DataFrame([row], columns=REVISION_COLUMNS)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        value_sum, n, revision, is_open = self.total.get() or (0, 0, 0, False)
-        end = int(key[1]) + self.size_ms
-        late = end <= timerValues.getCurrentWatermarkInMs()
-        if late and is_open:
-            # The window closed with the micro-batch before, and its timer comes after these records.
-            yield self._given_out(key, (value_sum, n, revision, True), late=False)
-            revision += 1
-        for batch in rows:
-            value_sum, n = value_sum + int(batch["value_sum"].sum()), n + int(batch["n"].sum())
-        if late:
-            yield self._given_out(key, (value_sum, n, revision, False), late=True)
-        else:
-            self.total.update((value_sum, n, revision, True))
-            self.handle.registerTimer(end)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        total = self.total.get()
-        if total[3]:
-            yield self._given_out(key, tuple(total), late=False)
+def _revised_total(size_ms: int) -> StatefulProcessor:
+    """The processor that keeps each window's total.
+
+    The class is made here so that it is sent by value: Spark also starts it in a Python
+    process of the driver, which does not see the files added to the session.
+    """
+
+    class RevisedTotal(StatefulProcessor):
+        """Sum and count of one window, given out when it closes and after each micro-batch of late records."""
+
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.handle = handle
+            self.total = handle.getValueState("total", "value_sum long, n long, revision long, open boolean")
+
+        def _given_out(self, key, total: tuple, late: bool) -> pd.DataFrame:
+            """The window's next revision, which its state then counts."""
+            value_sum, n, revision, _ = total
+            self.total.update((value_sum, n, revision + 1, False))
+            name, start = key
+            row = (name, int(start), int(start) + size_ms, revision + 1, value_sum, n, late)
+            return pd.DataFrame([row], columns=REVISION_COLUMNS)
+
+        def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+            value_sum, n, revision, is_open = self.total.get() or (0, 0, 0, False)
+            end = int(key[1]) + size_ms
+            late = end <= timerValues.getCurrentWatermarkInMs()
+            if late and is_open:
+                # The window closed with the micro-batch before, and its timer comes after these records.
+                yield self._given_out(key, (value_sum, n, revision, True), late=False)
+                revision += 1
+            for batch in rows:
+                value_sum, n = value_sum + int(batch["value_sum"].sum()), n + int(batch["n"].sum())
+            if late:
+                yield self._given_out(key, (value_sum, n, revision, False), late=True)
+            else:
+                self.total.update((value_sum, n, revision, True))
+                self.handle.registerTimer(end)
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+            total = self.total.get()
+            if total[3]:
+                yield self._given_out(key, tuple(total), late=False)
+
+    return RevisedTotal()
 
 
 def revised_totals(stream: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
@@ -81,7 +87,7 @@ def revised_totals(stream: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     # Without the event time among its columns, Spark has nothing to drop late records by.
     records = stream.select("name", window_start_ms(F.col("timestamp"), size_ms).alias("window_start"), F.col("value").cast("long").alias("value"))
     cells = records.mapInPandas(partial, "name string, window_start long, value_sum long, n long")
-    return cells.groupBy("name", "window_start").transformWithStateInPandas(_RevisedTotal(size_ms), REVISION, "append", "eventTime")
+    return cells.groupBy("name", "window_start").transformWithStateInPandas(_revised_total(size_ms), REVISION, "append", "eventTime")
 
 
 def revision_writer(replay: MinuteStream):
