@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from test_streams import BASE, STEPS, _points, _run
-from tidemark.operators.custom import APPENDED_STATE, Accumulator, aggregate_windows, process_windows, reduce_windows
+from tidemark.operators.custom import APPENDED_STATE, Accumulator, SumCount, aggregate_windows, process_windows, reduce_windows
 from tidemark.plans.callback_jobs import higher_sample, open_high_low_close, window_percentiles
 from tidemark.plans.stream_jobs import stream_udaf_open_close
 from tidemark.streaming.jobs import watermarked_points
@@ -76,7 +76,7 @@ def test_accumulators_see_the_whole_record(spark, python):
         return aggregate_windows(df, acc)
 
     want = {k: (v[0], v[3]) if python else v for k, v in OPEN_CLOSE.items()}
-    out = _run(spark, STEPS, lambda s: job(watermarked_points(s)), ["name", "window_start", *columns], "steps-ohlc")
+    out = _run(spark, STEPS, lambda s: job(watermarked_points(s)), ["name", "window_start", *columns], "steps-ohlc", settings=APPENDED_STATE)
     assert {(r[0], r[1]): tuple(r[2:]) for r in out.collect()} == want
     batch = job(_points(spark, STEPS)).where("name = 'a' AND window_start = 10000").select(*columns).first()
     assert tuple(batch) == want[("a", 10000)]
@@ -110,3 +110,33 @@ def test_open_close_job_writes_and_prints_its_windows(spark, tmp_path, capfd):
     }
     # Workers print to the standard output that Spark gives them.
     assert "".join(capfd.readouterr()).count('"open_value"') == len(OPEN_CLOSE)
+
+
+def test_a_hot_window_reaches_its_state_as_partials(spark):
+    """The fold of a micro-batch hands on far fewer rows than it reads."""
+
+    class Merges(SumCount):
+        """Also counts how many partials were merged into the state."""
+
+        state_schema = result_schema = "value_sum long, n long, merges long"
+
+        def create(self):
+            return (0, 0, 0)
+
+        def add(self, acc, rows):
+            return (acc[0] + int(rows["value"].sum()), acc[1] + len(rows), 1)
+
+        def merge(self, a, b):
+            # An empty accumulator counts as none.
+            return (a[0] + b[0], a[1] + b[1], a[2] + b[2])
+
+    steps = [[("hot", i, 1) for i in range(50)], [("hot", 10, 1), (None, 20, 5)], [("z", 60000, 0)]]
+
+    def job(stream):
+        return aggregate_windows(watermarked_points(stream), Merges())
+
+    out = _run(spark, steps, job, ["name", "value_sum", "n", "merges"], "steps-hot", settings=APPENDED_STATE)
+    rows = {r[0]: tuple(r[1:]) for r in out.collect()}
+    assert rows["hot"][:2] == (51, 51) and rows[None] == (5, 1, 1)
+    # One for each input task of the two micro-batches with records of the window.
+    assert rows["hot"][2] <= 8

@@ -12,7 +12,7 @@ from compare import diff, duckdb_rows, spark_rows
 from lenient_json import read_metric
 from stream_model import closed_windows, late_keys
 from tidemark.operators import windows
-from tidemark.operators.custom import SumCount, aggregate_windows, sum_count_columns
+from tidemark.operators.custom import APPENDED_STATE, SumCount, aggregate_windows, sum_count_columns
 from tidemark.plans import ops_jobs, stream_jobs, topic_jobs
 from tidemark.schema import METRIC_POINT
 from tidemark.streaming.jobs import MinuteStream, run_windowed, watermarked_points
@@ -82,7 +82,7 @@ def test_user_accumulators_match_builtin_on_stream(spark):
         return aggregate_windows(watermarked_points(stream), sum_count_columns())
 
     cols = ["name", "window_start", "value_sum", "n"]
-    out = _run(spark, STEPS, python_job, cols, "steps-acc")
+    out = _run(spark, STEPS, python_job, cols, "steps-acc", settings=APPENDED_STATE)
     assert {(r[0], r[1]): (r[2], r[3]) for r in out.collect()} == want
     out = _run(spark, STEPS, column_job, cols, "steps-acc-columns")
     assert {(r[0], r[1]): (r[2], r[3]) for r in out.collect()} == want

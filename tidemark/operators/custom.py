@@ -24,8 +24,8 @@ tumbling event-time window, as the built-in window aggregates do:
   of a window are held in the state store until it closes.
 * :func:`aggregate_windows` keeps one accumulator per series and window. On a
   stream it lives in Spark's state store and is emitted and removed when the
-  watermark passes the window's end; in batch, partial accumulators are built
-  per input partition and merged.
+  watermark passes the window's end. Each input task builds partial accumulators
+  first, which are then merged.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from collections.abc import Callable
 from typing import Iterator
 
 import pandas as pd
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -458,12 +459,12 @@ def aggregate_windows(
     On a stream (with ``event_time`` and a watermark), one accumulator per
     series and open window is kept in the state store; a record whose window
     has closed is dropped, and each window is emitted once, when the
-    watermark passes its end. In batch, accumulators are built per input
-    partition and merged per window.
+    watermark passes its end.
 
-    A :class:`ColumnAccumulator` runs as a built-in aggregation; a Python
-    :class:`Accumulator` runs in pandas, through ``applyInPandasWithState``
-    on a stream.
+    A :class:`ColumnAccumulator` runs as a built-in aggregation. A Python
+    :class:`Accumulator` runs in pandas: each input task folds its own records,
+    and only partial accumulators are shuffled to the merge. A stream with one
+    starts with the settings :data:`APPENDED_STATE`.
     """
     if isinstance(acc, ColumnAccumulator):
         grouped, streamed = group_by_window(df, size_ms, ts)
@@ -472,18 +473,11 @@ def aggregate_windows(
         outputs = [col.alias(name) for name, col in acc.result(fields).items()]
         return window_result(merged, streamed, size_ms, outputs)
     ship_package(df.sparkSession)
-    out_fields = _field_names(acc.result_schema)
     out_schema = f"name string, window_start long, window_end long, {acc.result_schema}"
-    if not df.isStreaming:
-        return _aggregate_batch(df, acc, size_ms, ts, out_schema, out_fields)
-
-    def add(current: tuple | None, batches: Iterator[pd.DataFrame]) -> tuple:
-        current = acc.create() if current is None else current
-        for batch in batches:
-            current = acc.merge(current, acc.add(acc.create(), batch[RECORD_FIELDS]))
-        return current
-
-    return _window_state(df, [], size_ms, acc.state_schema, out_schema, add, acc.result)
+    grouped = _partials(df, acc, size_ms, ts).groupBy("name", "window_start")
+    if df.isStreaming:
+        return grouped.transformWithStateInPandas(_merged_partials(acc, size_ms), out_schema, "append", "eventTime")
+    return grouped.applyInPandas(_merge_all(acc, size_ms), out_schema)
 
 
 def reduce_windows(
@@ -543,18 +537,14 @@ def _window_state(
 PARTIALS_PER_FLUSH = 100_000
 
 
-def _aggregate_batch(df, acc, size_ms, ts, out_schema, out_fields) -> DataFrame:
-    """Python accumulators in batch: fold map-side per input task, merge per window.
+def _partials(df: DataFrame, acc: Accumulator, size_ms: int, ts: str) -> DataFrame:
+    """Accumulators per series and window of each input task, handed on whenever ``PARTIALS_PER_FLUSH`` are open.
 
-    Each input task folds its own records into one accumulator per series and
-    window (handing them on whenever ``PARTIALS_PER_FLUSH`` are open), so only
-    partial accumulators are shuffled; a hot window arrives at its merge as one
-    partial per task, not as its records.
+    A hot window arrives at its merge as a few partials of each task, not as its records.
     """
     state_fields = _field_names(acc.state_schema)
-    partial_schema = f"name string, window_start long, {acc.state_schema}"
     rows = df.select("name", window_start_ms(F.col(ts), size_ms).alias("window_start"), F.col(ts).alias("timestamp"), "value")
-    partial_columns = ["name", "window_start", *state_fields]
+    columns = ["name", "window_start", *state_fields]
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         open_accs: dict[tuple, tuple] = {}
@@ -566,10 +556,18 @@ def _aggregate_batch(df, acc, size_ms, ts, out_schema, out_fields) -> DataFrame:
                     current = acc.create()
                 open_accs[key] = acc.merge(current, acc.add(acc.create(), group[RECORD_FIELDS]))
             if len(open_accs) >= PARTIALS_PER_FLUSH:
-                yield pd.DataFrame([(*k, *v) for k, v in open_accs.items()], columns=partial_columns)
+                yield pd.DataFrame([(*k, *v) for k, v in open_accs.items()], columns=columns)
                 open_accs = {}
         if open_accs:
-            yield pd.DataFrame([(*k, *v) for k, v in open_accs.items()], columns=partial_columns)
+            yield pd.DataFrame([(*k, *v) for k, v in open_accs.items()], columns=columns)
+
+    return rows.mapInPandas(partial, f"name string, window_start long, {acc.state_schema}")
+
+
+def _merge_all(acc: Accumulator, size_ms: int) -> Callable:
+    """Merges all partials of a window in batch."""
+    state_fields = _field_names(acc.state_schema)
+    out_names = ["name", "window_start", "window_end", *_field_names(acc.result_schema)]
 
     def merged(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = acc.create()
@@ -579,7 +577,52 @@ def _aggregate_batch(df, acc, size_ms, ts, out_schema, out_fields) -> DataFrame:
         name, start = key
         start = None if start is None or pd.isna(start) else int(start)
         end = None if start is None else start + size_ms
-        yield pd.DataFrame([(name, start, end, *acc.result(current))], columns=["name", "window_start", "window_end", *out_fields])
+        yield pd.DataFrame([(name, start, end, *acc.result(current))], columns=out_names)
+
+    return merged
+
+
+def _merged_partials(acc: Accumulator, size_ms: int) -> StatefulProcessor:
+    """The processor that merges a window's partials on a stream.
+
+    The class is made here so that it is sent by value. Spark also starts it in a Python
+    process of the driver, which does not see the files added to the session, so the
+    accumulator is packed and only opened where there are records.
+    """
+    state_schema, state_fields = acc.state_schema, _field_names(acc.state_schema)
+    out_names = ["name", "window_start", "window_end", *_field_names(acc.result_schema)]
+    packed = CloudPickleSerializer().dumps(acc)
+
+    class MergedPartials(StatefulProcessor):
+        """One accumulator per open window, given out when the window closes."""
+
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.handle = handle
+            self.merged = handle.getValueState("merged", state_schema)
+            self.user = None
+
+        def _user(self):
+            if self.user is None:
+                self.user = CloudPickleSerializer().loads(packed)
+            return self.user
+
+        def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+            end = int(key[1]) + size_ms
+            # Partials carry no event time by which Spark could drop late ones.
+            if end > timerValues.getCurrentWatermarkInMs():
+                stored = self.merged.get()
+                current = self._user().create() if stored is None else tuple(stored)
+                for batch in rows:
+                    for row in batch[state_fields].itertuples(index=False, name=None):
+                        current = self._user().merge(current, row)
+                self.merged.update(current)
+                self.handle.registerTimer(end)
+            return iter(())
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+            name, start = key
+            closed = self._user().result(tuple(self.merged.get()))
+            self.merged.clear()
+            yield pd.DataFrame([(name, int(start), int(start) + size_ms, *closed)], columns=out_names)
 
-    partials = rows.mapInPandas(partial, partial_schema)
-    return partials.groupBy("name", "window_start").applyInPandas(merged, out_schema)
+    return MergedPartials()
