@@ -5,10 +5,22 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from test_streams import BASE, dt
+from tidemark.operators.custom import APPENDED_STATE
 from tidemark.plans import stream_jobs
 from tidemark.schema import TOPIC_RECORD
+from tidemark.sources.topic_log import read_topic_stream
+from tidemark.streaming.jobs import (
+    ONE_STATEFUL_OPERATOR,
+    StreamPaths,
+    read_sink,
+    session_conf,
+    start,
+    watermarked_topic_metrics,
+)
+from tidemark.streaming.late import late_records, shares_and_late_records, window_totals
 
 # Made-up payloads for the test, one list per broker minute.
 MINUTES = [
@@ -33,10 +45,31 @@ def topic_dir(spark, tmp_path):
     return str(tmp_path)
 
 
-def test_late_records_are_written_aside(spark, topic_dir):
-    late = stream_jobs.stream_late_side_table(spark, topic_dir)
+LATE = [(5, "a", 8, 0, 10000), (6, None, 16, 5000, 10000), (8, "a", 64, 0, 10000)]
+
+
+@pytest.mark.parametrize("restart_after", [None, 2])
+def test_late_records_are_written_aside(spark, topic_dir, restart_after):
+    late = stream_jobs.stream_late_side_table(spark, topic_dir, restart_after=restart_after)
     got = sorted((r["offset"], r["name"], r["value"], r["window_start"], r["watermark_ms"]) for r in late.collect())
-    assert got == [(5, "a", 8, 0, 10000), (6, None, 16, 5000, 10000), (8, "a", 64, 0, 10000)]
+    assert got == LATE
+    assert {r["offset"]: r["arrived"].minute for r in late.collect()} == {5: 2, 6: 2, 8: 3}
+
+
+def test_one_stream_has_the_totals_and_the_late_records(spark, topic_dir):
+    """On a plain file stream, as on a live topic: nothing tells the stream its minutes."""
+    paths = StreamPaths.fresh(spark, "late-live")
+    log = spark.read.parquet(f"{topic_dir}/topic_records.parquet").distinct()
+    for minute in range(len(MINUTES)):
+        log.where(F.minute("timestamp") == minute).coalesce(1).write.mode("append").parquet(paths.source)
+        with session_conf(spark, ONE_STATEFUL_OPERATOR | APPENDED_STATE):
+            stream = read_topic_stream(spark, path=paths.source, topic="metrics")
+            job = shares_and_late_records(watermarked_topic_metrics(stream))
+            start(job, paths, available_now=True).awaitTermination()
+    written = read_sink(spark, paths, ["*"])
+    assert sorted(r["offset"] for r in late_records(written).collect()) == [row[0] for row in LATE]
+    totals = {(r["name"], r["window_start"]): (r["value_sum"], r["n"]) for r in window_totals(written).collect()}
+    assert totals == {("a", 0): (1, 1), (None, 0): (10, 1), ("a", 10000): (36, 2)}
 
 
 def test_every_record_ends_in_one_way(spark, topic_dir):

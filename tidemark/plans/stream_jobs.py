@@ -42,6 +42,7 @@ from tidemark.streaming.jobs import (
     run_topic_files,
     run_topic_ingest,
 )
+from tidemark.streaming.late import late_records, shares_and_late_records
 from tidemark.streaming.revisions import revised_totals, revision_writer
 
 REDUCE_COLUMNS = ["name", "window_start", "window_end", "timestamp", "value"]
@@ -158,13 +159,21 @@ def stream_window_sum_count_restart(spark: SparkSession, tables_dir: str) -> Dat
     return run_windowed(replay, _sum_count, SUM_COUNT_COLUMNS, restart_at=restart_at)
 
 
-def stream_late_side_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The records the windowed sum and count drops as late, written aside while it runs."""
+def stream_late_side_table(spark: SparkSession, tables_dir: str, *, restart_after: int | None = None) -> DataFrame:
+    """The records that come too late for their window, written aside by the stream that adds up the others.
+
+    With ``restart_after`` the stream is stopped after so many minutes of the log and restarted on its checkpoint.
+    """
     replay = topic_minute_stream(spark, tables_dir, "stream-late-side")
-    accounts = RecordAccounts(spark, f"{replay.paths.root}/accounts")
-    run_windowed(replay, _sum_count, SUM_COUNT_COLUMNS, beside=accounts.write)
-    late = accounts.rows().where("state = 'late'")
-    return late.select(*records.PARSED_COLUMNS, "window_start", "watermark_ms")
+    if not replay.minutes:
+        record = "partition int, offset long, arrived timestamp, name string, timestamp long, value int"
+        return spark.createDataFrame([], f"{record}, window_start long, watermark_ms long")
+
+    def job(stream: DataFrame) -> DataFrame:
+        return shares_and_late_records(watermarked_topic_metrics(stream))
+
+    restart_at = None if restart_after is None else replay.minutes[0] + restart_after
+    return late_records(run_windowed(replay, job, ["*"], restart_at=restart_at, echo=False, settings=APPENDED_STATE))
 
 
 def reconcile_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ ONE_STATEFUL_OPERATOR = {
 
 
 @contextmanager
-def _session_conf(spark: SparkSession, settings: dict[str, str]):
+def session_conf(spark: SparkSession, settings: dict[str, str]):
     """Apply SQL settings while a query starts (queries copy settings at start)."""
     previous = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
@@ -310,7 +310,7 @@ class MinuteStream:
             land_next()
 
         land_next()
-        with _session_conf(self.spark, ONE_STATEFUL_OPERATOR | settings):
+        with session_conf(self.spark, ONE_STATEFUL_OPERATOR | settings):
             stream = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
             query = start(transform(stream.parquet(self.paths.source)), self.paths, writer_fn=write_then_land)
         try:
