@@ -6,6 +6,7 @@ import datetime as dt
 import unicodedata
 
 import pandas as pd
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tidemark.operators import custom, windows
 from tidemark.operators.lateness import late_impact, late_records, watermarks_by_minute
 from tidemark.schema import CONSUMER_OFFSET, METRIC_POINT, WINDOW_PARTIAL
 from tidemark.sources import offsets
-from tidemark.sources.totals import PartialTotalsTable
+from tidemark.sources.totals import ConcurrentUpsert, PartialTotalsTable
 from tidemark.workspace import fresh_dir
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -230,28 +231,68 @@ def test_latest_partial_breaks_ties_by_count_then_sum(spark):
     assert got == {(1, "s00", "a", 0, 7, 3, ms + 1), (1, "s00", None, 0, 4, 1, ms)}
 
 
-def test_upsert_rewrites_only_the_hours_it_touches(spark):
-    import os
+PARTIAL_EMISSION = (
+    "run_id long, shard string, name string, window_start long, window_end long, value_sum long, n long, emitted_at timestamp"
+)
+# Made-up emissions in window hours 0 and 1, and a later correction in hour 1.
+EMITTED = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+EMISSIONS = [
+    (1, "s00", "a", 0, 5000, 5, 1, EMITTED),
+    (1, "s01", "a", 0, 5000, 7, 2, EMITTED),
+    (1, "s00", None, 3_600_000, 3_605_000, 1, 1, EMITTED),
+]
+CORRECTION = [(1, "s00", None, 3_600_000, 3_605_000, 4, 2, EMITTED + dt.timedelta(seconds=1))]
+BEFORE, AFTER = {("a", 0, 12, 3), (None, 3_600_000, 1, 1)}, {("a", 0, 12, 3), (None, 3_600_000, 4, 2)}
 
-    path = fresh_dir(spark, "upsert-hours")
-    table = PartialTotalsTable(spark, path)
-    schema = "run_id long, shard string, name string, window_start long, window_end long, value_sum long, n long, emitted_at timestamp"
-    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    first = [
-        (1, "s00", "a", 0, 5000, 5, 1, t),
-        (1, "s01", "a", 0, 5000, 7, 2, t),
-        (1, "s00", None, 3_600_000, 3_605_000, 1, 1, t),
-    ]
-    assert table.upsert(spark.createDataFrame(first, schema)) == [0, 1]
-    hour0 = os.path.join(path, "totals", "window_hour=0")
-    before = sorted(os.listdir(hour0))
-    # A later correction of one partial in hour 1 only.
-    fix = [(1, "s00", None, 3_600_000, 3_605_000, 4, 2, t + dt.timedelta(seconds=1))]
-    assert table.upsert(spark.createDataFrame(fix, schema)) == [1]
-    assert sorted(os.listdir(hour0)) == before
-    got = {(r["name"], r["window_start"], r["value_sum"], r["n"]) for r in table.totals().collect()}
-    assert got == {("a", 0, 12, 3), (None, 3_600_000, 4, 2)}
-    assert os.listdir(os.path.join(path, "_staging")) == []
+
+def _totals(df) -> set[tuple]:
+    return {(r["name"], r["window_start"], r["value_sum"], r["n"]) for r in df.collect()}
+
+
+def test_upsert_rewrites_only_the_hours_it_touches(spark):
+    table = PartialTotalsTable(spark, fresh_dir(spark, "upsert-hours"))
+    assert table.upsert(spark.createDataFrame(EMISSIONS, PARTIAL_EMISSION)) == [0, 1]
+    assert table.superseded() == []
+    before = table.totals()
+    assert table.upsert(spark.createDataFrame(CORRECTION, PARTIAL_EMISSION)) == [1]
+    # The first folder still holds hour 0, and the older result can still be read.
+    assert table.superseded() == []
+    assert _totals(table.totals()) == AFTER
+    assert _totals(before) == BEFORE
+    assert sum("window_hour=0" in file for file in table.totals().inputFiles()) == 1
+
+
+def test_a_failed_upsert_changes_nothing(spark, monkeypatch):
+    table = PartialTotalsTable(spark, fresh_dir(spark, "upsert-failed"))
+    table.upsert(spark.createDataFrame(EMISSIONS, PARTIAL_EMISSION))
+    fix = spark.createDataFrame(CORRECTION, PARTIAL_EMISSION)
+
+    def fail(*args):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(table, "_switch", fail)
+        with pytest.raises(OSError):
+            table.upsert(fix)
+    assert _totals(table.totals()) == BEFORE
+    assert len(table.superseded()) == 1
+    table.upsert(fix)
+    assert _totals(table.totals()) == AFTER
+
+
+def test_of_two_upserts_at_once_one_is_refused(spark, monkeypatch):
+    path = fresh_dir(spark, "upsert-twice")
+    first, second = PartialTotalsTable(spark, path), PartialTotalsTable(spark, path)
+    seen = second._current()
+    first.upsert(spark.createDataFrame(EMISSIONS, PARTIAL_EMISSION))
+    fix = spark.createDataFrame(CORRECTION, PARTIAL_EMISSION)
+    with monkeypatch.context() as stale:
+        stale.setattr(second, "_current", lambda: seen)
+        with pytest.raises(ConcurrentUpsert):
+            second.upsert(fix)
+    assert _totals(first.totals()) == BEFORE
+    second.upsert(fix)
+    assert _totals(first.totals()) == AFTER
 
 
 def test_lag_and_resume_honour_a_reset(spark):
