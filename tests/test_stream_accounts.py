@@ -12,6 +12,7 @@ from tidemark.operators.custom import APPENDED_STATE
 from tidemark.plans import stream_jobs
 from tidemark.schema import TOPIC_RECORD
 from tidemark.sources.topic_log import read_topic_stream
+from tidemark.streaming.accounts import reconcile
 from tidemark.streaming.jobs import (
     ONE_STATEFUL_OPERATOR,
     StreamPaths,
@@ -80,6 +81,22 @@ def test_every_record_ends_in_one_way(spark, topic_dir):
     ]
 
 
+def test_a_lost_window_is_told_from_an_open_one(spark, topic_dir, monkeypatch):
+    """One emitted window is taken out of the totals, as if its output had been lost."""
+    seen = {}
+
+    def without_one(log, accounts, totals, held):
+        seen["held"] = {tuple(r) for r in held.collect()}
+        return reconcile(log, accounts, totals.where("name = 'a' OR name IS NULL AND window_start > 0"), held).withColumnRenamed(
+            "lost", "missing"
+        )
+
+    monkeypatch.setattr(stream_jobs, "reconcile", without_one)
+    rows = stream_jobs.reconcile_topic_stream(spark, topic_dir).orderBy("minute_start").collect()
+    assert seen["held"] == {("b", 30000)}
+    assert [(r["emitted"], r["open"], r["missing"]) for r in rows] == [(1, 0, 1), (1, 0, 0), (1, 0, 0), (0, 1, 0)]
+
+
 def test_an_empty_topic_has_no_accounts(spark, tmp_path):
     spark.createDataFrame([], TOPIC_RECORD).write.parquet(f"{tmp_path}/topic_records.parquet")
     assert stream_jobs.stream_late_side_table(spark, str(tmp_path)).count() == 0

@@ -29,7 +29,7 @@ from tidemark.plans.tables import read_table
 from tidemark.schema import METRICS_TOPIC, RESULTS_TOPIC, SUM_COUNT_COLUMNS, WINDOW_KEY
 from tidemark.sources import offsets, topic_log
 from tidemark.sources.sinks import publish_batch, topic_rows
-from tidemark.streaming.accounts import RecordAccounts, reconcile
+from tidemark.streaming.accounts import RecordAccounts, open_windows, reconcile
 from tidemark.streaming.jobs import (
     StreamPaths,
     points_minute_stream,
@@ -177,12 +177,17 @@ def stream_late_side_table(spark: SparkSession, tables_dir: str, *, restart_afte
 
 
 def reconcile_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per broker minute: how many records the windowed sum and count emitted, dropped or still holds."""
+    """Per broker minute: how many records the windowed sum and count emitted, dropped or still holds.
+
+    A record whose window was neither emitted nor held would be in ``records`` alone.
+    """
     replay = topic_minute_stream(spark, tables_dir, "stream-reconcile")
     accounts = RecordAccounts(spark, f"{replay.paths.root}/accounts")
     totals = run_windowed(replay, _sum_count, SUM_COUNT_COLUMNS, beside=accounts.write)
+    # An empty topic starts no stream, which then has no state.
+    held = open_windows(spark, replay.paths.checkpoint) if replay.minutes else totals
     log = read_table(spark, tables_dir, "topic_records").where(F.col("topic") == METRICS_TOPIC)
-    return reconcile(log, accounts.rows(), totals)
+    return reconcile(log, accounts.rows(), totals, held).drop("lost")
 
 
 def publish_window_results(

@@ -66,25 +66,34 @@ class RecordAccounts:
         self.largest = max(times) if times else None
 
 
-def reconcile(log: DataFrame, accounts: DataFrame, totals: DataFrame) -> DataFrame:
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Series and start of each window that a windowed stream still holds, read from the state in its checkpoint."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key.name").alias("name"), F.unix_millis("key.window.start").alias("window_start"))
+
+
+def reconcile(log: DataFrame, accounts: DataFrame, totals: DataFrame, held: DataFrame) -> DataFrame:
     """Per broker minute of a topic log: how many records ended in which way.
 
-    ``accounts`` are the rows of the stream's side table and ``totals`` the windows it
-    emitted. An on-time record is ``emitted`` if its window is among them, else
-    still ``open``. ``log_rows`` counts copies too. Records are counted per minute,
-    series and window before they meet the totals.
+    ``accounts`` are the rows of the stream's side table, ``totals`` the windows it
+    emitted and ``held`` those in its state (:func:`open_windows`). An on-time record is
+    ``emitted`` or ``open`` with its window, and ``lost`` if neither has it. ``log_rows``
+    counts copies too. Records are counted per minute, series and window before they
+    meet the windows.
     """
     cells = accounts.groupBy("minute", "state", "name", "window_start").agg(F.count(F.lit(1)).alias("n"))
-    closed = totals.select(F.col("name").alias("closed_name"), F.col("window_start").alias("closed_start"))
-    same = F.col("name").eqNullSafe(F.col("closed_name")) & (F.col("window_start") == F.col("closed_start"))
-    ended = F.when(F.col("state") != "on_time", F.col("state")).when(F.col("closed_start").isNull(), "open")
-    counted = cells.join(closed, same, "left").withColumn("ended", ended.otherwise("emitted"))
+    known = [df.select("name", "window_start", F.lit(end).alias("fate")) for df, end in ((totals, "emitted"), (held, "open"))]
+    keys = [F.col("name").alias("known_name"), F.col("window_start").alias("known_start")]
+    fates = known[0].unionByName(known[1]).groupBy(*keys).agg(F.min("fate").alias("fate"))
+    same = F.col("name").eqNullSafe(F.col("known_name")) & (F.col("window_start") == F.col("known_start"))
+    ended = F.when(F.col("state") != "on_time", F.col("state")).otherwise(F.coalesce("fate", F.lit("lost")))
+    counted = cells.join(fates, same, "left").withColumn("ended", ended)
 
     def records(*ways: str):
         return F.sum(F.when(F.col("ended").isin(*ways), F.col("n")).otherwise(F.lit(0).cast("long")))
 
-    ways = ["malformed", "late", "emitted", "open"]
-    per_minute = counted.groupBy("minute").agg(records(*ways).alias("records"), *[records(w).alias(w) for w in ways])
+    ways = ["malformed", "late", "emitted", "open", "lost"]
+    per_minute = counted.groupBy("minute").agg(F.sum("n").alias("records"), *[records(w).alias(w) for w in ways])
     log_rows = log.groupBy(minute_of("timestamp").alias("minute")).agg(F.count(F.lit(1)).alias("log_rows"))
     return log_rows.join(per_minute, "minute").select(
         F.timestamp_seconds(F.col("minute") * 60).alias("minute_start"), "log_rows", "records", *ways
