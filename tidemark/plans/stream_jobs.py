@@ -30,6 +30,7 @@ from tidemark.schema import METRICS_TOPIC, RESULTS_TOPIC, SUM_COUNT_COLUMNS, WIN
 from tidemark.sources import offsets, topic_log
 from tidemark.sources.sinks import publish_batch, topic_rows
 from tidemark.streaming.accounts import RecordAccounts, open_windows, reconcile
+from tidemark.streaming.catch_up import SMALLEST_WATERMARK, Backlog, window_sum_count_saved
 from tidemark.streaming.jobs import (
     StreamPaths,
     points_minute_stream,
@@ -190,6 +191,18 @@ def reconcile_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile(log, accounts.rows(), totals, held).drop("lost")
 
 
+def stream_catch_up_windows(spark: SparkSession, tables_dir: str, *, restart_after: int | None = None) -> DataFrame:
+    """Windowed sum and count over a backlog, with a watermark that waits for the slowest partition.
+
+    ``n_saved`` counts the records that a common watermark would have dropped. With
+    ``restart_after`` the stream is restarted on its checkpoint after so many steps.
+    """
+    log = read_table(spark, tables_dir, "topic_records").where(F.col("topic") == METRICS_TOPIC)
+    backlog = Backlog.stage_partitions(spark, log, "catch-up")
+    columns = [*SUM_COUNT_COLUMNS, "n_saved"]
+    return run_windowed(backlog, window_sum_count_saved, columns, restart_at=restart_after, settings=SMALLEST_WATERMARK)
+
+
 def publish_window_results(
     spark: SparkSession, tables_dir: str, *, bootstrap_servers: str | None = None
 ) -> DataFrame:

@@ -269,6 +269,10 @@ class MinuteStream:
         minutes = stage_by_minute(table, arrival, paths.staged, dedupe=dedupe)
         return cls(spark, paths, minutes, table.schema)
 
+    def read(self) -> DataFrame:
+        """The stream of the rows that land."""
+        return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.paths.source)
+
     def run(
         self,
         transform: StreamTransform,
@@ -311,8 +315,7 @@ class MinuteStream:
 
         land_next()
         with session_conf(self.spark, ONE_STATEFUL_OPERATOR | settings):
-            stream = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-            query = start(transform(stream.parquet(self.paths.source)), self.paths, writer_fn=write_then_land)
+            query = start(transform(self.read()), self.paths, writer_fn=write_then_land)
         try:
             query.processAllAvailable()
         finally:
