@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.chat import prefix_examples, read_back
 from tidemark.llm.simhash import fingerprints, near_counts, pairs_within
-from tidemark.llm.warc import LoserTree, archived_captures
+from tidemark.llm.warc import LoserTree, archived_captures, read_runs
 
 
 def test_archives_hold_each_shared_payload_once(spark, tmp_path):
@@ -98,3 +99,26 @@ def test_equal_texts_have_equal_fingerprints(documents):
     assert prints[0] == prints[1] != prints[5]
     assert prints[2] == prints[3] == (0, 0) != prints[4]
     assert fingerprints(documents(["a"]).where(F.lit(False)), ["doc_id"]).count() == 0
+
+
+def test_an_archive_compressed_record_by_record_is_read_whole(spark, tmp_path):
+    """Made-up records as crawlers write them: a description of the crawl, a request and two responses."""
+
+    def record(kind: str, content_type: str, block: bytes, at: int) -> bytes:
+        head = (
+            f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:0-{at}>\r\nWARC-Date: 2026-01-01T00:00:0{at}Z\r\n"
+            f"WARC-Target-URI: http://a.example/\r\nContent-Type: {content_type}\r\nContent-Length: {len(block)}\r\n\r\n"
+        )
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    http = "application/http; msgtype=response"
+    pages = [b"one\r\n\r\nmore", "zw\u00f6lf".encode()]
+    content = record("warcinfo", "application/warc-fields", b"software: test\r\n", 0)
+    content += record("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\n\r\n", 1)
+    for at, page in enumerate(pages, 2):
+        content += record("response", http, b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + page, at)
+    (tmp_path / "crawl.warc.gz").write_bytes(content)
+    rows = read_runs(spark, str(tmp_path)).orderBy("captured_at").collect()
+    assert [(r["record"], r["payload_bytes"], r["payload_digest"], r["page_id"]) for r in rows] == [
+        (at, len(page), hashlib.sha1(page).hexdigest(), None) for at, page in enumerate(pages, 2)
+    ]

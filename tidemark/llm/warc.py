@@ -13,8 +13,9 @@ the capture history of each URL in one stretch and in order of time.
 
 from __future__ import annotations
 
+import gzip
+import hashlib
 import io
-import zlib
 from collections.abc import Iterable, Iterator
 from urllib.parse import urlsplit
 
@@ -108,43 +109,56 @@ def url_key(url: str | None) -> str:
 
 
 def _named_page(value: str | None) -> int | None:
-    return int(value.removeprefix("<urn:page:").removesuffix(">")) if value else None
+    """The page of a record id; None for ids that other writers gave."""
+    digits = (value or "").removeprefix("<urn:page:").removesuffix(">")
+    return int(digits) if digits.removeprefix("-").isdecimal() else None
 
 
 def _headers(stream: io.BufferedIOBase) -> dict[str, str]:
     """Named fields up to the next empty line."""
     fields = {}
-    while (line := stream.readline().decode().strip("\r\n")):
-        name, _, value = line.partition(": ")
-        fields[name] = value
+    while (line := stream.readline().decode(errors="replace").strip("\r\n")):
+        name, _, value = line.partition(":")
+        fields[name] = value.strip()
     return fields
 
 
 def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
-    """(WARC fields, HTTP fields, payload) of each record of a compressed archive."""
-    stream = io.BytesIO(zlib.decompress(archive, wbits=31))
-    while stream.readline():
-        fields = _headers(stream)
-        block = io.BytesIO(stream.read(int(fields["Content-Length"])))
-        block.readline()
-        http = _headers(block)
-        yield fields, http, block.read()
-        stream.read(len(_SEPARATOR))
+    """(WARC fields, HTTP fields, payload) of each record of a compressed archive.
+
+    The archive may be compressed as a whole or record by record. It is unpacked one
+    record at a time. Records that hold no HTTP message have no HTTP fields, and their
+    whole block as payload.
+    """
+    with gzip.open(io.BytesIO(archive)) as stream:
+        while line := stream.readline():
+            if not line.strip():
+                continue
+            fields = _headers(stream)
+            block = io.BytesIO(stream.read(int(fields["Content-Length"])))
+            http = {}
+            if fields.get("Content-Type", "").startswith("application/http"):
+                block.readline()
+                http = _headers(block)
+            yield fields, http, block.read()
 
 
 def _run(path: str, archive: bytes) -> list[tuple]:
-    """The captures of one archive, sorted by URL key, time and id."""
+    """The captures of one archive, sorted by URL key, time and id; other records are passed over."""
     captures = []
     for place, (fields, http, payload) in enumerate(read_records(archive)):
-        is_revisit = fields["WARC-Type"] == "revisit"
+        kind = fields["WARC-Type"]
+        if kind not in ("response", "revisit"):
+            continue
+        stored_digest = fields.get("WARC-Payload-Digest", "").removeprefix("sha1:")
         captures.append(
             (
                 url_key(fields.get("WARC-Target-URI")),
                 fields["WARC-Date"],
                 _named_page(fields.get("WARC-Record-ID")),
-                int(http["Content-Length"]) if is_revisit else len(payload),
-                fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-                fields["WARC-Type"],
+                int(http.get("Content-Length", 0)) if kind == "revisit" else len(payload),
+                stored_digest if kind == "revisit" else hashlib.sha1(payload).hexdigest(),
+                kind,
                 _named_page(fields.get("WARC-Refers-To")),
                 path,
                 place,
