@@ -32,15 +32,22 @@ def window_hour(window_start: str = "window_start"):
 def print_rows(rows) -> None:
     """Print each row's first column on its own line to standard output."""
     out = sys.stdout
-    for row in rows:
-        out.write(f"{row[0]}\n")
+    out.writelines(f"{row[0]}\n" for row in rows)
     out.flush()
 
 
+def print_batches(batches):
+    """Print the only column of Arrow batches as :func:`print_rows` does, and hand on nothing."""
+    for batch in batches:
+        print_rows(zip(batch.column(0).to_pylist()))
+        yield batch.slice(0, 0)
+
+
 def print_sink(df: DataFrame, column: str) -> None:
     """Print every element of a batch DataFrame's ``column`` on the executors."""
     ship_package(df.sparkSession)
-    df.select(F.col(column).cast("string")).foreachPartition(print_rows)
+    text = df.select(F.col(column).cast("string").alias("text"))
+    text.mapInArrow(print_batches, "text string").write.format("noop").mode("overwrite").save()
 
 
 def topic_rows(df: DataFrame, topic: str, key=None, value=None) -> DataFrame:
