@@ -22,14 +22,15 @@ def stage_by_minute(df: DataFrame, arrival_col: str, staged_dir: str, *, dedupe:
     """Write ``df`` partitioned by arrival minute; return the minutes in order.
 
     With ``dedupe`` exact copies of rows are removed first (an archive can
-    hold copies of replayed log segments). Rows are then rebalanced by
-    minute: adaptive execution splits a busy minute into several files and
-    merges quiet ones, so a minute dominated by one hot key or topic
-    partition is still read by many tasks during the replay. The returned
-    list has one entry per minute of arrivals, which is small.
+    hold copies of replayed log segments). The rows of a minute are dealt by
+    their hash over as many files as the cluster has cores, so that a
+    micro-batch is parsed by all of them, also where one hot key or topic
+    partition dominates. Adaptive execution merges the files of a small table.
+    The returned list has one entry per minute of arrivals, which is small.
     """
     rows = df.distinct() if dedupe else df
-    staged = rows.withColumn(MINUTE_COLUMN, minute_of(arrival_col)).hint("rebalance", MINUTE_COLUMN)
+    share = F.pmod(F.xxhash64(*df.columns), F.lit(df.sparkSession.sparkContext.defaultParallelism))
+    staged = rows.withColumn(MINUTE_COLUMN, minute_of(arrival_col)).repartition(MINUTE_COLUMN, share)
     staged.write.mode("overwrite").partitionBy(MINUTE_COLUMN).parquet(staged_dir)
     staged_table = df.sparkSession.read.schema(f"{MINUTE_COLUMN} long").parquet(staged_dir)
     return sorted(r[0] for r in staged_table.select(MINUTE_COLUMN).distinct().collect())
