@@ -44,6 +44,21 @@ ONE_STATEFUL_OPERATOR = {
 }
 
 
+# A replay has one small folder for each landed minute; listing them takes the driver less time than a Spark job.
+LIST_ON_DRIVER = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions of a windowed replay: one for each core, at most the session's shuffle partitions.
+
+    Each micro-batch loads and commits every state partition, however few windows it
+    holds. More of them than cores make a micro-batch longer and share out no more work.
+    """
+    return min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str]):
     """Apply SQL settings while a query starts (queries copy settings at start)."""
@@ -314,7 +329,8 @@ class MinuteStream:
             land_next()
 
         land_next()
-        with session_conf(self.spark, ONE_STATEFUL_OPERATOR | settings):
+        own = ONE_STATEFUL_OPERATOR | LIST_ON_DRIVER | {SHUFFLE_PARTITIONS: str(state_partitions(self.spark))}
+        with session_conf(self.spark, own | settings):
             query = start(transform(self.read()), self.paths, writer_fn=write_then_land)
         try:
             query.processAllAvailable()
