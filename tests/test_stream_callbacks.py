@@ -102,14 +102,15 @@ def test_whole_window_function_sees_every_on_time_record(spark, restart):
     }
 
 
-def test_open_close_job_writes_and_prints_its_windows(spark, tmp_path, capfd):
+def test_open_close_job_writes_and_prints_its_windows(spark, tmp_path, capfd, pytestconfig):
     _points(spark, STEPS).write.parquet(f"{tmp_path}/metric_points.parquet")
     rows = stream_udaf_open_close(spark, str(tmp_path)).collect()
     assert {(r.name, r.window_start): (r.open_value, r.high_value, r.low_value, r.close_value) for r in rows} == {
         key: (first, high, low, last) for key, (first, high, low, last) in OPEN_CLOSE.items()
     }
-    # Workers print to the standard output that Spark gives them.
-    assert "".join(capfd.readouterr()).count('"open_value"') == len(OPEN_CLOSE)
+    # Workers print to the output that Spark had when it started, which pytest captures for the whole session.
+    whole_session = pytestconfig.pluginmanager.getplugin("capturemanager").read_global_capture()
+    assert "".join([*capfd.readouterr(), *whole_session]).count('"open_value"') == len(OPEN_CLOSE)
 
 
 def test_a_hot_window_reaches_its_state_as_partials(spark):
