@@ -9,6 +9,7 @@ from test_streams import BASE, STEPS, _points, _run
 from tidemark.operators.custom import APPENDED_STATE, Accumulator, SumCount, aggregate_windows, process_windows, reduce_windows
 from tidemark.plans.callback_jobs import higher_sample, open_high_low_close, window_percentiles
 from tidemark.plans.stream_jobs import stream_udaf_open_close
+from tidemark.streaming import jobs
 from tidemark.streaming.jobs import watermarked_points
 
 # On-time values per closed window of STEPS: a/0: 1 at 1000, 2 at 4999, 8 at 500; b/0: 10 at 2000;
@@ -141,3 +142,19 @@ def test_a_hot_window_reaches_its_state_as_partials(spark):
     assert rows["hot"][:2] == (51, 51) and rows[None] == (5, 1, 1)
     # One for each input task of the two micro-batches with records of the window.
     assert rows["hot"][2] <= 8
+
+
+def _percentiles(stream):
+    schema = "name string, window_start long, window_end long, percentile int, value int, n long"
+    return process_windows(stream, window_percentiles, schema)
+
+
+@pytest.mark.parametrize("job", [_percentiles])
+def test_series_of_a_window_share_their_state(spark, monkeypatch, job):
+    """Python state costs calls for each key, so its keys must not grow with the series."""
+    started, start = [], jobs.start
+    monkeypatch.setattr(jobs, "start", lambda *a, **kw: started.append(start(*a, **kw)) or started[-1])
+    steps = [[(f"s{i}", 1000, i) for i in range(400)]]
+    assert _run(spark, steps, lambda s: job(watermarked_points(s)), ["*"], "steps-many", settings=APPENDED_STATE).count() == 0
+    held = [state.numRowsTotal for p in started[0].recentProgress for state in p.stateOperators]
+    assert 0 < max(held) < 400

@@ -30,6 +30,7 @@ tumbling event-time window, as the built-in window aggregates do:
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable
 from typing import Iterator
 
@@ -308,33 +309,44 @@ def process_windows(
     return prepared.mapInPandas(run, out_schema)
 
 
-def _window_records(fields: T.StructType, order: list[str], size_ms: int) -> StatefulProcessor:
-    """The processor that keeps each window's records.
+# Shares over which the series of a window are dealt in streaming state.
+SERIES_SHARES = 32
+
+
+def series_share(name: str = "name") -> Column:
+    """The share of a series in the state of a window.
+
+    Python state costs a few calls to Spark for each key and micro-batch. Series that
+    share a key share these calls, and all of them close with their window.
+    """
+    return F.pmod(F.hash(name), F.lit(SERIES_SHARES)).alias("share")
+
+
+def _window_records(fields: list[str], order: list[str], size_ms: int) -> StatefulProcessor:
+    """The processor that keeps the records of a share of a window's series.
 
     The class is made here so that it is sent by value: Spark also starts it in a Python
     process of the driver, which does not see the files added to the session.
     """
 
     class WindowRecords(StatefulProcessor):
-        """Appends records to the state of their window, and gives them out when it closes."""
+        """Appends blocks of records to the state of their window, and gives them out when it closes."""
 
         def init(self, handle: StatefulProcessorHandle) -> None:
             self.handle = handle
-            self.records = handle.getListState("records", fields)
+            self.blocks = handle.getListState("blocks", "records binary")
 
         def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-            for batch in rows:
-                self.records.appendList(list(batch[fields.names].itertuples(index=False, name=None)))
-            self.handle.registerTimer(int(key[1]) + size_ms)
+            self.blocks.appendList([(pickle.dumps(batch[fields]),) for batch in rows])
+            self.handle.registerTimer(int(key[0]) + size_ms)
             return iter(())
 
         def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-            name, start = key
-            closed = pd.DataFrame(self.records.get(), columns=fields.names).sort_values(order)
-            closed.insert(0, "name", name)
-            closed.insert(1, "window_start", int(start))
-            closed.insert(2, "window_end", int(start) + size_ms)
-            self.records.clear()
+            start = int(key[0])
+            closed = pd.concat([pickle.loads(block) for (block,) in self.blocks.get()]).sort_values(["name", *order])
+            closed.insert(1, "window_start", start)
+            closed.insert(2, "window_end", start + size_ms)
+            self.blocks.clear()
             yield closed
 
     return WindowRecords()
@@ -349,10 +361,11 @@ def _closed_window_records(df: DataFrame, order: list[str], size_ms: int) -> Dat
     # The window column carries the watermark, by which Spark drops late records.
     window = F.window("event_time", f"{size_ms} milliseconds")
     fields = T.StructType([f for f in df.schema if f.name not in ("name", "event_time")])
-    keyed = df.select("name", *fields.names, window.alias("window"), F.unix_millis(window.start).alias("window_start"))
+    start = F.unix_millis(window.start).alias("window_start")
+    keyed = df.select("name", *fields.names, window.alias("window"), start, series_share())
     keys = T.StructType.fromDDL("name string, window_start long, window_end long")
-    return keyed.groupBy("name", "window_start").transformWithStateInPandas(
-        _window_records(fields, order, size_ms), T.StructType([*keys, *fields]), "append", "eventTime"
+    return keyed.groupBy("window_start", "share").transformWithStateInPandas(
+        _window_records(["name", *fields.names], order, size_ms), T.StructType([*keys, *fields]), "append", "eventTime"
     )
 
 
