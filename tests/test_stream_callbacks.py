@@ -149,7 +149,7 @@ def _percentiles(stream):
     return process_windows(stream, window_percentiles, schema)
 
 
-@pytest.mark.parametrize("job", [_percentiles])
+@pytest.mark.parametrize("job", [lambda s: reduce_windows(s, higher_sample), _percentiles])
 def test_series_of_a_window_share_their_state(spark, monkeypatch, job):
     """Python state costs calls for each key, so its keys must not grow with the series."""
     started, start = [], jobs.start

@@ -499,50 +499,35 @@ def reduce_windows(
     """Reduce each window of a watermarked stream pairwise in arrival order with ``fn(a, b)``.
 
     ``a``, ``b`` and the result are ``(name, timestamp, value)`` tuples. The
-    state of an open window is its one folded record; a micro-batch's records
-    of a window are sorted by ``order`` in one task before they are folded into
-    it. Each window is emitted once, when the watermark passes its end.
+    state of an open window is one folded record for each series; a micro-batch's
+    records of a series and window are sorted by ``order`` in one task before they are
+    folded into it. Each window is emitted once, when the watermark passes its end.
     """
     ship_package(df.sparkSession)
-
-    def add(current: tuple | None, batches: Iterator[pd.DataFrame]) -> tuple:
-        arrived = pd.concat(list(batches)).sort_values(order)
-        for rec in arrived[RECORD_FIELDS].itertuples(index=False, name=None):
-            current = rec if current is None else fn(current, rec)
-        return current
-
-    state = "name string, timestamp long, value long"
     out_schema = "name string, window_start long, window_end long, timestamp long, value long"
-    return _window_state(df, order, size_ms, state, out_schema, add, lambda folded: folded[1:])
-
-
-def _window_state(
-    df: DataFrame, extra: list[str], size_ms: int, state_schema: str, out_schema: str, add: Callable, result: Callable
-) -> DataFrame:
-    """Keep one state tuple per series and open window of a stream; emit it when the window closes.
-
-    ``add(state, batches)`` takes the state (None at first) and the records of
-    a micro-batch, with the ``extra`` columns, and returns the new state.
-    """
     out_names = _field_names(out_schema)
     # The window column carries the watermark, by which Spark drops late records.
     window = F.window("event_time", f"{size_ms} milliseconds")
     start = F.unix_millis(window.start).alias("window_start")
-    keyed = df.select(*RECORD_FIELDS, *extra, window.alias("window"), start)
+    keyed = df.select(*RECORD_FIELDS, *order, window.alias("window"), start, series_share())
 
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        name, start = key
-        end = int(start) + size_ms
+        start = int(key[0])
+        end = start + size_ms
+        folded = pickle.loads(state.get[0]) if state.exists else {}
         if state.hasTimedOut:
-            closed = tuple(state.get)
             state.remove()
-            yield pd.DataFrame([(name, int(start), end, *result(closed))], columns=out_names)
+            yield pd.DataFrame([(name, start, end, *rec[1:]) for name, rec in folded.items()], columns=out_names)
             return
-        state.update(add(tuple(state.get) if state.exists else None, batches))
+        arrived = pd.concat(list(batches)).sort_values(order)
+        for rec in arrived[RECORD_FIELDS].itertuples(index=False, name=None):
+            name = rec[0]
+            folded[name] = fn(folded[name], rec) if name in folded else rec
+        state.update((pickle.dumps(folded),))
         state.setTimeoutTimestamp(max(end - 1, state.getCurrentWatermarkMs()))
 
-    return keyed.groupBy("name", "window_start").applyInPandasWithState(
-        update, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
+    return keyed.groupBy("window_start", "share").applyInPandasWithState(
+        update, out_schema, "folded binary", "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
