@@ -11,6 +11,7 @@ from tidemark.plans.callback_jobs import higher_sample, open_high_low_close, win
 from tidemark.plans.stream_jobs import stream_udaf_open_close
 from tidemark.streaming import jobs
 from tidemark.streaming.jobs import watermarked_points
+from tidemark.streaming.revisions import revised_totals
 
 # On-time values per closed window of STEPS: a/0: 1 at 1000, 2 at 4999, 8 at 500; b/0: 10 at 2000;
 # a/5000: 4 at 6999, 16 at 7000, 64 at 5000, 256 at 5500; a/10000: 128 at 11000.
@@ -149,7 +150,7 @@ def _percentiles(stream):
     return process_windows(stream, window_percentiles, schema)
 
 
-@pytest.mark.parametrize("job", [lambda s: reduce_windows(s, higher_sample), _percentiles])
+@pytest.mark.parametrize("job", [lambda s: reduce_windows(s, higher_sample), _percentiles, revised_totals])
 def test_series_of_a_window_share_their_state(spark, monkeypatch, job):
     """Python state costs calls for each key, so its keys must not grow with the series."""
     started, start = [], jobs.start

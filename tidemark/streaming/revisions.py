@@ -6,6 +6,7 @@ Here each window keeps its total, so that late records lead to a revised one.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import pandas as pd
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from tidemark.operators.custom import series_share
 from tidemark.operators.windows import window_start_ms
 from tidemark.schema import WINDOW_MS
 from tidemark.streaming.jobs import MinuteStream
@@ -23,47 +25,61 @@ REVISION_COLUMNS = [field.split()[0] for field in REVISION.split(", ")]
 
 
 def _revised_total(size_ms: int) -> StatefulProcessor:
-    """The processor that keeps each window's total.
+    """The processor that keeps the totals of a share of a window's series.
 
     The class is made here so that it is sent by value: Spark also starts it in a Python
     process of the driver, which does not see the files added to the session.
     """
+    columns = REVISION_COLUMNS
 
     class RevisedTotal(StatefulProcessor):
-        """Sum and count of one window, given out when it closes and after each micro-batch of late records."""
+        """Sums and counts of one window, given out when it closes and after each micro-batch of late records."""
 
         def init(self, handle: StatefulProcessorHandle) -> None:
             self.handle = handle
-            self.total = handle.getValueState("total", "value_sum long, n long, revision long, open boolean")
-
-        def _given_out(self, key, total: tuple, late: bool) -> pd.DataFrame:
-            """The window's next revision, which its state then counts."""
-            value_sum, n, revision, _ = total
-            self.total.update((value_sum, n, revision + 1, False))
-            name, start = key
-            row = (name, int(start), int(start) + size_ms, revision + 1, value_sum, n, late)
-            return pd.DataFrame([row], columns=REVISION_COLUMNS)
+            # By series: sum, count, revisions given out, and whether the window is still open for it.
+            self.totals = handle.getValueState("totals", "per_series binary")
+
+        def _totals(self) -> dict:
+            stored = self.totals.get()
+            return {} if stored is None else pickle.loads(stored[0])
+
+        def _given_out(self, key, totals: dict, names: list, late: bool) -> pd.DataFrame:
+            """The next revision of the series ``names``, which ``totals`` then counts."""
+            start, rows = int(key[0]), []
+            for name in names:
+                value_sum, n, revision, _ = totals[name]
+                totals[name] = (value_sum, n, revision + 1, False)
+                rows.append((name, start, start + size_ms, revision + 1, value_sum, n, late))
+            return pd.DataFrame(rows, columns=columns)
 
         def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-            value_sum, n, revision, is_open = self.total.get() or (0, 0, 0, False)
-            end = int(key[1]) + size_ms
+            totals = self._totals()
+            end = int(key[0]) + size_ms
             late = end <= timerValues.getCurrentWatermarkInMs()
-            if late and is_open:
+            still_open = [name for name, total in totals.items() if total[3]]
+            if late and still_open:
                 # The window closed with the micro-batch before, and its timer comes after these records.
-                yield self._given_out(key, (value_sum, n, revision, True), late=False)
-                revision += 1
+                yield self._given_out(key, totals, still_open, late=False)
+            changed = {}
             for batch in rows:
-                value_sum, n = value_sum + int(batch["value_sum"].sum()), n + int(batch["n"].sum())
+                for name, added, more in batch[["name", "value_sum", "n"]].itertuples(index=False, name=None):
+                    name = None if pd.isna(name) else name
+                    value_sum, n, revision, _ = totals.get(name, (0, 0, 0, True))
+                    totals[name] = (value_sum + added, n + more, revision, not late)
+                    changed[name] = True
             if late:
-                yield self._given_out(key, (value_sum, n, revision, False), late=True)
+                yield self._given_out(key, totals, list(changed), late=True)
             else:
-                self.total.update((value_sum, n, revision, True))
                 self.handle.registerTimer(end)
+            self.totals.update((pickle.dumps(totals),))
 
         def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-            total = self.total.get()
-            if total[3]:
-                yield self._given_out(key, tuple(total), late=False)
+            totals = self._totals()
+            still_open = [name for name, total in totals.items() if total[3]]
+            if still_open:
+                yield self._given_out(key, totals, still_open, late=False)
+                self.totals.update((pickle.dumps(totals),))
 
     return RevisedTotal()
 
@@ -87,7 +103,8 @@ def revised_totals(stream: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     # Without the event time among its columns, Spark has nothing to drop late records by.
     records = stream.select("name", window_start_ms(F.col("timestamp"), size_ms).alias("window_start"), F.col("value").cast("long").alias("value"))
     cells = records.mapInPandas(partial, "name string, window_start long, value_sum long, n long")
-    return cells.groupBy("name", "window_start").transformWithStateInPandas(_revised_total(size_ms), REVISION, "append", "eventTime")
+    shared = cells.select("*", series_share())
+    return shared.groupBy("window_start", "share").transformWithStateInPandas(_revised_total(size_ms), REVISION, "append", "eventTime")
 
 
 def revision_writer(replay: MinuteStream):
