@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from test_streams import BASE, STEPS, _points, _run
 from tidemark.operators.custom import APPENDED_STATE, Accumulator, SumCount, aggregate_windows, process_windows, reduce_windows
@@ -11,6 +12,7 @@ from tidemark.plans.callback_jobs import higher_sample, open_high_low_close, win
 from tidemark.plans.stream_jobs import stream_udaf_open_close
 from tidemark.streaming import jobs
 from tidemark.streaming.jobs import watermarked_points
+from tidemark.streaming.late import shares_and_late_records
 from tidemark.streaming.revisions import revised_totals
 
 # On-time values per closed window of STEPS: a/0: 1 at 1000, 2 at 4999, 8 at 500; b/0: 10 at 2000;
@@ -150,7 +152,11 @@ def _percentiles(stream):
     return process_windows(stream, window_percentiles, schema)
 
 
-@pytest.mark.parametrize("job", [lambda s: reduce_windows(s, higher_sample), _percentiles, revised_totals])
+def _late_side(stream):
+    return shares_and_late_records(stream.withColumns({"partition": F.lit(0), "offset": F.col("seq")}))
+
+
+@pytest.mark.parametrize("job", [lambda s: reduce_windows(s, higher_sample), _percentiles, _late_side, revised_totals])
 def test_series_of_a_window_share_their_state(spark, monkeypatch, job):
     """Python state costs calls for each key, so its keys must not grow with the series."""
     started, start = [], jobs.start

@@ -8,6 +8,7 @@ so it runs on a live topic as on an archive.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,11 +28,11 @@ _OUTPUT = (
     "partition int, offset long, arrived_us long, timestamp long, value int, watermark_ms long"
 )
 _COLUMNS = [field.split()[0] for field in _OUTPUT.split(", ")]
-_RECORD = ["partition", "offset", "arrived_us", "timestamp", "value"]
+_RECORD = ["name", "partition", "offset", "arrived_us", "timestamp", "value"]
 
 
 def _share_of_window(size_ms: int) -> StatefulProcessor:
-    """The processor that keeps the total of one share of a window.
+    """The processor that keeps the totals of all series in one share of a window.
 
     The class is made here so that it is sent by value: Spark also starts it in a Python
     process of the driver, which does not see the files added to the session.
@@ -39,32 +40,32 @@ def _share_of_window(size_ms: int) -> StatefulProcessor:
     columns, record = _COLUMNS, _RECORD
 
     class ShareOfWindow(StatefulProcessor):
-        """Adds up on-time records until the window closes, and hands on late ones."""
+        """Adds up on-time records by series until the window closes, and hands on late ones.
+
+        Each micro-batch appends its sums, which are added when the window closes.
+        """
 
         def init(self, handle: StatefulProcessorHandle) -> None:
             self.handle = handle
-            self.total = handle.getValueState("total", "value_sum long, n long")
+            self.sums = handle.getListState("sums", "per_series binary")
 
         def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-            name, start, _ = key
-            end, watermark = int(start) + size_ms, timerValues.getCurrentWatermarkInMs()
-            if end <= watermark:
+            start, watermark = int(key[0]), timerValues.getCurrentWatermarkInMs()
+            if start + size_ms <= watermark:
                 for batch in rows:
-                    known = {"late": True, "name": name, "window_start": int(start), "watermark_ms": watermark}
+                    known = {"late": True, "window_start": start, "watermark_ms": watermark}
                     yield batch[record].assign(**known).reindex(columns=columns).astype(object)
                 return
-            value_sum, n = self.total.get() or (0, 0)
-            for batch in rows:
-                value_sum, n = value_sum + int(batch["value"].astype("int64").sum()), n + len(batch)
-            self.total.update((value_sum, n))
-            self.handle.registerTimer(end)
+            values = pd.concat([batch[["name", "value"]] for batch in rows]).astype({"value": "int64"})
+            sums = values.groupby("name", dropna=False, sort=False)["value"].agg(value_sum="sum", n="count")
+            self.sums.appendValue((pickle.dumps(sums.reset_index()),))
+            self.handle.registerTimer(start + size_ms)
 
         def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-            name, start, _ = key
-            value_sum, n = self.total.get()
-            self.total.clear()
-            closed = {"late": False, "name": name, "window_start": int(start), "value_sum": value_sum, "n": n}
-            yield pd.DataFrame([closed], columns=columns, dtype=object)
+            sums = pd.concat([pickle.loads(block) for (block,) in self.sums.get()])
+            self.sums.clear()
+            totals = sums.groupby("name", dropna=False, sort=False)[["value_sum", "n"]].sum().reset_index()
+            yield totals.assign(late=False, window_start=int(key[0])).reindex(columns=columns).astype(object)
 
     return ShareOfWindow()
 
@@ -86,9 +87,9 @@ def shares_and_late_records(stream: DataFrame, size_ms: int = WINDOW_MS, shares:
         window_start_ms(F.col("timestamp"), size_ms).alias("window_start"),
         F.pmod(F.xxhash64("partition", "offset"), F.lit(shares)).alias("share"),
         F.unix_micros("arrived").alias("arrived_us"),
-        *[c for c in _RECORD if c != "arrived_us"],
+        *[c for c in _RECORD if c not in ("name", "arrived_us")],
     )
-    grouped = dealt.groupBy("name", "window_start", "share")
+    grouped = dealt.groupBy("window_start", "share")
     rows = grouped.transformWithStateInPandas(_share_of_window(size_ms), _OUTPUT, "append", "eventTime")
     return rows.withColumn("arrived", F.timestamp_micros("arrived_us")).drop("arrived_us")
 
