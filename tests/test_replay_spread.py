@@ -32,6 +32,20 @@ def test_a_windowed_replay_keeps_one_state_partition_per_core(spark, tmp_path, m
         assert jobs.state_partitions(spark) == spark.sparkContext.defaultParallelism
 
 
+def test_a_mounted_checkpoint_is_written_without_looking_up_links(spark, tmp_path, monkeypatch):
+    points = spark.createDataFrame([(0, MINUTE, "s", 1000, 1)], "seq long, arrived timestamp, name string, timestamp long, value int")
+    points.write.parquet(f"{tmp_path}/metric_points.parquet")
+    used, start = [], jobs.start
+
+    def started(df, *args, **options):
+        used.append(spark.conf.get("spark.sql.streaming.checkpointFileManagerClass", ""))
+        return start(df, *args, **options)
+
+    monkeypatch.setattr(jobs, "start", started)
+    assert window_emit_once(spark, str(tmp_path)).count() == 0
+    assert [name.rsplit(".")[-1] for name in used] == ["FileSystemBasedCheckpointFileManager"]
+
+
 def test_a_busy_minute_is_staged_for_several_tasks(spark):
     text = F.concat(*[F.sha2(F.concat("id", F.lit(i)).cast("string"), 256) for i in range(4)])
     busy = spark.range(30_000).select("id", text.alias("text"), F.lit(MINUTE).alias("arrived"))

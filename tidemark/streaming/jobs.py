@@ -47,9 +47,24 @@ ONE_STATEFUL_OPERATOR = {
 # A replay has one small folder for each landed minute; listing them takes the driver less time than a Spark job.
 LIST_ON_DRIVER = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 
+# By default Spark looks up a link for every checkpoint file that it writes. On a mounted folder Hadoop
+# starts a process for each lookup, several times in every task of a micro-batch.
+CHECKPOINT_WITHOUT_LINKS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+def checkpoint_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """Settings by which a stream writes its checkpoint fast where ``checkpoint`` lies."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(checkpoint)
+    scheme = path.getFileSystem(spark._jsc.hadoopConfiguration()).getUri().getScheme()
+    return CHECKPOINT_WITHOUT_LINKS if scheme == "file" else {}
+
+
 def state_partitions(spark: SparkSession) -> int:
     """State partitions of a windowed replay: one for each core, at most the session's shuffle partitions.
 
@@ -330,6 +345,7 @@ class MinuteStream:
 
         land_next()
         own = ONE_STATEFUL_OPERATOR | LIST_ON_DRIVER | {SHUFFLE_PARTITIONS: str(state_partitions(self.spark))}
+        own |= checkpoint_settings(self.spark, self.paths.checkpoint)
         with session_conf(self.spark, own | settings):
             query = start(transform(self.read()), self.paths, writer_fn=write_then_land)
         try:
