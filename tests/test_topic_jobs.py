@@ -181,3 +181,14 @@ def test_closed_windows_are_published_once(spark):
     published = stream_jobs.publish_window_results(spark, folder)
     got = sorted((r["name"], r["window_start"], bytes(r["key"])) for r in published.collect())
     assert got == [("a", 0, b"a"), ("a", 20_000, b"a"), ("b", 0, b"b")]
+
+
+@pytest.mark.parametrize("job", [topic_jobs.dump_topic])
+def test_copies_are_looked_for_in_more_tasks_than_the_log_has_splits(spark, job):
+    folder = fresh_dir(spark, "made-up-tables")
+    for _ in range(2):
+        _log(spark, [f"payload {i}" for i in range(50)]).repartition(3).write.mode("append").parquet(f"{folder}/topic_records.parquet")
+    listed = job(spark, folder)
+    splits = topic_jobs.metrics_topic(spark, folder).rdd.getNumPartitions()
+    assert listed.rdd.getNumPartitions() >= 8 * splits
+    assert listed.count() == listed.distinct().count() == 50

@@ -101,6 +101,23 @@ def one_copy(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+# Tasks that look for copies, for each split of the log.
+TASKS_PER_SPLIT = 8
+
+
+def dealt_by_record(df: DataFrame) -> DataFrame:
+    """Deal whole records over tasks whose number grows with the log, the copies of a record to the same one.
+
+    A task that looks for copies holds all its records. Dealt like this, :func:`one_copy`
+    needs no shuffle of its own, and a task holds a fraction of a split, however large the log is.
+    ``df`` must come straight from a scan, so that counting its splits runs no job.
+    """
+    if df.isStreaming:
+        return df
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, TASKS_PER_SPLIT * df.rdd.getNumPartitions())
+    return df.repartition(tasks, *RECORD_ID)
+
+
 def topic_records(topic_df: DataFrame) -> DataFrame:
     """Each record once, with its metadata; bytes unchanged, NULLs kept."""
     return one_copy(
@@ -131,8 +148,5 @@ def dump_line(offset: Column, key: Column, value: Column) -> Column:
 
 def dump_topic(topic_df: DataFrame) -> DataFrame:
     """Every record as one listing line, malformed payloads included."""
-    return one_copy(
-        topic_df.select(
-            *RECORD_ID, dump_line(F.col("offset"), F.col("key"), F.col("value")).alias("line")
-        )
-    )
+    line = dump_line(F.col("offset"), F.col("key"), F.col("value")).alias("line")
+    return one_copy(dealt_by_record(topic_df.select(*RECORD_ID, line)))
