@@ -183,7 +183,7 @@ def test_closed_windows_are_published_once(spark):
     assert got == [("a", 0, b"a"), ("a", 20_000, b"a"), ("b", 0, b"b")]
 
 
-@pytest.mark.parametrize("job", [topic_jobs.dump_topic])
+@pytest.mark.parametrize("job", [topic_jobs.dump_topic, topic_jobs.topic_source, topic_jobs.topic_text])
 def test_copies_are_looked_for_in_more_tasks_than_the_log_has_splits(spark, job):
     folder = fresh_dir(spark, "made-up-tables")
     for _ in range(2):

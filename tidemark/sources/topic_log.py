@@ -105,29 +105,29 @@ def one_copy(df: DataFrame) -> DataFrame:
 TASKS_PER_SPLIT = 8
 
 
-def dealt_by_record(df: DataFrame) -> DataFrame:
+def dealt_by_record(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Deal whole records over tasks whose number grows with the log, the copies of a record to the same one.
 
     A task that looks for copies holds all its records. Dealt like this, :func:`one_copy`
     needs no shuffle of its own, and a task holds a fraction of a split, however large the log is.
-    ``df`` must come straight from a scan, so that counting its splits runs no job.
+    The splits are those of ``scan``, the log that ``df`` was made from, or of ``df`` if it
+    comes straight from a scan; to count them after a shuffle would run the shuffle.
     """
     if df.isStreaming:
         return df
-    tasks = max(df.sparkSession.sparkContext.defaultParallelism, TASKS_PER_SPLIT * df.rdd.getNumPartitions())
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, TASKS_PER_SPLIT * (scan or df).rdd.getNumPartitions())
     return df.repartition(tasks, *RECORD_ID)
 
 
 def topic_records(topic_df: DataFrame) -> DataFrame:
     """Each record once, with its metadata; bytes unchanged, NULLs kept."""
-    return one_copy(
-        topic_df.select("key", "value", "partition", "offset", "timestamp", "timestampType")
-    )
+    records = topic_df.select("key", "value", "partition", "offset", "timestamp", "timestampType")
+    return one_copy(dealt_by_record(records))
 
 
 def payload_text(topic_df: DataFrame) -> DataFrame:
     """Each record's payload as UTF-8 text (``raw``), with key and metadata dropped."""
-    return one_copy(topic_df.select(*RECORD_ID, decode_utf8(F.col("value")).alias("raw")))
+    return one_copy(dealt_by_record(topic_df.select(*RECORD_ID, decode_utf8(F.col("value")).alias("raw"))))
 
 
 def dump_line(offset: Column, key: Column, value: Column) -> Column:
