@@ -217,8 +217,11 @@ def publish_window_results(
         rows = topic_rows(_sum_count(stream), RESULTS_TOPIC, key=F.col("name"), value=encode_columns(SUM_COUNT_COLUMNS))
         return rows.select("name", "window_start", "topic", "key", "value")
 
+    free = None
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch, replay.paths.sink, batch_id=batch_id, bootstrap_servers=bootstrap_servers)
+        nonlocal free
+        free = publish_batch(batch, replay.paths.sink, batch_id=batch_id, first=free, bootstrap_servers=bootstrap_servers)
 
     return run_windowed(replay, results, ["name", "window_start", "key", "value"], echo=False, writer_fn=publish)
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.workspace import ship_package
@@ -50,6 +50,19 @@ def print_sink(df: DataFrame, column: str) -> None:
     text.mapInArrow(print_batches, "text string").write.format("noop").mode("overwrite").save()
 
 
+def print_first_column(batches):
+    """Print the first column of Arrow batches as :func:`print_rows` does, and hand on the others."""
+    for batch in batches:
+        print_rows(zip(batch.column(0).to_pylist()))
+        yield batch.select(batch.schema.names[1:])
+
+
+def printed(df: DataFrame, text: Column) -> DataFrame:
+    """``df`` unchanged; each row's ``text`` is printed by the executor that makes the row."""
+    ship_package(df.sparkSession)
+    return df.select(text.cast("string").alias("printed_text"), "*").mapInArrow(print_first_column, df.schema)
+
+
 def topic_rows(df: DataFrame, topic: str, key=None, value=None) -> DataFrame:
     """Rows ready for a topic sink: ``topic``, ``key`` and ``value`` as bytes."""
     key_col = F.lit(None).cast("binary") if key is None else key.cast("binary")
@@ -65,7 +78,18 @@ def topic_rows(df: DataFrame, topic: str, key=None, value=None) -> DataFrame:
 TOPIC_PARTITIONS = 8
 
 
-def publish_batch(df: DataFrame, path: str, *, batch_id: int = 0, bootstrap_servers: str | None = None) -> None:
+def free_offset(spark: SparkSession, path: str, batch_id: int) -> int:
+    """The first offset after those of the batches before ``batch_id`` in a topic archive."""
+    if batch_id == 0:
+        return 0
+    earlier = spark.read.schema("offset long, batch long").parquet(path).where(F.col("batch") < batch_id)
+    last = earlier.agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
+def publish_batch(
+    df: DataFrame, path: str, *, batch_id: int = 0, first: int | None = None, bootstrap_servers: str | None = None
+) -> int:
     """Publish rows with ``topic``, ``key`` and ``value`` to the topic archive at ``path``.
 
     Publishing a batch id again replaces that batch, so a repeated micro-batch
@@ -73,13 +97,14 @@ def publish_batch(df: DataFrame, path: str, *, batch_id: int = 0, bootstrap_serv
     unique and rise with the batch id, with gaps. Other columns of ``df`` are
     kept in the archive. With ``bootstrap_servers`` the archived batch is then
     sent to Kafka, which can receive a batch twice if it is repeated.
+
+    Returns the first offset after this batch. Given to the next one as ``first``, it
+    saves that batch the search through all earlier ones.
     """
     spark = df.sparkSession
-    first = 0
-    if batch_id > 0:
-        earlier = spark.read.schema("offset long, batch long").parquet(path).where(F.col("batch") < batch_id)
-        last = earlier.agg(F.max("offset")).first()[0]
-        first = 0 if last is None else last + 1
+    if first is None:
+        first = free_offset(spark, path, batch_id)
+    published = Observation()
     spread = F.when(F.col("key").isNull(), F.spark_partition_id()).otherwise(F.hash("key"))
     target = f"{path}/batch={batch_id}"
     df.select(
@@ -88,8 +113,10 @@ def publish_batch(df: DataFrame, path: str, *, batch_id: int = 0, bootstrap_serv
         (F.lit(first).cast("bigint") + F.monotonically_increasing_id()).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
-    ).write.mode("overwrite").parquet(target)
+    ).observe(published, F.max("offset").alias("last")).write.mode("overwrite").parquet(target)
     if bootstrap_servers:
         # Without a "topic" option the Kafka sink routes each row by its topic column.
         records = spark.read.schema("key binary, value binary, topic string").parquet(target)
         records.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()
+    last = published.get["last"]
+    return first if last is None else last + 1
