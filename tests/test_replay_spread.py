@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidemark.plans.stream_jobs import window_emit_once
-from tidemark.sources.sinks import print_batches
+from tidemark.sources.sinks import print_batches, print_first_column
 from tidemark.streaming import jobs
 from tidemark.streaming.replay import stage_by_minute
 from tidemark.workspace import fresh_dir
@@ -61,3 +61,22 @@ def test_printed_batches_hold_every_line_once(capsys):
     batches = [pa.RecordBatch.from_pydict({"text": ["a", "", None]}), pa.RecordBatch.from_pydict({"text": ["é"]})]
     assert sum(b.num_rows for b in print_batches(iter(batches))) == 0
     assert capsys.readouterr().out == "a\n\nNone\né\n"
+
+
+def test_rows_are_printed_on_their_way(capsys):
+    batch = pa.RecordBatch.from_pydict({"text": ["x", None], "name": ["a", None], "n": [1, 2]})
+    passed = [row for part in print_first_column(iter([batch])) for row in part.to_pylist()]
+    assert passed == [{"name": "a", "n": 1}, {"name": None, "n": 2}]
+    assert capsys.readouterr().out == "x\nNone\n"
+
+
+def test_a_micro_batch_is_written_and_printed_by_one_job(spark):
+    rows = spark.createDataFrame([("s", 1), (None, 2)], "name string, n long")
+    sink, group = fresh_dir(spark, "printed-once"), "written-and-printed"
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        jobs.batch_writer(sink, ["name", "n"])(rows, 0)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 1
+    assert sorted(r.n for r in spark.read.parquet(sink).collect()) == [1, 2]

@@ -29,7 +29,7 @@ from tidemark.functions.payload import encode_columns
 from tidemark.operators import records, windows
 from tidemark.plans.tables import read_table, stream_path
 from tidemark.schema import METRICS_TOPIC, TOPIC_RECORD
-from tidemark.sources.sinks import print_sink
+from tidemark.sources.sinks import printed
 from tidemark.sources.topic_log import RECORD_ID, read_topic_stream
 from tidemark.streaming.replay import land_minute, stage_by_minute
 from tidemark.workspace import fresh_dir
@@ -122,11 +122,9 @@ def batch_writer(sink: str, echo: list[str] | None = None):
 
     def _write(batch: DataFrame, batch_id: int) -> None:
         target = f"{sink}/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(target)
-        if echo:
-            # Printed from the table, so that the stateful plan runs once and no executor has to keep its result.
-            written = batch.sparkSession.read.schema(batch.schema).parquet(target)
-            print_sink(written.select(encode_columns(echo).alias("json")), "json")
+        # Printed on their way to the table, which saves a second job in each micro-batch.
+        rows = printed(batch, encode_columns(echo)) if echo else batch
+        rows.write.mode("overwrite").parquet(target)
 
     return _write
 
@@ -344,14 +342,16 @@ class MinuteStream:
             land_next()
 
         land_next()
-        own = ONE_STATEFUL_OPERATOR | LIST_ON_DRIVER | {SHUFFLE_PARTITIONS: str(state_partitions(self.spark))}
+        own = ONE_STATEFUL_OPERATOR | {SHUFFLE_PARTITIONS: str(state_partitions(self.spark))}
         own |= checkpoint_settings(self.spark, self.paths.checkpoint)
-        with session_conf(self.spark, own | settings):
-            query = start(transform(self.read()), self.paths, writer_fn=write_then_land)
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
+        # The source lists its folder with the settings that the session has at the time.
+        with session_conf(self.spark, LIST_ON_DRIVER):
+            with session_conf(self.spark, own | settings):
+                query = start(transform(self.read()), self.paths, writer_fn=write_then_land)
+            try:
+                query.processAllAvailable()
+            finally:
+                query.stop()
 
 
 def topic_minute_stream(spark: SparkSession, tables_dir: str, label: str) -> MinuteStream:
