@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from threading import Event
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -80,3 +81,16 @@ def test_a_micro_batch_is_written_and_printed_by_one_job(spark):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 1
     assert sorted(r.n for r in spark.read.parquet(sink).collect()) == [1, 2]
+
+
+def test_input_is_set_aside_while_its_micro_batch_is_written(spark):
+    points = spark.createDataFrame([(0, MINUTE, "s", 1000, 1)], "seq long, arrived timestamp, name string, timestamp long, value int")
+    replay = jobs.MinuteStream.stage(spark, points, "arrived", "set-aside", dedupe=False)
+    begun, met = Event(), []
+
+    def write(batch, batch_id):
+        if replay.landed is not None:
+            met.append(begun.wait(20))
+
+    replay.run(lambda stream: stream, writer_fn=write, beside=lambda minute, rows: begun.set())
+    assert met == [True]

@@ -17,6 +17,7 @@ window. Windowed jobs also print each result as JSON to the print sink.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -318,7 +319,7 @@ class MinuteStream:
         lists its folder only between micro-batches, so it always finds a
         minute whole. After the last one, a batch without new data emits the
         windows that the final watermark closes. ``beside`` is called with each
-        minute and its input rows, as part of the minute's micro-batch. ``settings``
+        minute and its input rows, while the minute's micro-batch is written. ``settings``
         are SQL settings that the job needs when it starts.
         """
         ahead = [m for m in self.minutes if (since is None or m >= since) and (until is None or m < until)]
@@ -336,9 +337,14 @@ class MinuteStream:
                 land_minute(self.spark, self.paths.staged, self.landed, self.paths.source)
 
         def write_then_land(batch: DataFrame, batch_id: int) -> None:
-            write(batch, batch_id)
             if beside and self.landed is not None:
-                beside(self.landed, self.spark.read.schema(self.schema).parquet(f"{self.paths.source}/{self.landed}"))
+                landed = self.spark.read.schema(self.schema).parquet(f"{self.paths.source}/{self.landed}")
+                with ThreadPoolExecutor(1) as pool:
+                    aside = pool.submit(beside, self.landed, landed)
+                    write(batch, batch_id)
+                    aside.result()
+            else:
+                write(batch, batch_id)
             land_next()
 
         land_next()
