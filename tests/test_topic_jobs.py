@@ -13,7 +13,7 @@ from test_streams import _topic_records
 from tidemark.operators import records
 from tidemark.plans import ops_jobs, point_jobs, series_jobs, stream_jobs, topic_jobs
 from tidemark.schema import METRICS_TOPIC, REPLAY_TOPIC, TOPIC_RECORD
-from tidemark.sources.sinks import print_rows
+from tidemark.sources.sinks import print_rows, publish_batch
 from tidemark.sources.topic_log import read_topic_archive
 from tidemark.streaming.jobs import StreamPaths, run_topic_files, run_topic_ingest
 from tidemark.workspace import fresh_dir
@@ -192,3 +192,12 @@ def test_copies_are_looked_for_in_more_tasks_than_the_log_has_splits(spark, job)
     splits = topic_jobs.metrics_topic(spark, folder).rdd.getNumPartitions()
     assert listed.rdd.getNumPartitions() >= 8 * splits
     assert listed.count() == listed.distinct().count() == 50
+
+
+def test_a_batch_published_after_another_takes_the_next_offsets(spark):
+    rows = spark.createDataFrame([(b"a", b"1", "t"), (b"b", b"2", "t")], "key binary, value binary, topic string")
+    path = f"{fresh_dir(spark, 'published')}/topic"
+    free = publish_batch(rows, path)
+    publish_batch(rows, path, batch_id=1, first=free)
+    spans = {r[0]: r[1:] for r in spark.read.parquet(path).groupBy("batch").agg({"offset": "max"}).collect()}
+    assert free == spans[0][0] + 1 and spans[1][0] >= free
