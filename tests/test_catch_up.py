@@ -8,9 +8,11 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.plans import stream_jobs
 from tidemark.schema import TOPIC_RECORD
+from tidemark.streaming import catch_up
 
 ARRIVED = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -63,3 +65,18 @@ def test_the_slowest_partition_holds_the_watermark(spark, tmp_path, restart_afte
 def test_an_empty_backlog_has_no_windows(spark, tmp_path):
     spark.createDataFrame([], TOPIC_RECORD).write.parquet(f"{tmp_path}/topic_records.parquet")
     assert stream_jobs.stream_catch_up_windows(spark, str(tmp_path)).count() == 0
+
+
+def test_a_backlog_is_parsed_once(spark, monkeypatch):
+    # Made-up records for the test.
+    rows = [(None, b'{"name":"a","timestamp":1000,"value":1}', "metrics", 0, i, ARRIVED, 1) for i in range(30)]
+    parsed, parse = spark.sparkContext.accumulator(0), catch_up.parsed_records
+
+    @F.udf("boolean")
+    def counted(offset):
+        parsed.add(1)
+        return True
+
+    monkeypatch.setattr(catch_up, "parsed_records", lambda log: parse(log).where(counted("offset")))
+    backlog = catch_up.Backlog.stage_partitions(spark, spark.createDataFrame(rows, TOPIC_RECORD), "parsed-once")
+    assert len(backlog.minutes) == 15 and parsed.value == 30
